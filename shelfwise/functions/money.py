@@ -21,7 +21,7 @@ def _plain(x: Column, places: int) -> Column:
     # format_number with a pattern string rounds half to even and adds no
     # grouping separators.
     pattern = "0." + "0" * places
-    return F.format_number(x, pattern)
+    return F.call_function("format_number", x, F.lit(pattern))
 
 
 def money_compact(c: Column | str) -> Column:

@@ -394,3 +394,72 @@ def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shelfwise.plans import slices
 
     return slices.dataset_summary(clean_tables(spark, tables_dir).sales)
+
+
+# --- publishing, exports and catalog ------------------------------------
+
+def load_retail_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full refresh into a fresh folder under the shared checkpoint folder."""
+    from shelfwise.plans import loads
+    from shelfwise.session import scratch_path
+
+    out = scratch_path(spark, "published")
+    return loads.load_retail_tables(spark, read_raw_tables(spark, tables_dir), tables_dir, out)
+
+
+def export_report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All 26 reports as CSV files plus a manifest, in a fresh folder."""
+    from shelfwise.plans import exports
+    from shelfwise.session import scratch_path
+
+    return exports.export_report_set(spark, clean_tables(spark, tables_dir), scratch_path(spark, "reports"))
+
+
+def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly trend report written as one CSV named after its title."""
+    from shelfwise.plans import exports
+    from shelfwise.session import scratch_path
+
+    df = reports.monthly_trend(clean_tables(spark, tables_dir).sales)
+    return exports.export_report_csv(df, "02 Monthly Revenue Trend", scratch_path(spark, "report"))
+
+
+def sql_view_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register cleaned tables and views for SQL and list them with sizes."""
+    from shelfwise.plans import catalog
+
+    names = catalog.register_sql_views(clean_tables(spark, tables_dir))
+    return catalog.view_catalog(spark, names)
+
+
+def slice_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dashboard figure of the default slice, written as CSV."""
+    from shelfwise.plans import dashboard
+    from shelfwise.session import scratch_path
+
+    return dashboard.refresh_dashboard(spark, enrich_transactions(spark, tables_dir), scratch_path(spark, "dashboard"))
+
+
+def incremental_transaction_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every upload file into the sales table, in a fresh state folder."""
+    from shelfwise.plans import loads
+    from shelfwise.session import scratch_path
+    from shelfwise.sources.tables import read_table
+
+    raw = read_raw_tables(spark, tables_dir)
+    lines = read_table(spark, tables_dir, "pos_csv_lines")
+    return loads.incremental_transaction_load(
+        spark, raw.sales, lines, raw.products, scratch_path(spark, "sales-state")
+    )
+
+
+def customer_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the customer change feed to the clean customers."""
+    from shelfwise.plans import loads
+    from shelfwise.session import scratch_path
+    from shelfwise.sources.tables import read_table
+
+    changes = read_table(spark, tables_dir, "customer_updates")
+    return loads.customer_change_merge(
+        spark, read_raw_tables(spark, tables_dir).customers, changes, scratch_path(spark, "customer-state")
+    )
