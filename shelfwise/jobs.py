@@ -463,3 +463,51 @@ def customer_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.customer_change_merge(
         spark, read_raw_tables(spark, tables_dir).customers, changes, scratch_path(spark, "customer-state")
     )
+
+
+# --- streaming ---------------------------------------------------------------
+
+def _sales_source(tables_dir: str) -> str:
+    from shelfwise.sources.tables import table_path
+
+    return table_path(tables_dir, "sales_transactions")
+
+
+def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed sales to their end; return the current monthly totals."""
+    from shelfwise.session import scratch_path
+    from shelfwise.streaming import sales_stream
+
+    out = scratch_path(spark, "stream-monthly")
+    sales_stream.run_versioned_totals(spark, _sales_source(tables_dir), out)
+    return sales_stream.read_monthly_revenue(spark, out)
+
+
+def stream_running_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed sales to their end; return the current headline totals."""
+    from shelfwise.session import scratch_path
+    from shelfwise.streaming import sales_stream
+
+    out = scratch_path(spark, "stream-kpis")
+    sales_stream.run_versioned_totals(spark, _sales_source(tables_dir), out)
+    return sales_stream.read_running_kpis(spark, out)
+
+
+def stream_dedup_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed sales through deduplication; return the rows forwarded."""
+    from shelfwise.session import scratch_path
+    from shelfwise.streaming import sales_stream
+
+    out = scratch_path(spark, "stream-dedup")
+    sales_stream.run_dedup(spark, _sales_source(tables_dir), out)
+    return sales_stream.read_dedup(spark, out)
+
+
+def stream_store_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream store-day revenue with closing days; return the final table."""
+    from shelfwise.session import scratch_path
+    from shelfwise.streaming import sales_stream
+
+    out = scratch_path(spark, "stream-store-daily")
+    sales_stream.run_store_daily(spark, _sales_source(tables_dir), out)
+    return sales_stream.read_store_daily(spark, out)
