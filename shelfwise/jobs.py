@@ -511,3 +511,29 @@ def stream_store_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFram
     out = scratch_path(spark, "stream-store-daily")
     sales_stream.run_store_daily(spark, _sales_source(tables_dir), out)
     return sales_stream.read_store_daily(spark, out)
+
+
+# --- models ------------------------------------------------------------------
+
+def kmeans_customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """K-means RFM segments of buying customers."""
+    from shelfwise.plans import models
+
+    t = clean_tables(spark, tables_dir)
+    return models.kmeans_customer_segments(t.sales, t.customers)
+
+
+def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn probability per buying customer, trained on an earlier window."""
+    from shelfwise.plans import models
+
+    t = clean_tables(spark, tables_dir)
+    return models.churn_prediction(t.sales, t.customers)
+
+
+def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three-month revenue forecast per category."""
+    from shelfwise.plans import models
+
+    t = clean_tables(spark, tables_dir)
+    return models.revenue_forecast(t.sales, t.products)
