@@ -7,11 +7,12 @@ progress in a checkpoint folder, so a restarted query resumes without double
 counting or losing rows.
 
 * Monthly revenue and running KPIs share one stateful pipeline: per
-  transaction_id the state holds the current version; each newer version
-  emits a retraction of the old contribution and the new one. A
-  ``foreachBatch`` sink folds those deltas into a small per-month table,
-  committed per micro-batch id so a replayed batch is skipped.
-* Deduplication drops exact repeats with event-time state on ingested_at.
+  transaction_id the state store holds its versions; each micro-batch turns
+  a newer version into a retraction of the old contribution plus the new
+  one. A ``foreachBatch`` sink folds those deltas into a small per-month
+  table, committed per micro-batch id so a replayed batch is skipped.
+* Deduplication checks each micro-batch against the rows already forwarded
+  on the same ingest dates, so no row is lost whatever order files land in.
 * Store-day revenue is keyed by (store, day) with an event-time timeout at
   the day's close (00:00 UTC three days after it); late rows go to a side
   table instead of reopening a closed day.
@@ -20,6 +21,7 @@ counting or losing rows.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Iterator
 from decimal import Decimal
 
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfwise.functions import exact_ratio, month_start
+from shelfwise.functions import exact_ratio, month_start, utc_date
 from shelfwise.operators.cleaning import sale_in_range
 from shelfwise.schema import LANDED_SALE_COLUMNS, LANDED_SALES
 from shelfwise.sources.storage import is_directory, read_parquet_or_none
@@ -64,16 +66,6 @@ def _run(query, timeout_s: float | None = None) -> None:
 
 # --- versioned monthly totals -------------------------------------------------
 
-_VERSION_STATE = T.StructType(
-    [
-        T.StructField("ingested_us", T.LongType()),
-        T.StructField("month", T.DateType()),
-        T.StructField("revenue", T.DecimalType(12, 2)),
-        T.StructField("profit", T.DecimalType(12, 2)),
-        T.StructField("units", T.LongType()),
-        T.StructField("valid", T.BooleanType()),
-    ]
-)
 _DELTA = T.StructType(
     [
         T.StructField("month", T.DateType()),
@@ -89,40 +81,44 @@ _DELTA = T.StructType(
 _DELTA_COLUMNS = [f.name for f in _DELTA.fields]
 
 
-def _contribution(month, revenue, profit, units, sign: int) -> tuple:
-    def part(v):
-        return (Decimal(0) if v is None else v * sign), (0 if v is None else sign)
-
-    r, rn = part(revenue)
-    p, pn = part(profit)
-    u = 0 if units is None else int(units) * sign
-    un = 0 if units is None else sign
-    return (month, sign, r, rn, p, pn, u, un)
-
+def _contribution(v, sign: int):
+    """Delta row of one version (a struct), scaled by +1 or -1."""
+    s = F.lit(sign)
+    return F.struct(
+        v["month"].alias("month"),
+        s.cast("long").alias("sales"),
+        (F.coalesce(v["revenue"], F.lit(0)) * s).cast("decimal(22,2)").alias("revenue"),
+        (v["revenue"].isNotNull().cast("long") * s).alias("revenue_n"),
+        (F.coalesce(v["profit"], F.lit(0)) * s).cast("decimal(22,2)").alias("profit"),
+        (v["profit"].isNotNull().cast("long") * s).alias("profit_n"),
+        (F.coalesce(v["quantity"], F.lit(0)).cast("long") * s).alias("units"),
+        (v["quantity"].isNotNull().cast("long") * s).alias("units_n"),
+    )
 
-def _none_if_na(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
 
+def version_deltas(versions: DataFrame) -> DataFrame:
+    """Retract/add rows from per-id version lists of one micro-batch.
 
-def _version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per transaction_id: keep the newest version; emit -old and +new."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    newest = pdf.loc[pdf["ingested_us"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= int(newest["ingested_us"]):
-        return
-    rows = []
-    if old is not None and old[5]:
-        rows.append(_contribution(old[1], old[2], old[3], old[4], -1))
-    units = _none_if_na(newest["quantity"])
-    units = None if units is None else int(units)
-    revenue, profit = _none_if_na(newest["revenue"]), _none_if_na(newest["profit"])
-    valid = bool(newest["valid"])
-    if valid:
-        rows.append(_contribution(newest["month"], revenue, profit, units, 1))
-    state.update((int(newest["ingested_us"]), newest["month"], revenue, profit, units, valid))
-    if rows:
-        yield pd.DataFrame(rows, columns=_DELTA_COLUMNS)
+    Each version carries the timestamp of the micro-batch it arrived in, and
+    every id in the batch has at least one version from it, so the newest
+    arrival time in a list is the batch's. The version current before the
+    batch is the newest of the earlier arrivals; the current one is the
+    newest of all. Ordering structs start with ingested_us, so "newest" is
+    the latest landing.
+    """
+    vs = F.col("versions")
+    batch_ts = F.array_max(F.transform(vs, lambda v: v["arrival"]))
+    before = F.filter(vs, lambda v: v["arrival"] < batch_ts)
+    old = F.array_max(before)
+    new = F.array_max(vs)
+    changed = versions.select(old.alias("old"), new.alias("new")).filter(
+        F.col("old").isNull() | (F.col("old.ingested_us") < F.col("new.ingested_us"))
+    )
+    parts = F.array(
+        F.when(F.col("old").isNotNull() & F.col("old.valid"), _contribution(F.col("old"), -1)),
+        F.when(F.col("new.valid"), _contribution(F.col("new"), 1)),
+    )
+    return changed.select(F.explode(parts).alias("d")).filter(F.col("d").isNotNull()).select("d.*")
 
 
 def _committed(spark: SparkSession, root: str) -> DataFrame | None:
@@ -143,12 +139,12 @@ def _fold_deltas(root: str):
         if log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
             return
         sums = [F.sum(c).alias(c) for c in _DELTA_COLUMNS if c != "month"]
-        delta = batch.groupBy("month").agg(*sums)
+        delta = version_deltas(batch).groupBy("month").agg(*sums)
         if log is not None:
             last = log.orderBy(F.col("batch_id").desc()).first()
             delta = delta.unionByName(spark.read.parquet(last["path"])).groupBy("month").agg(*sums)
-        path = f"{root}/months/batch_id={batch_id}"
-        delta.write.mode("overwrite").parquet(path)
+        path = f"{root}/months/batch_id={batch_id}-{uuid.uuid4().hex[:12]}"
+        delta.write.parquet(path)
         spark.createDataFrame([(batch_id, path)], "batch_id long, path string").write.mode("append").parquet(
             f"{root}/_commits"
         )
@@ -160,22 +156,32 @@ def run_versioned_totals(
     spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Stream ``source`` to the end of what has landed, keeping the per-month
-    totals of current valid sale versions in ``out_dir``."""
+    totals of current valid sale versions in ``out_dir``.
+
+    A streaming aggregation keeps, per transaction_id, the list of its
+    versions in Spark's checkpointed state store (a sale is resent a handful
+    of times at most); in update mode each micro-batch hands the lists of the
+    ids it touched to the sink, which turns them into deltas.
+    """
     root = out_dir.rstrip("/")
-    rows = landed_sales_stream(spark, source, max_files_per_trigger).select(
-        "transaction_id",
+    version = F.struct(
         F.unix_micros("ingested_at").alias("ingested_us"),
+        F.col("_arrival").alias("arrival"),
         month_start("transaction_date").alias("month"),
-        "revenue",
-        "profit",
-        "quantity",
+        F.col("revenue"),
+        F.col("profit"),
+        F.col("quantity"),
         sale_in_range().alias("valid"),
     )
-    deltas = rows.groupBy("transaction_id").applyInPandasWithState(
-        _version_deltas, _DELTA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout
+    versions = (
+        landed_sales_stream(spark, source, max_files_per_trigger)
+        .withColumn("_arrival", F.current_timestamp())
+        .groupBy("transaction_id")
+        .agg(F.collect_list(version).alias("versions"))
     )
     query = (
-        deltas.writeStream.foreachBatch(_fold_deltas(root))
+        versions.writeStream.outputMode("update")
+        .foreachBatch(_fold_deltas(root))
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -225,22 +231,53 @@ def read_running_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- deduplication -------------------------------------------------------------
 
-def run_dedup(
-    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None, delay: str = "30 days"
-) -> None:
-    """Append each distinct landed row once to ``out_dir/rows``. The key holds
-    the event time, so the dedup state is dropped once the watermark passes."""
+def _forward_new_rows(root: str):
+    """foreachBatch sink: append the batch's rows not forwarded before.
+
+    The forwarded rows are stored partitioned by UTC ingest date, so the
+    check against earlier output reads only the dates present in the batch.
+    Each attempt writes under its own id and the batch counts once its id is
+    in the commit log; a replayed batch id is skipped.
+    """
+
+    def forward(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        log = _committed(spark, root)
+        if log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
+            return
+        rows = batch.dropDuplicates(["transaction_id", "ingested_at"]).withColumn("ingest_date", utc_date("ingested_at"))
+        rows = rows.persist()
+        # One value per ingest day in the batch.
+        dates = [r[0] for r in rows.select("ingest_date").distinct().collect()]
+        if log is not None and dates:
+            earlier = (
+                spark.read.parquet(f"{root}/rows")
+                .filter(F.col("ingest_date").isin(dates))
+                .join(log.select("attempt").distinct(), "attempt", "left_semi")
+                .select("transaction_id", "ingested_at")
+            )
+            rows = rows.join(earlier, ["transaction_id", "ingested_at"], "left_anti")
+        attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        rows.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("ingest_date", "attempt").parquet(
+            f"{root}/rows"
+        )
+        rows.unpersist()
+        spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").write.mode("append").parquet(
+            f"{root}/_commits"
+        )
+
+    return forward
+
+
+def run_dedup(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Append each distinct landed row once to ``out_dir``. Rows equal in
+    (transaction_id, ingested_at) are repeats; a correction has its own
+    ingested_at and is kept. Arrival order does not matter."""
     root = out_dir.rstrip("/")
-    distinct = (
-        landed_sales_stream(spark, source, max_files_per_trigger)
-        .withWatermark("ingested_at", delay)
-        .dropDuplicates(["transaction_id", "ingested_at"])
-    )
     query = (
-        distinct.writeStream.format("parquet")
-        .option("path", f"{root}/rows")
+        landed_sales_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(_forward_new_rows(root))
         .option("checkpointLocation", f"{root}/_checkpoint")
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -248,7 +285,13 @@ def run_dedup(
 
 
 def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(LANDED_SALES).parquet(f"{out_dir.rstrip('/')}/rows").select(*LANDED_SALE_COLUMNS)
+    """The rows forwarded so far, all columns unchanged."""
+    root = out_dir.rstrip("/")
+    log = _committed(spark, root)
+    if log is None:
+        return spark.createDataFrame([], LANDED_SALES)
+    rows = spark.read.parquet(f"{root}/rows").join(log.select("attempt").distinct(), "attempt", "left_semi")
+    return rows.select(*LANDED_SALE_COLUMNS)
 
 
 # --- store-day revenue with a closing time -------------------------------------
@@ -274,6 +317,10 @@ _DAY_OUT = T.StructType(
 )
 
 
+def _none_if_na(v):
+    return None if v is None or v is pd.NaT or (isinstance(v, float) and pd.isna(v)) else v
+
+
 def on_time(ingested_at="ingested_at", transaction_date="transaction_date"):
     """True when a row lands before 00:00 UTC of its sale date + 3 days."""
     close_us = (F.unix_date(F.col(transaction_date)).cast("long") + CLOSE_AFTER_DAYS) * F.lit(86_400_000_000)
@@ -317,15 +364,23 @@ def _store_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
 
 
 def run_store_daily(
-    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = None,
+    watermark_delay: str = "1 hour",
 ) -> None:
     """Stream store-day revenue into ``out_dir/days`` and late rows into
-    ``out_dir/late_rows``; each has its own checkpoint."""
+    ``out_dir/late_rows``; each has its own checkpoint.
+
+    Whether a row is on time depends only on its own ingested_at; the
+    watermark delay only sets how long after its close a day is emitted, and
+    lets files land that much out of order."""
     root = out_dir.rstrip("/")
     landed = landed_sales_stream(spark, source, max_files_per_trigger).withColumn("_on_time", on_time())
     days = (
         landed.filter(F.col("_on_time"))
-        .withWatermark("ingested_at", "0 seconds")
+        .withWatermark("ingested_at", f"{watermark_delay}")
         .select(
             "store_id",
             "transaction_date",

@@ -46,3 +46,15 @@ def duck(folder: str):
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def edge(spark):
+    from tests.edge_tables import edge_tables
+
+    return edge_tables(spark)
+
+
+@pytest.fixture(scope="session")
+def small_model(edge):
+    return edge.sales, edge.customers
