@@ -79,11 +79,16 @@ def _ratio_double(num: Column, den: Column, factor: int = 1) -> Column:
 
 
 def slice_kpis(s: DataFrame) -> DataFrame:
-    """Headline totals of a slice (distinct sales, unrounded ratios)."""
+    """Headline totals of a slice (distinct sales, unrounded ratios).
+
+    The wide frame holds each clean sale once (clean sales have one row per
+    transaction_id and every dimension one row per key), so counting ids
+    counts distinct sales without shuffling them.
+    """
     t = s.agg(
         exact_sum("revenue").alias("total_revenue"),
         exact_sum("profit").alias("total_profit"),
-        F.count_distinct("transaction_id").alias("total_transactions"),
+        F.count("transaction_id").alias("total_transactions"),
     )
     return t.select(
         "total_revenue",
