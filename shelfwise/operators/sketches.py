@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from shelfwise.functions import month_start
 
 
-def approx_monthly_active_customers(sales: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_monthly_active_customers(sales: DataFrame, rsd: float = 0.008) -> DataFrame:
     """Distinct buying customers per month from HyperLogLog++ sketches, which
-    merge map-side, so no (month, customer) pairs are shuffled. With the
-    default relative standard deviation a 2% error is five deviations."""
+    merge map-side, so no (month, customer) pairs are shuffled. The default
+    gives 2^15 registers (a standard error near 0.6%, so a 2% error is about
+    3.5 deviations); finer settings multiply the sketch size and push the
+    aggregate out of generated code."""
     return sales.groupBy(month_start("transaction_date").alias("month")).agg(
         F.approx_count_distinct("customer_id", rsd).alias("active_customers"),
         F.count(F.lit(1)).alias("sales"),

@@ -13,34 +13,25 @@ counting or losing rows.
   table, committed per micro-batch id so a replayed batch is skipped.
 * Deduplication checks each micro-batch against the rows already forwarded
   on the same ingest dates, so no row is lost whatever order files land in.
-* Store-day revenue is keyed by (store, day) with an event-time timeout at
-  the day's close (00:00 UTC three days after it); late rows go to a side
-  table instead of reopening a closed day.
+* Store-day revenue stores on-time rows by sale date and aggregates each day
+  once, when the landing-time watermark passes its close (00:00 UTC three
+  days after it); late rows go to a side table instead of reopening a
+  closed day.
 """
 
 from __future__ import annotations
 
-import sys
 import uuid
-from collections.abc import Iterator
-from decimal import Decimal
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfwise.functions import exact_ratio, month_start, utc_date
 from shelfwise.operators.cleaning import sale_in_range
 from shelfwise.schema import LANDED_SALE_COLUMNS, LANDED_SALES
 from shelfwise.sources.storage import is_directory, read_parquet_or_none
 
-# The grouped-state functions below run in Python workers; shipping this
-# module by value means executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _DAY_MS = 86_400_000
 CLOSE_AFTER_DAYS = 3
 
@@ -258,7 +249,10 @@ def _forward_new_rows(root: str):
             )
             rows = rows.join(earlier, ["transaction_id", "ingested_at"], "left_anti")
         attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
-        rows.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("ingest_date", "attempt").parquet(
+        # One file per ingest date and attempt.
+        rows.withColumn("attempt", F.lit(attempt)).repartition("ingest_date").write.mode("append").partitionBy(
+            "ingest_date", "attempt"
+        ).parquet(
             f"{root}/rows"
         )
         rows.unpersist()
@@ -296,29 +290,7 @@ def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- store-day revenue with a closing time -------------------------------------
 
-_DAY_STATE = T.StructType(
-    [
-        T.StructField("ids", T.ArrayType(T.LongType())),
-        T.StructField("ingested", T.ArrayType(T.LongType())),
-        T.StructField("valid", T.ArrayType(T.BooleanType())),
-        T.StructField("revenue", T.ArrayType(T.DecimalType(12, 2))),
-        T.StructField("seq", T.LongType()),
-    ]
-)
-_DAY_OUT = T.StructType(
-    [
-        T.StructField("store_id", T.LongType()),
-        T.StructField("transaction_date", T.DateType()),
-        T.StructField("transactions", T.LongType()),
-        T.StructField("revenue", T.DecimalType(22, 2)),
-        T.StructField("closed", T.BooleanType()),
-        T.StructField("seq", T.LongType()),
-    ]
-)
-
-
-def _none_if_na(v):
-    return None if v is None or v is pd.NaT or (isinstance(v, float) and pd.isna(v)) else v
+CLOSE_US = CLOSE_AFTER_DAYS * 86_400_000_000
 
 
 def on_time(ingested_at="ingested_at", transaction_date="transaction_date"):
@@ -327,40 +299,102 @@ def on_time(ingested_at="ingested_at", transaction_date="transaction_date"):
     return F.unix_micros(F.col(ingested_at)) < close_us
 
 
-def _day_row(key, versions: dict, closed: bool, seq: int) -> pd.DataFrame:
-    counted = [rev for (_, ok, rev) in versions.values() if ok]
-    known = [r for r in counted if r is not None]
-    revenue = sum(known, Decimal(0)) if known else None
-    return pd.DataFrame(
-        [(int(key[0]), key[1], len(counted), revenue, closed, seq)], columns=[f.name for f in _DAY_OUT.fields]
+def _day_totals(versions: DataFrame) -> DataFrame:
+    """Per (store, day): the latest on-time version of each sale, counted
+    when it passes the range rule. A distributed aggregate, so a store-day
+    holding a third of all sales is still split over many tasks."""
+    latest = versions.groupBy("transaction_id").agg(
+        F.max_by(F.struct("store_id", "transaction_date", "valid", "revenue"), "ingested_us").alias("v")
+    )
+    counted = latest.select("v.*").filter(F.col("valid"))
+    return counted.groupBy("store_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("revenue").cast("decimal(22,2)").alias("revenue")
     )
 
 
-def _store_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (store, day): latest on-time version per sale; emit a provisional
-    row after each batch and the final row when the day closes."""
-    if state.exists:
-        ids, ingested, valid, revenue, seq = state.get
-        versions = {i: (t, v, r) for i, t, v, r in zip(ids, ingested, valid, revenue)}
-    else:
-        versions, seq = {}, 0
-    if state.hasTimedOut:
-        state.remove()
-        yield _day_row(key, versions, True, seq + 1)
-        return
-    for pdf in batches:
-        for tid, t, ok, rev in zip(pdf["transaction_id"], pdf["ingested_us"], pdf["valid"], pdf["revenue"]):
-            tid, t = int(tid), int(t)
-            if tid not in versions or versions[tid][0] < t:
-                versions[tid] = (t, bool(ok), _none_if_na(rev))
-    seq += 1
-    items = list(versions.items())
-    state.update(
-        ([i for i, _ in items], [v[0] for _, v in items], [v[1] for _, v in items], [v[2] for _, v in items], seq)
-    )
-    close_ms = (int(pd.Timestamp(key[1]).value // 1_000_000) // _DAY_MS + CLOSE_AFTER_DAYS) * _DAY_MS
-    state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-    yield _day_row(key, versions, False, seq)
+def _committed_attempts(spark: SparkSession, root: str, extra: str | None = None) -> DataFrame | None:
+    log = _committed(spark, root)
+    names = [] if log is None else [r[0] for r in log.select("attempt").distinct().collect()]
+    if extra:
+        names.append(extra)
+    return names
+
+
+def _store_day_sink(root: str, delay_us: int):
+    """foreachBatch sink of the store-day job.
+
+    On-time rows are stored partitioned by sale date and late rows go to the
+    side table. The watermark is the latest landing time seen, minus the
+    delay; every day whose close it passes in this batch is aggregated once
+    from its stored rows and written to the closed-day table. A batch counts
+    once its attempt id is in the commit log; replayed batch ids are skipped.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        log = _committed(spark, root)
+        if log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
+            return
+        prev = None if log is None else log.agg(F.max("watermark_us")).first()[0]
+        rows = batch.select(
+            "store_id",
+            "transaction_date",
+            "transaction_id",
+            F.unix_micros("ingested_at").alias("ingested_us"),
+            sale_in_range().alias("valid"),
+            "revenue",
+            on_time().alias("_on_time"),
+            *[F.col(c).alias(f"_raw_{c}") for c in LANDED_SALE_COLUMNS],
+        ).persist()
+        if prev is not None:
+            # A day whose close the watermark already passed is never
+            # reopened: a row for it that shows up now goes to the late table.
+            already_closed = (F.unix_date("transaction_date").cast("long") + CLOSE_AFTER_DAYS) * F.lit(
+                86_400_000_000
+            ) <= F.lit(prev)
+            rows = rows.withColumn("_on_time", F.col("_on_time") & ~already_closed)
+        newest = rows.agg(F.max("ingested_us")).first()[0]
+        attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        marks = [w for w in (prev, None if newest is None else newest - delay_us) if w is not None]
+        watermark = max(marks) if marks else None
+        if newest is not None:
+            (
+                rows.filter("_on_time")
+                .select("store_id", "transaction_date", "transaction_id", "ingested_us", "valid", "revenue")
+                .withColumn("attempt", F.lit(attempt))
+                .repartition("transaction_date")
+                .write.mode("append")
+                .partitionBy("transaction_date", "attempt")
+                .parquet(f"{root}/on_time")
+            )
+            (
+                rows.filter(~F.col("_on_time"))
+                .select(*[F.col(f"_raw_{c}").alias(c) for c in LANDED_SALE_COLUMNS])
+                .withColumn("attempt", F.lit(attempt))
+                .write.mode("append")
+                .partitionBy("attempt")
+                .parquet(f"{root}/late_rows")
+            )
+        rows.unpersist()
+        if watermark is not None and (prev is None or watermark > prev):
+            # Days whose close time falls in (prev, watermark] close now.
+            last_day = (watermark - CLOSE_US) // 86_400_000_000
+            closing = F.col("transaction_date") <= F.date_from_unix_date(F.lit(int(last_day)))
+            if prev is not None:
+                first_open = (prev - CLOSE_US) // 86_400_000_000
+                closing = closing & (F.col("transaction_date") > F.date_from_unix_date(F.lit(int(first_open))))
+            stored = read_parquet_or_none(spark, f"{root}/on_time")
+            if stored is not None:
+                attempts = _committed_attempts(spark, root, attempt)
+                days = stored.filter(closing & F.col("attempt").isin(attempts))
+                _day_totals(days).withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(
+                    "attempt"
+                ).parquet(f"{root}/closed")
+        spark.createDataFrame(
+            [(batch_id, attempt, watermark)], "batch_id long, attempt string, watermark_us long"
+        ).write.mode("append").parquet(f"{root}/_commits")
+
+    return sink
 
 
 def run_store_daily(
@@ -368,70 +402,61 @@ def run_store_daily(
     source: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
-    watermark_delay: str = "1 hour",
+    delay_seconds: int = 3600,
 ) -> None:
-    """Stream store-day revenue into ``out_dir/days`` and late rows into
-    ``out_dir/late_rows``; each has its own checkpoint.
+    """Stream store-day revenue into ``out_dir``: closed days in ``closed``,
+    late rows in ``late_rows``.
 
-    Whether a row is on time depends only on its own ingested_at; the
-    watermark delay only sets how long after its close a day is emitted, and
-    lets files land that much out of order."""
+    Whether a row is on time depends only on its own ingested_at; the delay
+    only sets how long after its close a day is emitted, which lets files
+    land that much out of order."""
     root = out_dir.rstrip("/")
-    landed = landed_sales_stream(spark, source, max_files_per_trigger).withColumn("_on_time", on_time())
-    days = (
-        landed.filter(F.col("_on_time"))
-        .withWatermark("ingested_at", f"{watermark_delay}")
-        .select(
-            "store_id",
-            "transaction_date",
-            "transaction_id",
-            F.unix_micros("ingested_at").alias("ingested_us"),
-            sale_in_range().alias("valid"),
-            "revenue",
-            "ingested_at",
-        )
-        .groupBy("store_id", "transaction_date")
-        .applyInPandasWithState(_store_day, _DAY_OUT, _DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    q_days = (
-        days.writeStream.format("parquet")
-        .option("path", f"{root}/days")
-        .option("checkpointLocation", f"{root}/_checkpoint_days")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q_late = (
-        landed.filter(~F.col("_on_time"))
-        .drop("_on_time")
-        .writeStream.format("parquet")
-        .option("path", f"{root}/late_rows")
-        .option("checkpointLocation", f"{root}/_checkpoint_late")
-        .outputMode("append")
+    query = (
+        landed_sales_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(_store_day_sink(root, delay_seconds * 1_000_000))
+        .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    _run(q_days)
-    _run(q_late)
+    _run(query)
 
 
 def read_store_daily(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per (store, day): the closed row, or the latest provisional row of a
-    day still open, with the day's late rows counted."""
+    """Per (store, day): closed days as emitted; days still open computed
+    from their stored on-time rows; late rows counted per day."""
     root = out_dir.rstrip("/")
-    days = read_parquet_or_none(spark, f"{root}/days", _DAY_OUT)
-    late = read_parquet_or_none(spark, f"{root}/late_rows", LANDED_SALES)
-    if days is None:
-        days = spark.createDataFrame([], _DAY_OUT)
-    latest = (
-        days.groupBy("store_id", "transaction_date")
-        .agg(F.max_by(F.struct("transactions", "revenue"), F.struct("closed", "seq")).alias("r"))
-        .select("store_id", "transaction_date", "r.transactions", "r.revenue")
+    log = _committed(spark, root)
+    schema = "store_id long, transaction_date date, transactions long, revenue decimal(22,2)"
+    if log is None:
+        return spark.createDataFrame([], schema + ", late_rows long")
+    attempts = [r[0] for r in log.select("attempt").distinct().collect()]
+    watermark = log.agg(F.max("watermark_us")).first()[0]
+    closed = read_parquet_or_none(spark, f"{root}/closed")
+    closed = (
+        spark.createDataFrame([], schema)
+        if closed is None
+        else closed.filter(F.col("attempt").isin(attempts)).select("store_id", "transaction_date", "transactions", "revenue")
     )
-    if late is None:
-        late = spark.createDataFrame([], LANDED_SALES)
-    late_counts = late.groupBy("store_id", "transaction_date").agg(F.count(F.lit(1)).alias("late_rows"))
-    return latest.join(late_counts, ["store_id", "transaction_date"], "full").select(
+    stored = read_parquet_or_none(spark, f"{root}/on_time")
+    days = closed
+    if stored is not None:
+        last_closed = None if watermark is None else (watermark - CLOSE_US) // 86_400_000_000
+        still_open = F.lit(True) if last_closed is None else F.col("transaction_date") > F.date_from_unix_date(F.lit(int(last_closed)))
+        open_days = _day_totals(stored.filter(F.col("attempt").isin(attempts) & still_open))
+        days = closed.unionByName(open_days)
+        seen = stored.filter(F.col("attempt").isin(attempts)).select("store_id", "transaction_date").distinct()
+        days = seen.join(days, ["store_id", "transaction_date"], "left")
+    late = read_parquet_or_none(spark, f"{root}/late_rows")
+    if late is not None:
+        late_counts = (
+            late.filter(F.col("attempt").isin(attempts))
+            .groupBy("store_id", "transaction_date")
+            .agg(F.count(F.lit(1)).alias("late_rows"))
+        )
+        days = days.join(late_counts, ["store_id", "transaction_date"], "full")
+    else:
+        days = days.withColumn("late_rows", F.lit(0))
+    return days.select(
         "store_id",
         "transaction_date",
         F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions"),

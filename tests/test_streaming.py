@@ -140,5 +140,6 @@ def test_store_daily_closes_days_and_counts_late_rows(spark, landing):
     sales_stream.run_store_daily(spark, src, out, max_files_per_trigger=9)
     got = sales_stream.read_store_daily(spark, out).collect()
     assert_same_rows(got, _store_daily_plain(sales.collect()), ordered=False)
-    closed = spark.read.parquet(f"{out}/days").filter("closed")
+    closed = spark.read.parquet(f"{out}/closed")
     assert closed.groupBy("store_id", "transaction_date").count().filter("count > 1").count() == 0
+    assert closed.count() > 0
