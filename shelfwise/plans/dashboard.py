@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -30,7 +32,11 @@ def dashboard_figures(wide: DataFrame, selection: slices.Slice = slices.Slice())
 
 
 def refresh_dashboard(
-    spark: SparkSession, wide: DataFrame, out_dir: str, selection: slices.Slice = slices.Slice()
+    spark: SparkSession,
+    wide: DataFrame,
+    out_dir: str,
+    selection: slices.Slice = slices.Slice(),
+    parallel_jobs: int = 4,
 ) -> DataFrame:
     """Compute every figure for ``selection`` over a checkpointed slice and
     write each one as CSV under ``out_dir``; return (figure, rows) per figure."""
@@ -38,6 +44,8 @@ def refresh_dashboard(
 
     s = checkpoint(slices.filter_slice(wide, selection))
     figures = dashboard_figures(s, slices.Slice())
-    rows = [(name, write_csv_folder(df, f"{out_dir.rstrip('/')}/{name}")) for name, df in figures.items()]
+    # Figures are small independent jobs over the checkpointed slice.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        rows = list(pool.map(lambda item: (item[0], write_csv_folder(item[1], f"{out_dir.rstrip('/')}/{item[0]}")), figures.items()))
     schema = T.StructType([T.StructField("figure", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(rows, schema)

@@ -136,11 +136,13 @@ def register_views(tables: RawTables) -> None:
 def _accepted_versions(parsed: DataFrame, products: DataFrame) -> DataFrame:
     """Accepted upload lines as sale versions; revenue and profit are priced
     from the catalog when the file's header lacks them."""
-    catalog = products.select("product_id", F.col("cost").alias("_cost"))
+    catalog = products.select("product_id", F.col("cost").alias("_cost"), F.lit(True).alias("_known"))
     ok = parsed.filter(rejection_reason(parsed).isNull()).join(catalog, "product_id", "left")
     exact = exact_revenue()
-    priced_revenue = F.round(exact, 2).try_cast("decimal(12,2)")
-    priced_profit = F.round(exact_profit(exact, cost="_cost"), 2).try_cast("decimal(12,2)")
+    # As price_transactions: a product missing from the catalog gives NULL.
+    known = F.col("_known").isNotNull()
+    priced_revenue = F.when(known, F.round(exact, 2)).try_cast("decimal(12,2)")
+    priced_profit = F.when(known, F.round(exact_profit(exact, cost="_cost"), 2)).try_cast("decimal(12,2)")
     return ok.select(
         "transaction_id",
         "customer_id",

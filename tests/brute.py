@@ -58,7 +58,9 @@ def parse_lines(lines: list[tuple]) -> dict:
             bad = ["field_count"]
         else:
             bad = []
-            m = dict(zip(header, [x.strip(" ") for x in fields]))
+            m = {}
+            for h, x in zip(header, fields):
+                m.setdefault(h, x.strip(" "))
             for name, kind, size in RULES:
                 raw = m.get(name)
                 if raw is None or raw == "":

@@ -50,9 +50,12 @@ def test_running_totals(spark):
         assert got[i] == total
 
 
+def _by_customer(row):
+    return row["customer_id"]
+
+
 def test_scores_do_not_depend_on_partitioning(spark, small_model):
     sales, customers = small_model
     a = views.rfm_scores(views.rfm_metrics(sales, customers)).collect()
     b = views.rfm_scores(views.rfm_metrics(sales.repartition(3), customers.repartition(5))).collect()
-    key = lambda r: r["customer_id"]
-    assert sorted(a, key=key) == sorted(b, key=key)
+    assert sorted(a, key=_by_customer) == sorted(b, key=_by_customer)

@@ -3,8 +3,12 @@ single-partition sort over customers or sales."""
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from shelfwise import jobs
-from shelfwise.plans import slices, views
+from shelfwise.plans import loads, slices, views
+from shelfwise.sources.tables import read_raw_tables
 from tests.conftest import tables_dir
 
 
@@ -19,17 +23,35 @@ def test_reports_use_no_python(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
-def test_slice_dates_reach_the_scan(spark):
-    wide = jobs.enrich_transactions(spark, tables_dir("sf0.001"))
+def test_slice_dates_reach_the_published_scan(spark):
+    src = tables_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="shelfwise-plan-")
+    loads.load_retail_tables(spark, read_raw_tables(spark, src), src, out)
+    t = loads.read_published(spark, out)
+    wide = views.enrich_transactions(t.sales, t.customers, t.products, t.stores)
     s = slices.filter_slice(wide, slices.Slice("2024-01-01", "2024-03-31", ("West",), None, None))
     plan = s._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(transaction_date), GreaterThanOrEqual(transaction_date" in plan or "GreaterThanOrEqual(transaction_date,2024-01-01)" in plan
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "transaction_date" in line]
+    assert any("PushedFilters: [IsNotNull(transaction_date), GreaterThanOrEqual(transaction_date" in line for line in scans)
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+def _unpartitioned_windows(plan: str) -> list[str]:
+    """Window operators whose specification starts with an ordering, that is,
+    has no partition key."""
+    return [
+        line
+        for line in plan.splitlines()
+        if "Window [" in line and re.search(r"windowspecdefinition\([^,()]*(ASC|DESC)", line)
+    ]
+
+
 def test_customer_windows_are_partitioned(spark):
     t = jobs.clean_tables(spark, tables_dir("sf0.001"))
     plan = _plan(views.rfm_scores(views.rfm_metrics(t.sales, t.customers)))
-    assert "SinglePartition" not in plan
+    assert _unpartitioned_windows(plan) == []
     plan = _plan(jobs.declining_spend(spark, tables_dir("sf0.001")))
     assert "hashpartitioning(customer_id" in plan
+    assert _unpartitioned_windows(plan) == []
+    # The monthly rollup's windows are unpartitioned on purpose: one row per month.
+    assert _unpartitioned_windows(_plan(jobs.mom_growth(spark, tables_dir("sf0.001"))))

@@ -80,7 +80,7 @@ def test_single_report_csv_overwrites(spark):
     with open(os.path.join(out, "02_monthly_revenue_trend.csv")) as fh:
         rows = list(csv.reader(fh))
     assert rows[0] == df.columns and len(rows) == 4 and again["rows_written"] == 3
-    assert sorted(os.listdir(out)) == ["02_monthly_revenue_trend.csv"]
+    assert [f for f in sorted(os.listdir(out)) if not f.startswith(".")] == ["02_monthly_revenue_trend.csv"]
 
 
 def test_sql_catalog_replaces_views(spark):

@@ -107,13 +107,16 @@ def test_versioned_totals_do_not_depend_on_file_order(spark, landing):
     assert_same_rows(sales_stream.read_monthly_revenue(spark, out).collect(), want, ordered=False)
 
 
+def _close(day):
+    return dt.datetime.combine(day + dt.timedelta(days=3), dt.time(0))
+
+
 def _store_daily_plain(rows):
-    close = lambda d: dt.datetime.combine(d + dt.timedelta(days=3), dt.time(0))
     latest, late, days = {}, {}, set()
     for r in rows:
         key = (r["store_id"], r["transaction_date"])
         days.add(key)
-        if r["ingested_at"] >= close(r["transaction_date"]):
+        if r["ingested_at"] >= _close(r["transaction_date"]):
             late[key] = late.get(key, 0) + 1
             continue
         cur = latest.get(r["transaction_id"])
