@@ -200,6 +200,13 @@ def product_monthly_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.product_monthly_units(clean_tables(spark, tables_dir).sales)
 
 
+def store_repeat_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and month: buyers and how many return to the store next month."""
+    from shelfwise.plans import rollups
+
+    return rollups.store_repeat_customers(clean_tables(spark, tables_dir).sales)
+
+
 def latest_transaction_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version of each landed sale id with its version count."""
     from shelfwise.plans import landing

@@ -444,6 +444,15 @@ SELECT product_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
 FROM clean_sales GROUP BY 1, 2
 """
 
+STORE_REPEAT_CUSTOMERS = CLEAN_TABLES + f"""
+, v AS (SELECT DISTINCT store_id, customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month FROM clean_sales)
+, g AS (SELECT v.store_id, v.month, count(*) AS customers,
+               count(*) FILTER (WHERE EXISTS (SELECT 1 FROM v w WHERE w.store_id = v.store_id AND w.customer_id = v.customer_id
+                                              AND w.month = CAST(v.month + INTERVAL 1 MONTH AS DATE))) AS returning_next_month
+        FROM v GROUP BY 1, 2)
+SELECT *, {_ratio("returning_next_month", "customers", 0, 0, 2, 100)} AS return_rate_percent FROM g
+"""
+
 LATEST_TRANSACTION_VERSIONS = """
 WITH v AS (SELECT transaction_id, count(DISTINCT ingested_at) AS versions, min(ingested_at) AS first_ingested_at
            FROM sales_transactions GROUP BY 1),
@@ -625,6 +634,7 @@ QUERIES = {
     "customer_monthly_spend": CUSTOMER_MONTHLY_SPEND,
     "store_daily_revenue": STORE_DAILY_REVENUE,
     "product_monthly_units": PRODUCT_MONTHLY_UNITS,
+    "store_repeat_customers": STORE_REPEAT_CUSTOMERS,
     "latest_transaction_versions": LATEST_TRANSACTION_VERSIONS,
     "late_arrival_report": LATE_ARRIVAL_REPORT,
     "holiday_weights": HOLIDAY_WEIGHTS,

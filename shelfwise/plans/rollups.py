@@ -60,3 +60,27 @@ def product_monthly_units(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"),
         exact_sum("revenue").alias("revenue"),
     )
+
+
+def store_repeat_customers(sales: DataFrame) -> DataFrame:
+    """Per store and month: distinct buying customers, how many of them buy at
+    the same store again in the next calendar month, and that share as a
+    percent (exact, rounded once). The last month of the data has no next
+    month yet, so its returning count is 0.
+
+    Both sides are the (store, customer, month) rollup, which holds one row
+    per customer per store and month however many sales they made.
+    """
+    from shelfwise.functions import exact_ratio
+
+    visits = sales.select("store_id", "customer_id", month_start("transaction_date").alias("month")).distinct()
+    following = visits.select(
+        "store_id", "customer_id", F.add_months("month", -1).alias("month"), F.lit(1).alias("_back")
+    )
+    joined = visits.join(following, ["store_id", "customer_id", "month"], "left")
+    per = joined.groupBy("store_id", "month").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("_back").alias("returning_next_month")
+    )
+    return per.withColumn(
+        "return_rate_percent", exact_ratio("returning_next_month", "customers", 2, num_scale=0, factor=100)
+    )
