@@ -2,9 +2,10 @@
 
 The slice is one Column predicate over dates, regions, categories and tiers.
 Because the default slice requires non-NULL dimension attributes, Catalyst
-turns the wide frame's left joins into inner joins, and a date range reaches
-the Parquet scan as a pushed filter. These figures are unrounded: ratios are
-doubles.
+turns the wide frame's left joins into inner joins. Over the published clean
+tables a date range reaches the Parquet scan as a pushed filter; over raw
+landed sales it stays above the latest-version step, since a correction may
+move a sale to another date. These figures are unrounded: ratios are doubles.
 """
 
 from __future__ import annotations
