@@ -1,9 +1,12 @@
 """The shared views: the star joins, the monthly rollup and RFM.
 
 Reports aggregate the fact by key before touching a dimension, so a join sees
-one row per customer, product or store rather than one per sale. Dimension
-joins are left to the planner: fixed catalogs fall under the broadcast size
-threshold, and adaptive execution splits a skewed customer partition.
+one row per customer, product or store rather than one per sale. The wide
+frames join every sale to its customer with a shuffle join; a customer with a
+large share of all sales makes one oversized partition, which adaptive
+execution's skew-join handling splits at run time using the real shuffle
+sizes, without another pass over the fact. The fixed product and store
+catalogs are left to the planner's broadcast size check.
 """
 
 from __future__ import annotations
