@@ -131,8 +131,9 @@ def slice_customers(s: DataFrame) -> DataFrame:
         exact_sum("profit").alias("profit"),
         F.max("transaction_date").alias("last_purchase"),
     )
-    # A global aggregate is exactly one row, so the broadcast is bounded.
-    as_of = F.broadcast(s.agg(F.max("transaction_date").alias("_as_of")))
+    # The slice's latest date is the latest of the per-customer dates, so it
+    # reuses the same aggregate. One row: a bounded broadcast.
+    as_of = F.broadcast(per.agg(F.max("last_purchase").alias("_as_of")))
     return (
         per.crossJoin(as_of)
         .withColumn("customer_name", F.concat("first_name", F.lit(" "), "last_name"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import exact_sum, month_start
 from shelfwise.operators.ordering import global_positions, tile_of_position
+from shelfwise.session import checkpoint
 
 SEGMENTS = ("Champions", "Loyal Customers", "At Risk", "New or Promising", "Needs Attention")
 
@@ -149,11 +150,14 @@ def rfm_metrics(sales: DataFrame, customers: DataFrame) -> DataFrame:
     Recency counts whole days back from the latest sale date in the data
     (sales of unknown customers included), never from today's date.
     """
-    totals = customer_totals(sales).select(
+    per_customer = customer_totals(sales)
+    totals = per_customer.select(
         "customer_id", "last_purchase_date", F.col("transactions").alias("frequency"), F.col("revenue").alias("monetary")
     )
-    # A global aggregate is exactly one row, so broadcasting it is bounded.
-    as_of = F.broadcast(latest_sale_date(sales))
+    # The latest sale date over all sales is the latest of the per-customer
+    # dates (unknown customers included), so it reuses the same aggregate
+    # instead of shuffling the fact again. One row: a bounded broadcast.
+    as_of = F.broadcast(per_customer.agg(F.max("last_purchase_date").alias("as_of")))
     return (
         customers.select("customer_id", "first_name", "last_name", "loyalty_tier")
         .join(totals, "customer_id", "left")
@@ -181,6 +185,9 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     customer_id, so scores do not depend on partitioning.
     """
     key_type = "decimal(38,2)"
+    # Materialize the metrics once: the orders, the count and the final join
+    # all read this copy rather than recomputing it from the sales.
+    metrics = checkpoint(metrics)
     kinds = metrics.select(
         "customer_id",
         F.array(
