@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions import exact_sum, month_start
+from shelfwise.session import checkpoint
 
 SLICE_SEGMENTS = ("Champions", "Loyal Customers", "Needs Attention", "At Risk")
 
@@ -131,8 +132,10 @@ def slice_customers(s: DataFrame) -> DataFrame:
         exact_sum("profit").alias("profit"),
         F.max("transaction_date").alias("last_purchase"),
     )
-    # The slice's latest date is the latest of the per-customer dates, so it
-    # reuses the same aggregate. One row: a bounded broadcast.
+    # Checkpointed once so the slice is aggregated a single time; the slice's
+    # latest date is the latest of the per-customer dates. One row: a
+    # bounded broadcast.
+    per = checkpoint(per)
     as_of = F.broadcast(per.agg(F.max("last_purchase").alias("_as_of")))
     return (
         per.crossJoin(as_of)

@@ -150,13 +150,15 @@ def rfm_metrics(sales: DataFrame, customers: DataFrame) -> DataFrame:
     Recency counts whole days back from the latest sale date in the data
     (sales of unknown customers included), never from today's date.
     """
-    per_customer = customer_totals(sales)
+    # Checkpointed once (one row per buying customer, far smaller than the
+    # fact): both the totals and the latest date read it, where two branches
+    # over the sales would each shuffle the fact.
+    per_customer = checkpoint(customer_totals(sales))
     totals = per_customer.select(
         "customer_id", "last_purchase_date", F.col("transactions").alias("frequency"), F.col("revenue").alias("monetary")
     )
     # The latest sale date over all sales is the latest of the per-customer
-    # dates (unknown customers included), so it reuses the same aggregate
-    # instead of shuffling the fact again. One row: a bounded broadcast.
+    # dates (unknown customers included). One row: a bounded broadcast.
     as_of = F.broadcast(per_customer.agg(F.max("last_purchase_date").alias("as_of")))
     return (
         customers.select("customer_id", "first_name", "last_name", "loyalty_tier")
