@@ -102,13 +102,17 @@ def load_retail_tables(
     return counts
 
 
-def read_published(spark: SparkSession, out_dir: str) -> RawTables:
-    """The four tables of the latest committed full refresh in ``out_dir``."""
+def read_published(spark: SparkSession, out_dir: str, keep_sale_month: bool = False) -> RawTables:
+    """The four tables of the latest committed full refresh in ``out_dir``.
+    With ``keep_sale_month`` the fact keeps its partition column, so filters
+    on it prune whole months."""
     log = read_parquet_or_none(spark, f"{out_dir.rstrip('/')}/_published")
     if log is None:
         raise FileNotFoundError(f"no committed load in {out_dir}")
     version = log.orderBy(F.col("batch_id").desc()).first()["version"]
-    sales = spark.read.parquet(f"{version}/transactions").drop("sale_month")
+    sales = spark.read.parquet(f"{version}/transactions")
+    if not keep_sale_month:
+        sales = sales.drop("sale_month")
     return RawTables(
         customers=spark.read.parquet(f"{version}/customers"),
         products=spark.read.parquet(f"{version}/products"),

@@ -36,12 +36,17 @@ class Slice:
     categories: tuple[str, ...] | None = None
     tiers: tuple[str, ...] | None = None
 
-    def predicate(self) -> Column:
+    def predicate(self, columns: tuple[str, ...] | list[str] = ()) -> Column:
+        """The selection as one Column. When the frame carries the published
+        ``sale_month`` partition column, the implied month bounds are added
+        so whole months are pruned at the scan."""
         parts = []
         if self.date_from is not None and self.date_to is not None:
             lo = F.lit(self.date_from).cast("date")
             hi = F.lit(self.date_to).cast("date")
             parts.append(F.col("transaction_date").between(lo, hi))
+            if "sale_month" in columns:
+                parts.append(F.col("sale_month").between(F.trunc(lo, "month"), F.trunc(hi, "month")))
         for col, values in (("region", self.regions), ("category", self.categories), ("loyalty_tier", self.tiers)):
             if values is None:
                 parts.append(F.col(col).isNotNull())
@@ -54,7 +59,7 @@ class Slice:
 
 def filter_slice(wide: DataFrame, selection: Slice = Slice()) -> DataFrame:
     """Rows of the wide frame inside the selection, all columns kept."""
-    return wide.filter(selection.predicate())
+    return wide.filter(selection.predicate(wide.columns))
 
 
 def filter_options(wide: DataFrame) -> DataFrame:

@@ -116,16 +116,24 @@ ENRICHED_COLUMNS = (
 )
 
 
-def enrich_transactions(sales: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+def enrich_transactions(
+    sales: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    extra_columns: tuple[str, ...] = (),
+) -> DataFrame:
     """Every clean sale with customer, product and store attributes where they
-    exist (left joins), so orphan sales survive with NULL attributes."""
+    exist (left joins), so orphan sales survive with NULL attributes.
+    ``extra_columns`` of the sales (such as the published ``sale_month``
+    partition column) are kept at the end."""
     c = customers.select(
         "customer_id", "first_name", "last_name", "email", "gender", "age", "city", "state", "signup_date", "loyalty_tier"
     )
     p = products.select("product_id", "product_name", "category", "subcategory", "cost")
     s = stores.select("store_id", "store_name", "region")
     wide = sales.join(p, "product_id", "left").join(s, "store_id", "left").join(c, "customer_id", "left")
-    return wide.select(*ENRICHED_COLUMNS)
+    return wide.select(*ENRICHED_COLUMNS, *extra_columns)
 
 
 def customer_totals(sales: DataFrame) -> DataFrame:

@@ -27,12 +27,15 @@ def test_slice_dates_reach_the_published_scan(spark):
     src = tables_dir("sf0.001")
     out = tempfile.mkdtemp(prefix="shelfwise-plan-")
     loads.load_retail_tables(spark, read_raw_tables(spark, src), src, out)
-    t = loads.read_published(spark, out)
-    wide = views.enrich_transactions(t.sales, t.customers, t.products, t.stores)
+    t = loads.read_published(spark, out, keep_sale_month=True)
+    wide = views.enrich_transactions(t.sales, t.customers, t.products, t.stores, extra_columns=("sale_month",))
     s = slices.filter_slice(wide, slices.Slice("2024-01-01", "2024-03-31", ("West",), None, None))
+    full = slices.filter_slice(views.enrich_transactions(t.sales, t.customers, t.products, t.stores), slices.Slice("2024-01-01", "2024-03-31", ("West",), None, None))
+    assert sorted(s.drop("sale_month").collect()) == sorted(full.collect())
     plan = s._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "transaction_date" in line]
     assert any("PushedFilters: [IsNotNull(transaction_date), GreaterThanOrEqual(transaction_date" in line for line in scans)
+    assert any("PartitionFilters: [isnotnull(sale_month" in line for line in scans)
     assert "BroadcastNestedLoopJoin" not in plan
 
 
