@@ -2,8 +2,8 @@
 
 Columns are read as text and bound to the declared schema by header name, so
 reordered or missing columns (an upload without revenue and profit) still
-load. Each value is cast with ``try_cast``; a value that does not parse
-becomes NULL, and the type checks report it.
+load. Text stays exactly as written (cleaning is a later step); other values
+are cast with ``try_cast``, so a value that does not parse becomes NULL.
 """
 
 from __future__ import annotations
@@ -22,7 +22,13 @@ CSV_TABLES = {"customers": CUSTOMERS, "products": PRODUCTS, "stores": STORES, "t
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV file or folder with every column as text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def bind_by_name(text: DataFrame, schema) -> DataFrame:
@@ -31,8 +37,9 @@ def bind_by_name(text: DataFrame, schema) -> DataFrame:
     cols = []
     for field in schema.fields:
         if field.name in present:
-            raw = F.trim(F.col(f"`{present[field.name]}`"))
-            value = F.when(raw != "", raw).try_cast(field.dataType)
+            raw = F.col(f"`{present[field.name]}`")
+            value = raw if field.dataType.simpleString() == "string" else F.when(F.trim(raw) != "", raw)
+            value = value.try_cast(field.dataType)
         else:
             value = F.lit(None).cast(field.dataType)
         cols.append(value.alias(field.name))
