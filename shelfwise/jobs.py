@@ -207,6 +207,14 @@ def store_repeat_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.store_repeat_customers(clean_tables(spark, tables_dir).sales)
 
 
+def customer_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's monthly revenue split by product category."""
+    from shelfwise.plans import rollups
+
+    t = clean_tables(spark, tables_dir)
+    return rollups.customer_category_mix(t.sales, t.products)
+
+
 def latest_transaction_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version of each landed sale id with its version count."""
     from shelfwise.plans import landing

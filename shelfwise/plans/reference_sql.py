@@ -453,6 +453,14 @@ STORE_REPEAT_CUSTOMERS = CLEAN_TABLES + f"""
 SELECT *, {_ratio("returning_next_month", "customers", 0, 0, 2, 100)} AS return_rate_percent FROM g
 """
 
+CUSTOMER_CATEGORY_MIX = CLEAN_TABLES + f"""
+, g AS (SELECT s.customer_id, CAST(date_trunc('month', s.transaction_date) AS DATE) AS month, p.category,
+               {_money("sum(s.revenue)")} AS revenue
+        FROM clean_sales s JOIN clean_products p USING (product_id) GROUP BY 1, 2, 3)
+, t AS (SELECT *, sum(revenue) OVER (PARTITION BY customer_id, month) AS month_total FROM g)
+SELECT customer_id, month, category, revenue, {_ratio("revenue", "month_total", 2, 2, 2, 100)} AS share_percent FROM t
+"""
+
 LATEST_TRANSACTION_VERSIONS = """
 WITH v AS (SELECT transaction_id, count(DISTINCT ingested_at) AS versions, min(ingested_at) AS first_ingested_at
            FROM sales_transactions GROUP BY 1),
@@ -635,6 +643,7 @@ QUERIES = {
     "store_daily_revenue": STORE_DAILY_REVENUE,
     "product_monthly_units": PRODUCT_MONTHLY_UNITS,
     "store_repeat_customers": STORE_REPEAT_CUSTOMERS,
+    "customer_category_mix": CUSTOMER_CATEGORY_MIX,
     "latest_transaction_versions": LATEST_TRANSACTION_VERSIONS,
     "late_arrival_report": LATE_ARRIVAL_REPORT,
     "holiday_weights": HOLIDAY_WEIGHTS,

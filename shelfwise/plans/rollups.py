@@ -84,3 +84,28 @@ def store_repeat_customers(sales: DataFrame) -> DataFrame:
     return per.withColumn(
         "return_rate_percent", exact_ratio("returning_next_month", "customers", 2, num_scale=0, factor=100)
     )
+
+
+def customer_category_mix(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per customer, month and product category: revenue and its share of the
+    customer's revenue that month (percent, exact, rounded once), to spot
+    customers moving spend between categories.
+
+    The fact is aggregated by (customer, month, product) before the catalog
+    join; the share window then runs over one customer-month, which holds at
+    most one row per category.
+    """
+    from shelfwise.functions import exact_ratio
+
+    per = sales.groupBy("customer_id", month_start("transaction_date").alias("month"), "product_id").agg(
+        exact_sum("revenue").alias("revenue")
+    )
+    mix = (
+        per.join(products.select("product_id", "category"), "product_id")
+        .groupBy("customer_id", "month", "category")
+        .agg(exact_sum("revenue").alias("revenue"))
+    )
+    month_total = F.sum("revenue").over(Window.partitionBy("customer_id", "month"))
+    return mix.withColumn(
+        "share_percent", exact_ratio(F.col("revenue"), month_total, 2, num_scale=2, den_scale=2, factor=100)
+    )
