@@ -12,13 +12,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a deployment should run these jobs with: adaptive execution to
-# coalesce small shuffles and split skewed join partitions at run time, and
-# UTC so dates of timestamps mean the same everywhere.
+# coalesce small shuffles and split skewed join partitions at run time, UTC so
+# dates of timestamps mean the same everywhere, and removal of checkpoint files
+# once the DataFrames that made them are gone (long-lived sessions).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
