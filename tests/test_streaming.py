@@ -146,3 +146,23 @@ def test_store_daily_closes_days_and_counts_late_rows(spark, landing):
     closed = spark.read.parquet(f"{out}/closed")
     assert closed.groupBy("store_id", "transaction_date").count().filter("count > 1").count() == 0
     assert closed.count() > 0
+
+
+def test_streams_match_batch_on_odd_tables(spark):
+    """One pass over the table full of nulls, repeats and resent sales."""
+    from shelfwise import jobs
+
+    path = tables_dir("odd")
+    raw = read_table(spark, path, "sales_transactions")
+    assert_same_rows(
+        jobs.stream_monthly_revenue(spark, path).collect(), jobs.monthly_revenue(spark, path).collect(), ordered=False
+    )
+    assert tuple(jobs.stream_running_kpis(spark, path).first()) == tuple(jobs.kpi_summary(spark, path).first())
+    assert_same_rows(
+        jobs.stream_dedup_transactions(spark, path).collect(),
+        raw.dropDuplicates(["transaction_id", "ingested_at"]).collect(),
+        ordered=False,
+    )
+    assert_same_rows(
+        jobs.stream_store_daily_revenue(spark, path).collect(), _store_daily_plain(raw.collect()), ordered=False
+    )
