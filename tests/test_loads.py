@@ -7,6 +7,7 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import normalize_customers
@@ -43,8 +44,9 @@ def test_incremental_load_is_restart_safe(spark):
     assert spark.read.parquet(f"{state}/_processed_files").count() == nfiles
 
 
-def test_incremental_load_matches_plain_merge(spark):
-    path = tables_dir("sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_incremental_load_matches_plain_merge(spark, folder):
+    path = tables_dir(folder)
     raw = read_raw_tables(spark, path)
     lines = read_table(spark, path, "pos_csv_lines")
     got = {r["transaction_id"]: r for r in loads.incremental_transaction_load(spark, raw.sales, lines, raw.products, _fresh()).collect()}
