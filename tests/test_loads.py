@@ -113,3 +113,29 @@ def test_customer_change_merge_resumes_from_feed_position(spark, edge):
     assert _key_rows(resumed) == _key_rows(direct)
     again = loads.customer_change_merge(spark, edge.customers, changes, state)
     assert _key_rows(again) == _key_rows(direct)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customer_change_merge_matches_plain_merge(spark, folder):
+    path = tables_dir(folder)
+    customers = read_raw_tables(spark, path).customers
+    changes = read_table(spark, path, "customer_updates")
+    got = {r["customer_id"]: r for r in loads.customer_change_merge(spark, customers, changes, _fresh()).collect()}
+    latest = {}
+    for r in changes.collect():
+        cur = latest.get(r["customer_id"])
+        if cur is None or cur["updated_at"] < r["updated_at"]:
+            latest[r["customer_id"]] = r
+    clean = {r["customer_id"]: r for r in normalize_customers(customers).collect()}
+    want = set(clean) | set(latest)
+    want -= {k for k, r in latest.items() if r["change_type"].strip(" ").lower() == "delete"}
+    assert set(got) == want
+    for k, row in got.items():
+        if k in latest:
+            ch = latest[k]
+            assert row["last_changed_at"] == ch["updated_at"]
+            assert row["email"] == (None if ch["email"] is None else ch["email"].strip(" ").lower())
+            assert (row["city"], row["loyalty_tier"], row["age"]) == (ch["city"], ch["loyalty_tier"], ch["age"])
+        else:
+            assert row["last_changed_at"] is None
+            assert tuple(row)[:10] == tuple(clean[k])
