@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, packing
+from shelfwise.llm import bpe, packing, sharding, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,3 +30,26 @@ def pack_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens in rows of 2,048 ids for training; the columns
     are those of :func:`shelfwise.llm.packing.pack_documents`."""
     return packing.pack_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash (16 hexadecimal digits) and the smallest doc_id
+    among its near-duplicates: doc_id, fingerprint, component_id."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), words=3, distance=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def shard_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document lands when the corpus is shuffled into 24 shards of
+    equal row counts: doc_id, size, text_crc32, law, shard, slot, grown_shard."""
+    placed = sharding.shard_in_scratch(_table(spark, tables_dir, "documents").select("doc_id", "text"), shards=24)
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return placed.select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
