@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, packing, sharding, simhash
+from shelfwise.llm import bpe, packing, sharding, simhash, topk
+from shelfwise.llm.shared import written
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,3 +54,10 @@ def shard_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors with the highest whole-number inner product for every
+    hundredth vector, among all others: query_id, rank, vec_id, score."""
+    vectors = written(topk.whole_vectors(_table(spark, tables_dir, "embeddings")), "vectors")
+    return topk.top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
