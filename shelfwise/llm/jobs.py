@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, packing, sharding, simhash, topk
+from shelfwise.llm import bpe, language, packing, sharding, simhash, topk
 from shelfwise.llm.shared import written
 
 
@@ -61,3 +61,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     hundredth vector, among all others: query_id, rank, vec_id, score."""
     vectors = written(topk.whole_vectors(_table(spark, tables_dir, "embeddings")), "vectors")
     return topk.top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the
+    labelled ones: doc_id, held_out, lang_pred, score, lang_spans."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", held_out)
+    model = language.learn(docs.where(~F.col("held_out")))
+    found = language.identify_languages(docs.select("doc_id", "held_out", "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), "lang_spans")
