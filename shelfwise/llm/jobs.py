@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, language, packing, sharding, simhash, topk
+from shelfwise.llm import bpe, language, packing, pii, sharding, simhash, topk
 from shelfwise.llm.shared import written
 
 
@@ -71,3 +73,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.learn(docs.where(~F.col("held_out")))
     found = language.identify_languages(docs.select("doc_id", "held_out", "text"), model)
     return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), "lang_spans")
+
+
+def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced by
+    pseudonyms: the columns of documents and n_replaced. Without a ``key`` each
+    run draws its own; give the same one to link values across runs."""
+    return pii.pseudonymize(_table(spark, tables_dir, "documents"), key or secrets.token_hex(32))
