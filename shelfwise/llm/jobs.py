@@ -7,7 +7,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, language, packing, pii, sharding, simhash, topk
+from shelfwise.llm import bpe, decontaminate, katz, language, line_dedup, packing, pii, sharding, simhash, topk
 from shelfwise.llm.shared import written
 
 
@@ -80,3 +80,23 @@ def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: str | Non
     pseudonyms: the columns of documents and n_replaced. Without a ``key`` each
     run draws its own; give the same one to link values across runs."""
     return pii.pseudonymize(_table(spark, tables_dir, "documents"), key or secrets.token_hex(32))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document under a backoff model of six sevenths
+    of them: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    docs = _table(spark, tables_dir, "documents").withColumn("trains", ~held_out)
+    scored = katz.score_texts(docs, "trains")
+    return scored.select("doc_id", (~F.col("trains")).alias("held_out"), *scored.columns[2:])
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold 80% or more of a benchmark item: doc_id, item_id, containment."""
+    return decontaminate.contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that an earlier line nearly repeats, with
+    removed_lines and repeated_from, the documents that hold the earlier ones."""
+    return line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents"))
