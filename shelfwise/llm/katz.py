@@ -212,7 +212,7 @@ def score_texts(docs: DataFrame, trains: str, part_bytes: int = 32 << 20) -> Dat
                         "history": [own[at].tobytes()],
                         "word": [words[word[at]].tobytes()],
                         "chance": [chance[word[at]].tobytes()],
-                        "learned": [learned[at].tobytes()],
+                        "learned": [learned[at].astype(np.int32).tobytes()],
                         "uses": [uses[at].astype(np.int32).tobytes()],
                         "text": [text[np.repeat(at, uses)].tobytes()],
                     }
@@ -229,7 +229,7 @@ def score_texts(docs: DataFrame, trains: str, part_bytes: int = 32 << 20) -> Dat
         found = [np.unique(t, return_inverse=True) for t in texts]
         return pa.table(
             {
-                "row": np.concatenate([b + t for b, (t, _) in zip(rows["block"].to_pylist(), found, strict=True)]),
+                "row": np.concatenate([b + t.astype(np.int64) for b, (t, _) in zip(rows["block"].to_pylist(), found, strict=True)]),
                 "score": np.concatenate([np.bincount(i, s) for s, (_, i) in zip(each, found, strict=True)]),
             }
         )
