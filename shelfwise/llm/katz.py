@@ -18,13 +18,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.shared import text_slices, written
 
-START, END = (np.uint64(xxhash.xxh64_intdigest(b" " + mark)) for mark in (b"start", b"end"))
+# The end of a text, as a hash that no word has in common with it.
+END = np.uint64(xxhash.xxh64_intdigest(b" end"))
 # Counts up to this one are discounted.
 RARE = 5
 
@@ -50,8 +52,16 @@ def _times(counts: np.ndarray) -> np.ndarray:
     return np.bincount(counts[(counts > 0) & (counts <= RARE + 1)], minlength=RARE + 2)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(np.ascontiguousarray(values), 1)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
+
+
 def _read(column: pa.Array, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x, kind) for x in column.to_pylist()]
+    return [_unpacked(x, kind) for x in column.to_pylist()]
 
 
 def _parts(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -84,10 +94,10 @@ def _blocks(docs: DataFrame) -> DataFrame:
                     {
                         "block": [block],
                         "doc_ids": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                        "trains": [np.asarray(part.column("trains").cast("int8")).tobytes()],
-                        "words": [np.append(known, END).tobytes()],
-                        "code": [code.tobytes()],
-                        "ends": [ends.astype(np.int64).tobytes()],
+                        "trains": [_packed(np.asarray(part.column("trains").cast("int8")))],
+                        "words": [_packed(np.append(known, END))],
+                        "code": [_packed(code)],
+                        "ends": [_packed(ends.astype(np.int64))],
                     }
                 )
                 block += len(part)
@@ -97,8 +107,9 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
 
 def _count_words(blocks: DataFrame, parts: int) -> DataFrame:
-    """Training counts of every block's words, as (block, part, counts); the first
-    row of a part also has total, distinct and times for the part's words."""
+    """Training counts of every block's words and a number from 1 for each word, as
+    (block, part, counts, ids); the first row of a part also has total, known and
+    times for the part's words."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +119,7 @@ def _count_words(blocks: DataFrame, parts: int) -> DataFrame:
                 part = _parts(words, parts)
                 for p in np.unique(part).tolist():
                     own = part == p
-                    yield pa.record_batch({"part": [p], "block": [block], "words": [words[own].tobytes()], "counts": [counts[own].tobytes()]})
+                    yield pa.record_batch({"part": [p], "block": [block], "words": [_packed(words[own])], "counts": [_packed(counts[own])]})
 
     def count(rows: pa.Table) -> pa.Table:
         words, counts = _read(rows["words"], np.uint64), _read(rows["counts"], np.int64)
@@ -122,7 +133,8 @@ def _count_words(blocks: DataFrame, parts: int) -> DataFrame:
             {
                 "block": rows["block"],
                 "part": rows["part"],
-                "counts": pa.array([c.tobytes() for c in np.split(total[place], cuts)], pa.binary()),
+                "counts": pa.array([_packed(c) for c in np.split(total[place], cuts)], pa.binary()),
+                "ids": pa.array([_packed(i) for i in np.split(1 + place * parts + rows["part"][0].as_py(), cuts)], pa.binary()),
                 "total": pa.array(first * total.sum()),
                 "known": pa.array(first * (total > 0).sum()),
                 "times": pa.array([times.tolist() if f else [0] * len(times) for f in first], pa.list_(pa.int64())),
@@ -130,7 +142,7 @@ def _count_words(blocks: DataFrame, parts: int) -> DataFrame:
         )
 
     asked = blocks.mapInArrow(ask, "part long, block long, words binary, counts binary")
-    return asked.groupBy("part").applyInArrow(count, "block long, part long, counts binary, total long, known long, times array<long>")
+    return asked.groupBy("part").applyInArrow(count, "block long, part long, counts binary, ids binary, total long, known long, times array<long>")
 
 
 def score_texts(docs: DataFrame, trains: str, part_bytes: int = 32 << 20) -> DataFrame:
@@ -159,18 +171,19 @@ def score_texts(docs: DataFrame, trains: str, part_bytes: int = 32 << 20) -> Dat
         """The probability of words with these training counts; of 0, that of all new words."""
         return np.where(counts > 0, _factor(counts, by_count) * counts, spare) / mass
 
-    answers = counted.groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("answers"))
+    answers = counted.groupBy("block").agg(F.collect_list(F.struct("part", "counts", "ids")).alias("answers"))
     whole = blocks.join(answers, "block")
 
     def told(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Each block with its words' counts."""
+        """Each block with its words' numbers and counts."""
         for batch in batches:
             for row in batch.to_pylist():
-                words = np.frombuffer(row["words"], np.uint64)
-                counts, part = np.zeros(len(words), np.int64), _parts(words, parts)
+                part = _parts(_unpacked(row["words"], np.uint64), parts)
+                ids, counts = np.zeros(len(part), np.int64), np.zeros(len(part), np.int64)
                 for answer in row["answers"]:
-                    counts[part == answer["part"]] = np.frombuffer(answer["counts"], np.int64)
-                yield row, words, counts, np.frombuffer(row["code"], np.int32), np.frombuffer(row["ends"], np.int64)
+                    own = part == answer["part"]
+                    ids[own], counts[own] = _unpacked(answer["ids"], np.int64), _unpacked(answer["counts"], np.int64)
+                yield row, ids, counts, _unpacked(row["code"], np.int32), _unpacked(row["ends"], np.int64)
 
     def base(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, _, counts, code, ends in told(batches):
@@ -180,7 +193,7 @@ def score_texts(docs: DataFrame, trains: str, part_bytes: int = 32 << 20) -> Dat
                 {
                     "row": row["block"] + np.arange(len(ends)),
                     "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                    "trains": pa.array(np.frombuffer(row["trains"], np.int8) > 0),
+                    "trains": pa.array(_unpacked(row["trains"], np.int8) > 0),
                     "n_tokens": ends - starts,
                     "n_known": np.add.reduceat((counts > 0)[code].astype(np.int64), starts),
                     "base_score": np.add.reduceat(chance[code], starts),
@@ -189,38 +202,38 @@ def score_texts(docs: DataFrame, trains: str, part_bytes: int = 32 << 20) -> Dat
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each block's distinct pairs, ordered by history, for every partition."""
-        for row, words, counts, code, ends in told(batches):
+        for row, ids, counts, code, ends in told(batches):
             chance = word_chance(counts).astype(np.float32)
             text = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, prepend=0))
             before = np.roll(code, 1).astype(np.int64)
-            before[np.concatenate([[0], ends[:-1]])] = len(words)
-            pair = before * (len(words) + 1) + code
+            before[np.concatenate([[0], ends[:-1]])] = len(ids)
+            pair = before * (len(ids) + 1) + code
             order = np.argsort(pair, kind="stable")
             pair, text = pair[order], text[order]
             first = np.flatnonzero(np.diff(pair, prepend=-1))
             uses = np.diff(first, append=len(pair))
-            learned = np.add.reduceat(np.frombuffer(row["trains"], np.int8)[text].astype(np.int32), first)
-            history, word = np.divmod(pair[first], len(words) + 1)
-            own = np.append(words, START)[history]
-            part = _parts(own, parts)
+            learned = np.add.reduceat(_unpacked(row["trains"], np.int8)[text].astype(np.int32), first)
+            history, word = np.divmod(pair[first], len(ids) + 1)
+            own = np.append(ids, 0)[history]  # 0 stands before the first word
+            part = own % parts
             for p in np.unique(part).tolist():
                 at = part == p
                 yield pa.record_batch(
                     {
                         "part": [p],
                         "block": [row["block"]],
-                        "history": [own[at].tobytes()],
-                        "word": [words[word[at]].tobytes()],
-                        "chance": [chance[word[at]].tobytes()],
-                        "learned": [learned[at].astype(np.int32).tobytes()],
-                        "uses": [uses[at].astype(np.int32).tobytes()],
-                        "text": [text[np.repeat(at, uses)].tobytes()],
+                        "history": [_packed(own[at])],
+                        "word": [_packed(ids[word[at]])],
+                        "chance": [_packed(chance[word[at]])],
+                        "learned": [_packed(learned[at].astype(np.int32))],
+                        "uses": [_packed(uses[at].astype(np.int32))],
+                        "text": [_packed(text[np.repeat(at, uses)])],
                     }
                 )
 
     def evaluate(rows: pa.Table) -> pa.Table:
         """The part of each text's score that the partition's histories make up."""
-        kinds = (("history", np.uint64), ("word", np.uint64), ("chance", np.float32), ("learned", np.int32), ("uses", np.int32))
+        kinds = (("history", np.int64), ("word", np.int64), ("chance", np.float32), ("learned", np.int32), ("uses", np.int32))
         history, word, chance, learned, uses = (np.concatenate(_read(rows[n], k)) for n, k in kinds)
         scores = pair_scores(history, word, chance.astype(np.float64), learned)
         texts = _read(rows["text"], np.int32)

@@ -77,7 +77,8 @@ def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarra
 def _line_sets(docs: DataFrame, width: int, share: float | None, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """doc_id, line (from 0), size, key and set of all lines of ``width`` words or
     more: the shingles' ranks, rare ones first. With ``share``, only as many as
-    can be absent from a line of that similarity, and one more."""
+    can be absent from a line of that similarity, and one more. If ``docs`` has a
+    column ``wanted``, only the lines that it lists."""
     shared = docs.sparkSession.sparkContext.broadcast(common)  # of COMMON rows at most
 
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,6 +95,11 @@ def _line_sets(docs: DataFrame, width: int, share: float | None, common: tuple[n
                 new = np.ones(len(line), bool)
                 new[1:] = (rank[1:] != rank[:-1]) | (line[1:] != line[:-1])
                 rank, line = rank[new], line[new]
+                if "wanted" in part.schema.names:
+                    asked = part.column("wanted")
+                    places = np.asarray(pc.list_parent_indices(asked)) << 32 | np.asarray(asked.flatten())
+                    found = np.isin(row << 32 | place, places)[line]
+                    rank, line = rank[found], line[found]
                 lines, first, size = np.unique(line, return_index=True, return_counts=True)
                 key = np.add.reduceat(_mixed(rank), first) if len(first) else rank
                 if share is not None:
@@ -113,7 +119,7 @@ def _line_sets(docs: DataFrame, width: int, share: float | None, common: tuple[n
                 )
 
     schema = "doc_id long, line int, size int, key long, set array<long>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hash_lines, schema)
+    return docs.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(hash_lines, schema)
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, share: float) -> DataFrame:
@@ -164,9 +170,8 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) -> DataF
     )
     shared = written(entries.groupBy("h").count().where("count > 1").select("h"), "shared")
     entries = written(entries.join(shared, "h"), "entries")
-    places = entries.select(*LINE).distinct()
-    texts = docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
-    full = written(_line_sets(texts, width, None, common).select(*LINE, "set").join(places, LINE), "sets")
+    wanted = written(entries.groupBy("doc_id").agg(F.collect_set(F.col("line").cast("long")).alias("wanted")), "wanted")
+    full = written(_line_sets(docs.join(wanted, "doc_id"), width, None, common).select(*LINE, "set"), "sets")
     # Most repeats resemble the first line that has their shingle; only lines
     # that don't are compared with all others.
     heads = entries.groupBy("h").agg(F.min(F.struct(*LINE, "size", "at")).alias("x")).select("h", "x.*")

@@ -16,7 +16,7 @@ def written(df: DataFrame, label: str) -> DataFrame:
 
     Cuts the lineage, survives lost executors, and gives the planner real sizes."""
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
