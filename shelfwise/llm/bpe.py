@@ -75,7 +75,8 @@ class Vocabulary:
 
     def words(self, chunk: str) -> list[str]:
         """The normalized words of a run of text without white space."""
-        if chunk.isascii() or max(chunk) < "\u0300":  # such text is composed already
+        # Below U+0300 text is composed already; U+0130 alone gains a mark in lower case.
+        if chunk.isascii() or (max(chunk) < "\u0300" and "\u0130" not in chunk):
             if chunk.isalpha():
                 return [chunk.lower()]
             if chunk[:-1].isalpha() and chunk[-1] in ".,":

@@ -231,24 +231,34 @@ def score_texts(docs: DataFrame, trains: str, part_bytes: int = 32 << 20) -> Dat
                     }
                 )
 
-    def evaluate(rows: pa.Table) -> pa.Table:
-        """The part of each text's score that the partition's histories make up."""
-        kinds = (("history", np.int64), ("word", np.int64), ("chance", np.float32), ("learned", np.int32), ("uses", np.int32))
-        history, word, chance, learned, uses = (np.concatenate(_read(rows[n], k)) for n, k in kinds)
-        scores = pair_scores(history, word, chance.astype(np.float64), learned)
-        texts = _read(rows["text"], np.int32)
-        ends = np.cumsum([len(t) for t in texts])
-        each = np.split(np.repeat(scores, uses), ends[:-1])
-        found = [np.unique(t, return_inverse=True) for t in texts]
-        return pa.table(
-            {
-                "row": np.concatenate([b + t.astype(np.int64) for b, (t, _) in zip(rows["block"].to_pylist(), found, strict=True)]),
-                "score": np.concatenate([np.bincount(i, s) for s, (_, i) in zip(each, found, strict=True)]),
-            }
-        )
+    names = ("history", "word", "chance", "learned", "uses", "text")
+    kinds = (np.int64, np.int64, np.float32, np.int32, np.int32, np.int32)
+
+    def gather(rows: pa.Table) -> pa.Table:
+        """All entries of a partition in one row, with its pairs' counts of counts."""
+        history, word, learned = (np.concatenate(_read(rows[n], k)) for n, k in zip(names, kinds, strict=True) if n in ("history", "word", "learned"))
+        held = {n: pa.array([rows[n].to_pylist()], pa.list_(pa.binary())) for n in names}
+        times = _times(pair_counts(history, word, learned)[2])
+        return pa.table({"times": pa.array([times.tolist()]), "blocks": pa.array([rows["block"].to_pylist()]), **held})
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The part of each text's score that each partition's histories make up."""
+        for batch in batches:
+            for i in range(len(batch)):
+                history, word, chance, learned, uses, texts = (_read(batch.column(n)[i].values, k) for n, k in zip(names, kinds, strict=True))
+                entries = (np.concatenate(x) for x in (history, word, chance, learned))
+                scores = np.repeat(pair_scores(*entries, pair_discounts), np.concatenate(uses))
+                each = np.split(scores, np.cumsum([len(t) for t in texts])[:-1])
+                for block, text, score in zip(batch.column("blocks")[i].as_py(), texts, each, strict=True):
+                    own, at = np.unique(text, return_inverse=True)
+                    yield pa.record_batch({"row": block + own.astype(np.int64), "score": np.bincount(at, score)})
 
     layout = "part long, block long, history binary, word binary, chance binary, learned binary, uses binary, text binary"
-    scored = whole.mapInArrow(pairs, layout).groupBy("part").applyInArrow(evaluate, "row long, score double")
+    table = "times array<long>, blocks array<long>, " + ", ".join(f"{n} array<binary>" for n in names)
+    stored = written(whole.mapInArrow(pairs, layout).groupBy("part").applyInArrow(gather, table), "pairs")
+    sums = stored.agg(*(F.sum(F.get("times", F.lit(r))) for r in range(RARE + 2))).first()
+    pair_discounts = discounts(np.array([x or 0 for x in sums]))
+    scored = stored.mapInArrow(evaluate, "row long, score double")
     plain = whole.mapInArrow(base, "row long, doc_id long, trains boolean, n_tokens long, n_known long, base_score double")
     return (
         plain.join(scored.groupBy("row").agg(F.sum("score").alias("score")), "row")
@@ -257,29 +267,34 @@ def score_texts(docs: DataFrame, trains: str, part_bytes: int = 32 << 20) -> Dat
     )
 
 
-def pair_scores(history: np.ndarray, word: np.ndarray, chance: np.ndarray, learned: np.ndarray) -> np.ndarray:
-    """log10 of P(word | history) for each entry. Entries may repeat a pair; its
-    count is the sum of ``learned``. All entries of a history must be there;
-    ``chance`` is the word's own probability."""
+def pair_counts(history: np.ndarray, word: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the entries by history and word, which of them begin a pair,
+    and how often each pair was learned."""
     order = np.lexsort((word, history))
     h, w = history[order], word[order]
-    new_history = np.ones(len(h), bool)
-    new_history[1:] = h[1:] != h[:-1]
-    new_pair = new_history.copy()
-    new_pair[1:] |= w[1:] != w[:-1]
-    pair = np.cumsum(new_pair) - 1
-    count = np.bincount(pair, learned[order]).astype(np.int64)
-    own = chance[order][new_pair]
-    group = (np.cumsum(new_history) - 1)[new_pair]
+    new = np.ones(len(h), bool)
+    new[1:] = (h[1:] != h[:-1]) | (w[1:] != w[:-1])
+    return order, new, np.bincount(np.cumsum(new) - 1, learned[order]).astype(np.int64)
+
+
+def pair_scores(history: np.ndarray, word: np.ndarray, chance: np.ndarray, learned: np.ndarray, by_count: np.ndarray) -> np.ndarray:
+    """log10 of P(word | history) for each entry. Entries may repeat a pair; its
+    count is the sum of ``learned``. All entries of a history must be there;
+    ``chance`` is the word's own probability, ``by_count`` the pairs' discounts."""
+    order, new_pair, count = pair_counts(history, word, learned)
+    own = chance[order][new_pair].astype(np.float64)
+    h = history[order][new_pair]
+    group = np.cumsum(np.diff(h, prepend=h[:1] - 1) != 0) - 1
     total = np.bincount(group, count)
-    kept = _factor(count, discounts(_times(count))) * count
+    kept = _factor(count, by_count) * count
     spare = total - np.bincount(group, kept)
     full = spare <= 1e-9 * total  # nothing was discounted: one more token stands for all others
     total, spare = total + full, np.where(full, 1.0, spare)
     rest = (1 - np.bincount(group, own * (count > 0))).clip(min=1e-12)
     # A history that training lacks has no count of its own: all falls to the word.
     backoff = spare / total / rest
-    score = np.log10(np.where(count > 0, kept / total[group], backoff[group] * own))
-    out = np.empty(len(h))
-    out[order] = score[pair]
+    with np.errstate(divide="ignore"):
+        score = np.log10(np.where(count > 0, kept / total[group], backoff[group] * own))
+    out = np.empty(len(order))
+    out[order] = score[np.cumsum(new_pair) - 1]
     return out

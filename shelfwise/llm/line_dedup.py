@@ -3,123 +3,60 @@
 An exact set-similarity join over the lines' word shingles. Shingles are ordered
 from rare to common; two lines that are similar enough must then share one of
 their first few. Pairs that share one pass a length and a positional filter, and
-the Jaccard similarity of the rest is verified on the whole lines.
-
-Tasks hash and sort the shingles with numpy, which takes a small part of the time
-that array functions of Spark need for it; the joins are Spark's.
+the Jaccard similarity of the rest is verified on the whole lines. Everything is
+built from Spark functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.shared import text_slices, written
+from shelfwise.llm.shared import written
 
 LINE = ["doc_id", "line"]
 # So much room that a rounded product never asks for a shingle too many.
 SLACK = 1e-9
-# Shingles count as common if a task meets them this often; the most common
-# ones, so many at most, have their frequency in the order.
-OFTEN, COMMON = 8, 65_536
-
-
-def _mixed(h: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit hashes."""
-    h = (h ^ (h >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    return h ^ (h >> np.uint64(29))
-
-
-def _shingled(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each shingle its hash and line; for each line its row and place there."""
-    lines = pc.split_pattern(pc.fill_null(pc.utf8_lower(texts), ""), "\n")
-    row = np.asarray(pc.list_parent_indices(lines))
-    place = np.arange(len(row)) - np.asarray(lines.offsets)[row]
-    words = pc.utf8_split_whitespace(lines.flatten())
-    line, coded = np.asarray(pc.list_parent_indices(words)), words.flatten().dictionary_encode()
-    names = coded.dictionary.to_pylist()
-    known = np.fromiter((xxhash.xxh64_intdigest(w.encode()) for w in names), np.uint64, len(names))
-    filled = known != np.uint64(xxhash.xxh64_intdigest(b""))
-    number = np.asarray(coded.indices)
-    real = filled[number] if len(number) else np.zeros(0, bool)
-    line, hashes = line[real], known[number[real]]
-    starts = max(0, len(line) - width + 1)
-    whole = line[:starts] == line[width - 1 :][:starts]
-    shingles = hashes[:starts].copy()
-    for i in range(1, width):
-        shingles = _mixed(shingles) + hashes[i : i + starts]
-    return _mixed(shingles[whole]), line[:starts][whole], row, place
-
-
-def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most common shingles' hashes, sorted, and how often each doubles OFTEN."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, chars=16_000_000):
-                found, times = np.unique(_shingled(part.column(0), width)[0], return_counts=True)
-                often = times >= OFTEN
-                yield pa.record_batch({"h": found[often].view(np.int64), "n": times[often].astype(np.int64)})
-
-    counts = docs.select("text").mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "h").limit(COMMON).toArrow()
-    hashes, times = np.asarray(top["h"], np.int64).view(np.uint64), np.asarray(top["n"], np.float64)
-    order = np.argsort(hashes)
-    return hashes[order], np.log2(times[order] / OFTEN).clip(0, 62).astype(np.uint64) + np.uint64(1)
-
-
-def _line_sets(docs: DataFrame, width: int, share: float | None, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """doc_id, line (from 0), size, key and set of all lines of ``width`` words or
-    more: the shingles' ranks, rare ones first. With ``share``, only as many as
-    can be absent from a line of that similarity, and one more. If ``docs`` has a
-    column ``wanted``, only the lines that it lists."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)  # of COMMON rows at most
-
-    def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, level = shared.value
-        for batch in batches:
-            for part in text_slices(batch, chars=8_000_000):
-                h, line, row, place = _shingled(part.column("text"), width)
-                rank = h >> np.uint64(7)
-                if len(known):
-                    at = np.searchsorted(known, h).clip(max=len(known) - 1)
-                    rank |= np.where(known[at] == h, level[at], np.uint64(0)) << np.uint64(57)
-                order = np.lexsort((rank, line))
-                rank, line = rank[order], line[order]
-                new = np.ones(len(line), bool)
-                new[1:] = (rank[1:] != rank[:-1]) | (line[1:] != line[:-1])
-                rank, line = rank[new], line[new]
-                if "wanted" in part.schema.names:
-                    asked = part.column("wanted")
-                    places = np.asarray(pc.list_parent_indices(asked)) << 32 | np.asarray(asked.flatten())
-                    found = np.isin(row << 32 | place, places)[line]
-                    rank, line = rank[found], line[found]
-                lines, first, size = np.unique(line, return_index=True, return_counts=True)
-                key = np.add.reduceat(_mixed(rank), first) if len(first) else rank
-                if share is not None:
-                    most = size - np.ceil(size * share - SLACK).astype(np.int64) + 1
-                    rank = rank[np.arange(len(rank)) - np.repeat(first, size) < np.repeat(most, size)]
-                    ends = np.cumsum([0, *most])
-                else:
-                    ends = np.cumsum([0, *size])
-                yield pa.record_batch(
-                    {
-                        "doc_id": part.column("doc_id").take(pa.array(row[lines])),
-                        "line": place[lines].astype(np.int32),
-                        "size": size.astype(np.int32),
-                        "key": key.view(np.int64),
-                        "set": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rank.view(np.int64))),
-                    }
-                )
-
-    schema = "doc_id long, line int, size int, key long, set array<long>"
-    return docs.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(hash_lines, schema)
+# Sketches that count the shingles, each for a share of the hashes, how many
+# shingles each of them follows, and how many of these it reports.
+SKETCHES, TRACKED, REPORTED = 64, 8192, 128
+# A reported shingle counts as common from this many lines on.
+OFTEN = 32
+
+
+def _hashed_lines(docs: DataFrame, width: int, *keep: str) -> DataFrame:
+    """doc_id, line (from 0), the columns ``keep``, and ``hashes``: one for each
+    run of ``width`` words of the line, in lower case."""
+    lines = docs.select(F.col("doc_id").cast("long"), *keep, F.posexplode(F.split(F.lower("text"), "\n", -1)).alias("line", "_line"))
+    words = lines.select(*LINE, *keep, F.split(F.trim(F.regexp_replace("_line", r"\s+", " ")), " ").alias("_words")).where(F.size("_words") >= width)
+
+    def shingle(word: Column, i: Column) -> Column:
+        return F.xxhash64(word, *(F.get("_words", i + n) for n in range(1, width)))
+
+    runs = F.transform("_words", shingle)
+    return words.select(*LINE, *keep, F.slice(runs, F.lit(1), F.size("_words") - (width - 1)).alias("hashes"))
+
+
+def _common_shingles(docs: DataFrame, width: int) -> list[int]:
+    """Hashes of the most common shingles of all lines, SKETCHES * REPORTED at most.
+
+    They only decide the order of the shingles, so estimated counts will do."""
+    every = _hashed_lines(docs, width).select(F.explode_outer("hashes").alias("h"))
+    top = every.groupBy(F.pmod("h", F.lit(SKETCHES))).agg(F.call_function("approx_top_k", "h", F.lit(REPORTED), F.lit(TRACKED)).alias("top"))
+    return [r.item for r in top.select(F.inline("top")).where(F.col("count") >= OFTEN).collect()]
+
+
+def _line_sets(docs: DataFrame, width: int, common: list[int], *keep: str) -> DataFrame:
+    """doc_id, line and set of all lines of ``width`` words or more: the distinct
+    shingles' ranks, rare ones first."""
+    last = F.lit(1 << 62)
+
+    def rank(h: Column) -> Column:
+        low = F.shiftrightunsigned(h, 2)
+        return F.when(h.isin(common), low.bitwiseOR(last)).otherwise(low) if common else low
+
+    ranks = F.array_sort(F.array_distinct(F.transform("hashes", rank)))
+    return _hashed_lines(docs, width, *keep).select(*LINE, *keep, ranks.alias("set"))
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, share: float) -> DataFrame:
@@ -161,7 +98,12 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) -> DataF
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     common = _common_shingles(docs, width)
-    lines = written(_line_sets(docs, width, share, common), "lines")
+    # As many shingles as can be absent from a line of that similarity, and one more.
+    first = F.size("set") - F.ceil(F.size("set") * share - SLACK).cast("int") + 1
+    sets = _line_sets(docs, width, common)
+    lines = written(
+        sets.select(*LINE, F.size("set").alias("size"), F.xxhash64("set").alias("key"), F.slice("set", F.lit(1), first).alias("set")), "lines"
+    )
     # Lines of equal sets act as one, their first.
     kinds = written(lines.groupBy("size", "key", "set").agg(F.min(F.struct(*LINE)).alias("first")), "kinds")
     # Of a pair that isn't equal, the smaller set has 1 / (1 - share) shingles or more, less one.
@@ -170,8 +112,9 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) -> DataF
     )
     shared = written(entries.groupBy("h").count().where("count > 1").select("h"), "shared")
     entries = written(entries.join(shared, "h"), "entries")
-    wanted = written(entries.groupBy("doc_id").agg(F.collect_set(F.col("line").cast("long")).alias("wanted")), "wanted")
-    full = written(_line_sets(docs.join(wanted, "doc_id"), width, None, common).select(*LINE, "set"), "sets")
+    wanted = written(entries.select(*LINE).distinct(), "wanted")
+    holders = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    full = written(_line_sets(holders, width, common).join(wanted, LINE, "left_semi"), "sets")
     # Most repeats resemble the first line that has their shingle; only lines
     # that don't are compared with all others.
     heads = entries.groupBy("h").agg(F.min(F.struct(*LINE, "size", "at")).alias("x")).select("h", "x.*")
