@@ -43,7 +43,7 @@ def exact_ratio(
     a = n * (F.lit(factor).cast(_INT) * _pow10(max(shift, 0)))
     b = d * _pow10(max(-shift, 0))
     magnitude = F.call_function("div", F.abs(a) * 2 + F.abs(b), F.abs(b) * 2)
-    sign = F.signum(a) * F.signum(b)
+    sign = F.when((a < 0) != (b < 0), -1).otherwise(1)
     rounded = (magnitude * sign).cast("long").cast(_INT)
     value = (rounded / _pow10(places)).cast(f"decimal({result_precision},{places})")
     return F.when(b != 0, value)

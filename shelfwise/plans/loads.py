@@ -242,15 +242,19 @@ CUSTOMER_STATE_COLUMNS = CUSTOMER_COLUMNS + ("last_changed_at",)
 
 
 def apply_customer_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply a batch of changes to a customer table with ``last_changed_at``.
+    """Apply changes to a customer table with ``last_changed_at`` and ``deleted``.
 
-    Exact repeats count once; per customer only the latest change matters: a
-    delete removes the customer, an update or insert replaces (or adds) the
-    row with the normalized image.
+    A change counts if it is newer than the last one applied to its own customer,
+    however late it lands; of several, the latest does. A delete leaves a row
+    marked as deleted, so that an older change can't bring the customer back.
     """
     # Rows tied on (customer_id, updated_at) are exact copies, so any one serves.
     latest = latest_versions(changes, key="customer_id", order="updated_at")
-    images = latest.filter(F.lower(trim_spaces("change_type")) != "delete").select(
+    applied = current.select("customer_id", "last_changed_at")
+    newer = latest.join(applied, "customer_id", "left").filter(
+        F.col("last_changed_at").isNull() | (F.col("updated_at") > F.col("last_changed_at"))
+    )
+    images = newer.select(
         "customer_id",
         title_case(trim_spaces("first_name")).alias("first_name"),
         title_case(trim_spaces("last_name")).alias("last_name"),
@@ -262,9 +266,10 @@ def apply_customer_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
         "signup_date",
         "loyalty_tier",
         F.col("updated_at").alias("last_changed_at"),
+        F.coalesce(F.lower(trim_spaces("change_type")) == "delete", F.lit(False)).alias("deleted"),
     )
-    untouched = current.join(latest.select("customer_id"), "customer_id", "left_anti")
-    return untouched.select(*CUSTOMER_STATE_COLUMNS).unionByName(images)
+    untouched = current.join(newer.select("customer_id"), "customer_id", "left_anti")
+    return untouched.select(*CUSTOMER_STATE_COLUMNS, "deleted").unionByName(images)
 
 
 def customer_change_merge(
@@ -272,31 +277,22 @@ def customer_change_merge(
 ) -> DataFrame:
     """Merge the change feed into the customer table and publish it.
 
-    The first run starts from the clean customers; later runs start from the
-    last published table and apply only changes after the saved feed
-    position (the greatest updated_at applied). The new table is written to a
-    fresh folder and committed with its feed position, which replaces the
-    earlier version for readers in one step.
+    The first run starts from the clean customers, later runs from the last
+    published table. Each customer's own last change decides what is new, so
+    changes may land in any order and a rerun changes nothing. The new table is
+    written to a fresh folder and committed, which replaces the earlier version
+    for readers in one step.
     """
     root = state_dir.rstrip("/")
     log = read_parquet_or_none(spark, f"{root}/_commits")
     if log is None:
-        current = normalize_customers(customers).withColumn("last_changed_at", F.lit(None).cast("timestamp"))
-        pending = changes
+        current = normalize_customers(customers).withColumns(
+            {"last_changed_at": F.lit(None).cast("timestamp"), "deleted": F.lit(False)}
+        )
     else:
-        last = log.orderBy(F.col("batch_id").desc()).first()
-        current = spark.read.parquet(last["version"])
-        pending = changes.filter(F.col("updated_at") > F.lit(last["position"])) if last["position"] else changes
-    merged = apply_customer_changes(current, pending)
-    position = pending.agg(F.max("updated_at")).first()[0]
-    if position is None and log is not None:
-        return current
+        current = spark.read.parquet(log.orderBy(F.col("batch_id").desc()).first()["version"])
     batch = new_batch_id()
     version = f"{root}/versions/{batch}"
-    merged.write.parquet(version)
-    prior = None if log is None else log.orderBy(F.col("batch_id").desc()).first()["position"]
-    record = spark.createDataFrame(
-        [(version, position or prior)], "version string, position timestamp"
-    )
-    _commit(spark, f"{root}/_commits", batch, record)
-    return spark.read.parquet(version)
+    apply_customer_changes(current, changes).write.parquet(version)
+    _commit(spark, f"{root}/_commits", batch, spark.createDataFrame([(version,)], "version string"))
+    return spark.read.parquet(version).filter(~F.col("deleted")).select(*CUSTOMER_STATE_COLUMNS)

@@ -2,10 +2,10 @@
 
 Reports aggregate the fact by key before touching a dimension, so a join sees
 one row per customer, product or store rather than one per sale. The wide
-frames join every sale to its customer with a shuffle join; a customer with a
-large share of all sales makes one oversized partition, which adaptive
-execution's skew-join handling splits at run time using the real shuffle
-sizes, without another pass over the fact. The fixed product and store
+frames join every sale to its customer with a shuffle join. A customer with a
+large share of all sales makes one oversized partition, which adaptive execution
+splits at run time. It can do so only if both sides are shuffled for the join, so
+the clean customers are written to the shared folder first. The fixed product and store
 catalogs are left to the planner's broadcast size check.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import exact_sum, month_start
 from shelfwise.operators.ordering import global_positions, tile_of_position
-from shelfwise.session import checkpoint
+from shelfwise.session import checkpoint, materialize
 
 SEGMENTS = ("Champions", "Loyal Customers", "At Risk", "New or Promising", "Needs Attention")
 
@@ -53,7 +53,7 @@ def transaction_details(sales: DataFrame, customers: DataFrame, products: DataFr
         F.col("state").alias("store_state"),
         "region",
     )
-    wide = sales.join(p, "product_id").join(s, "store_id").join(c, "customer_id")
+    wide = sales.join(p, "product_id").join(s, "store_id").join(materialize(c, "customers"), "customer_id")
     return wide.select(
         "transaction_id",
         "transaction_date",
@@ -132,7 +132,7 @@ def enrich_transactions(
     )
     p = products.select("product_id", "product_name", "category", "subcategory", "cost")
     s = stores.select("store_id", "store_name", "region")
-    wide = sales.join(p, "product_id", "left").join(s, "store_id", "left").join(c, "customer_id", "left")
+    wide = sales.join(p, "product_id", "left").join(s, "store_id", "left").join(materialize(c, "customers"), "customer_id", "left")
     return wide.select(*ENRICHED_COLUMNS, *extra_columns)
 
 

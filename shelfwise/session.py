@@ -48,6 +48,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and read it back. Unlike a
+    checkpoint this forgets how rows were partitioned, so a join shuffles them
+    anew and adaptive execution can split its large partitions."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared checkpoint folder for one run."""
     root = ensure_checkpoint_dir(spark).rstrip("/")

@@ -115,6 +115,17 @@ def test_customer_change_merge_resumes_from_feed_position(spark, edge):
     assert _key_rows(again) == _key_rows(direct)
 
 
+def test_customer_changes_may_land_late(spark, edge):
+    changes, state = _changes(spark), _fresh()
+    early = F.col("updated_at") <= T(2024, 2, 1)
+    loads.customer_change_merge(spark, edge.customers, changes.filter(~early), state)
+    late = loads.customer_change_merge(spark, edge.customers, changes.filter(early), state)
+    assert _key_rows(late) == _key_rows(loads.customer_change_merge(spark, edge.customers, changes, _fresh()))
+    older = changes.filter("customer_id = 1").limit(1).withColumns({"customer_id": F.lit(3).cast("long"), "updated_at": F.lit(T(2024, 2, 28))})
+    after = loads.customer_change_merge(spark, edge.customers, older, state)
+    assert after.filter("customer_id = 3").isEmpty()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_customer_change_merge_matches_plain_merge(spark, folder):
     path = tables_dir(folder)

@@ -6,7 +6,10 @@ from __future__ import annotations
 import re
 import tempfile
 
+from pyspark.sql import functions as F
+
 from shelfwise import jobs
+from shelfwise.operators.cleaning import normalize_customers
 from shelfwise.plans import loads, slices, views
 from shelfwise.sources.tables import read_raw_tables
 from tests.conftest import tables_dir
@@ -58,3 +61,29 @@ def test_customer_windows_are_partitioned(spark):
     assert _unpartitioned_windows(plan) == []
     # The monthly rollup's windows are unpartitioned on purpose: one row per month.
     assert _unpartitioned_windows(_plan(jobs.mom_growth(spark, tables_dir("sf0.001"))))
+
+
+def test_a_large_customer_is_split_in_the_wide_join(spark, edge):
+    customers = spark.range(1, 2001).select(F.col("id").alias("customer_id"), *(F.lit(None).cast(t).alias(n) for n, t in edge.customers.dtypes if n != "customer_id"))
+    ids = F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 2000 + 1).cast("long")
+    sale = edge.sales.limit(1).drop("customer_id", "transaction_id")
+    sales = spark.range(200_000).select(F.col("id").alias("transaction_id"), ids.alias("customer_id")).crossJoin(sale)
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {k: spark.conf.get(k) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        wide = views.enrich_transactions(sales, normalize_customers(customers), edge.products, edge.stores)
+        assert wide.count() == 200_000
+        rows = wide.select("transaction_id", "email")
+        rows.collect()
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert "skew=true" in plan

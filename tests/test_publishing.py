@@ -65,8 +65,11 @@ def test_report_set_files_and_manifest(spark):
                 rows = list(csv.reader(fh))
             lines += len(rows) - 1
         assert lines == r["rows_exported"], r
+    again = {r["report"]: r for r in exports.export_report_set(spark, t, out, reports=REPORTS[8:11]).collect()}
+    assert {r["report"]: r["rows_exported"] for r in manifest if r["report"] in again} == {k: r["rows_exported"] for k, r in again.items()}
+    assert all(os.path.exists(os.path.join(out, r["output_file"])) for r in again.values())
     with open(os.path.join(out, "query_manifest.csv")) as fh:
-        assert len(list(csv.reader(fh))) == 27
+        assert len(list(csv.reader(fh))) == 4
     with pytest.raises(ValueError):
         exports.export_report_set(spark, t, out, reports=())
 
