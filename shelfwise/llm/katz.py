@@ -1,9 +1,10 @@
 """Scores of texts under a word bigram model with Katz backoff.
 
 Words become 64-bit hashes once. Counts are kept in tables partitioned by hash:
-words first, then pairs by their history, so that a partition holds all that
-follows a history and can normalise it exactly. Partitions exchange packed
-arrays, a row for each block of texts, not a row for each word.
+words first, then pairs by both of their words, so that a frequent word's pairs
+are spread over all partitions. Each partition adds up what it holds of a history;
+the few sums together normalise it exactly. Partitions exchange packed arrays, a
+row for each block of texts, not a row for each word.
 
 A pair seen ``c`` times after ``h`` has the probability ``d(c) * c / count(h)``
 with the Good-Turing discount ``d``; what the discounts leave is spread over all
@@ -53,11 +54,15 @@ def _times(counts: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values), 1)
+    """The numbers' first bytes, then their second ones and so on: the high bytes,
+    mostly zero, then take hardly any room."""
+    data = np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8)
+    return zstandard.compress(np.ascontiguousarray(data.T), 1)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    data = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(data.T).view(kind).reshape(-1)
 
 
 def _read(column: pa.Array, kind: type) -> list[np.ndarray]:
@@ -68,6 +73,24 @@ def _parts(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
 
 
+def _pair_parts(history: np.ndarray, word: np.ndarray, parts: int) -> np.ndarray:
+    mixed = history.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64)
+    return _parts(mixed * np.uint64(0xC2B2AE3D27D4EB4F), parts)
+
+
+def _dealt(part: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each part and the places of its entries."""
+    order = np.argsort(part, kind="stable")
+    return [(int(part[at[0]]), at) for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(at)]
+
+
+def _answered(answers: list[dict], name: str, part: np.ndarray, kind: type) -> np.ndarray:
+    """What the parts answered, in the order of the entries that were dealt to them."""
+    out = np.empty(len(part), kind)
+    out[np.argsort(part, kind="stable")] = np.concatenate([_unpacked(a[name], kind) for a in sorted(answers, key=lambda a: a["part"])])
+    return out
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     """Texts as numbers, a row for about 8 million characters: block, the number
     of its first text; words, the distinct hashes; code, each token's place among
@@ -171,99 +194,103 @@ def score_texts(docs: DataFrame, trains: str, part_bytes: int = 32 << 20) -> Dat
         """The probability of words with these training counts; of 0, that of all new words."""
         return np.where(counts > 0, _factor(counts, by_count) * counts, spare) / mass
 
-    answers = counted.groupBy("block").agg(F.collect_list(F.struct("part", "counts", "ids")).alias("answers"))
-    whole = blocks.join(answers, "block")
+    def collected(answers: DataFrame, name: str) -> DataFrame:
+        return answers.groupBy("block").agg(F.collect_list(F.struct(*(c for c in answers.columns if c != "block"))).alias(name))
+
+    whole = blocks.join(collected(counted.select("block", "part", "counts", "ids"), "answers"), "block")
 
     def told(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Each block with its words' numbers and counts."""
+        """Each block with its words' parts and counts, its tokens and texts' ends,
+        and its distinct pairs: history, word, part and each token's place among them.
+        The end of a text is also the history of the next one's first word."""
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
                 part = _parts(_unpacked(row["words"], np.uint64), parts)
-                ids, counts = np.zeros(len(part), np.int64), np.zeros(len(part), np.int64)
-                for answer in row["answers"]:
-                    own = part == answer["part"]
-                    ids[own], counts[own] = _unpacked(answer["ids"], np.int64), _unpacked(answer["counts"], np.int64)
-                yield row, ids, counts, _unpacked(row["code"], np.int32), _unpacked(row["ends"], np.int64)
-
-    def base(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, _, counts, code, ends in told(batches):
+                ids, counts = (_answered(row["answers"], n, part, np.int64) for n in ("ids", "counts"))
+                code = _unpacked(row["code"], np.int32)
+                pair, place = np.unique(np.roll(code, 1).astype(np.int64) * len(ids) + code, return_inverse=True)
+                history, word = np.divmod(pair, len(ids))
+                pairs = history, word, _pair_parts(ids[history], ids[word], parts), place
+                yield row, part, ids, counts, code, _unpacked(row["ends"], np.int64), pairs
+
+    names = ("history", "word", "uses", "learned")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's distinct pairs, for every partition, with the word's own count."""
+        for row, _, ids, counts, _, ends, (history, word, part, place) in told(batches):
+            trains = np.repeat(_unpacked(row["trains"], np.int8), np.diff(ends, prepend=0))
+            learned = np.bincount(place, trains, len(word)).astype(np.int64)
+            for p, at in _dealt(part):
+                columns = ids[history[at]], ids[word[at]], counts[word[at]], learned[at]
+                yield pa.record_batch({"part": [p], "block": [row["block"]], **{n: [_packed(c)] for n, c in zip(names, columns, strict=True)}})
+
+    def count(rows: pa.Table) -> pa.Table:
+        """A row for each block with its pairs' counts, the first also with the counts
+        of counts; then rows with the histories' sums, for the parts of these words."""
+        history, word, uses, learned = (np.concatenate(_read(rows[n], np.int64)) for n in names)
+        order, new, counts = pair_counts(history, word, learned)
+        each = np.empty(len(order), np.int64)
+        each[order] = counts[np.cumsum(new) - 1]
+        each = np.split(each, np.cumsum([len(_unpacked(x, np.int64)) for x in rows["learned"].to_pylist()])[:-1])
+        own, sums, mass = history_sums(history[order][new], counts, word_chance(uses[order][new]))
+        dealt = _dealt((own - 1) % parts)
+        blank, none = [None] * len(rows), [None] * len(dealt)
+        return pa.table(
+            {
+                "part": rows["part"].to_pylist() + [p for p, _ in dealt],
+                "block": pa.array(rows["block"].to_pylist() + none, pa.int64()),
+                "counts": pa.array([_packed(c) for c in each] + none, pa.binary()),
+                "history": pa.array(blank + [_packed(own[at]) for _, at in dealt], pa.binary()),
+                "sums": pa.array(blank + [_packed(sums[:, at]) for _, at in dealt], pa.binary()),
+                "mass": pa.array(blank + [_packed(mass[at]) for _, at in dealt], pa.binary()),
+                "times": pa.array([_times(counts).tolist()] + (blank + none)[1:], pa.list_(pa.int64())),
+            }
+        )
+
+    def weigh(asked: pa.Table, found: pa.Table) -> pa.Table:
+        """The totals and backoff weights of each block's words as histories."""
+        ids = _read(asked["ids"], np.int64)
+        history = np.concatenate([np.zeros(0, np.int64), *_read(found["history"], np.int64)])
+        sums = np.concatenate([np.zeros((RARE + 1, 0), np.int64), *(x.reshape(RARE + 1, -1) for x in _read(found["sums"], np.int64))], axis=1)
+        mass = np.concatenate([np.zeros(0), *_read(found["mass"], np.float64)])
+        cuts = np.cumsum([len(i) for i in ids])[:-1]
+        total, backoff = (np.split(x, cuts) for x in history_weights(np.concatenate(ids), history, sums, mass, pair_discounts))
+        packed = {"total": [_packed(t) for t in total], "backoff": [_packed(b) for b in backoff]}
+        return pa.table({"block": asked["block"], "part": asked["part"], **packed})
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, part, _, counts, code, ends, (history, word, pair_part, place) in told(batches):
+            learned = _answered(row["pairs"], "counts", pair_part, np.int64)
+            weights = (_answered(row["histories"], n, part, k)[history] for n, k in (("total", np.int64), ("backoff", np.float64)))
+            chance = _log_chance(learned, word_chance(counts)[word], *weights, pair_discounts)
             starts = np.concatenate([[0], ends[:-1]])
-            chance = np.log10((counts + 1) / (total + known + 1))
+            plain = np.log10((counts + 1) / (total + known + 1))
             yield pa.record_batch(
                 {
-                    "row": row["block"] + np.arange(len(ends)),
                     "doc_id": pa.array(row["doc_ids"], pa.int64()),
                     "trains": pa.array(_unpacked(row["trains"], np.int8) > 0),
                     "n_tokens": ends - starts,
                     "n_known": np.add.reduceat((counts > 0)[code].astype(np.int64), starts),
-                    "base_score": np.add.reduceat(chance[code], starts),
+                    "train_tokens": np.full(len(ends), total, np.int64),
+                    "base_score": np.add.reduceat(plain[code], starts),
+                    "score": np.add.reduceat(chance[place], starts),
                 }
             )
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block's distinct pairs, ordered by history, for every partition."""
-        for row, ids, counts, code, ends in told(batches):
-            chance = word_chance(counts).astype(np.float32)
-            text = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, prepend=0))
-            before = np.roll(code, 1).astype(np.int64)
-            before[np.concatenate([[0], ends[:-1]])] = len(ids)
-            pair = before * (len(ids) + 1) + code
-            order = np.argsort(pair, kind="stable")
-            pair, text = pair[order], text[order]
-            first = np.flatnonzero(np.diff(pair, prepend=-1))
-            uses = np.diff(first, append=len(pair))
-            learned = np.add.reduceat(_unpacked(row["trains"], np.int8)[text].astype(np.int32), first)
-            history, word = np.divmod(pair[first], len(ids) + 1)
-            own = np.append(ids, 0)[history]  # 0 stands before the first word
-            part = own % parts
-            for p in np.unique(part).tolist():
-                at = part == p
-                yield pa.record_batch(
-                    {
-                        "part": [p],
-                        "block": [row["block"]],
-                        "history": [_packed(own[at])],
-                        "word": [_packed(ids[word[at]])],
-                        "chance": [_packed(chance[word[at]])],
-                        "learned": [_packed(learned[at].astype(np.int32))],
-                        "uses": [_packed(uses[at].astype(np.int32))],
-                        "text": [_packed(text[np.repeat(at, uses)])],
-                    }
-                )
-
-    names = ("history", "word", "chance", "learned", "uses", "text")
-    kinds = (np.int64, np.int64, np.float32, np.int32, np.int32, np.int32)
-
-    def gather(rows: pa.Table) -> pa.Table:
-        """All entries of a partition in one row, with its pairs' counts of counts."""
-        history, word, learned = (np.concatenate(_read(rows[n], k)) for n, k in zip(names, kinds, strict=True) if n in ("history", "word", "learned"))
-        held = {n: pa.array([rows[n].to_pylist()], pa.list_(pa.binary())) for n in names}
-        times = _times(pair_counts(history, word, learned)[2])
-        return pa.table({"times": pa.array([times.tolist()]), "blocks": pa.array([rows["block"].to_pylist()]), **held})
-
-    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The part of each text's score that each partition's histories make up."""
-        for batch in batches:
-            for i in range(len(batch)):
-                history, word, chance, learned, uses, texts = (_read(batch.column(n)[i].values, k) for n, k in zip(names, kinds, strict=True))
-                entries = (np.concatenate(x) for x in (history, word, chance, learned))
-                scores = np.repeat(pair_scores(*entries, pair_discounts), np.concatenate(uses))
-                each = np.split(scores, np.cumsum([len(t) for t in texts])[:-1])
-                for block, text, score in zip(batch.column("blocks")[i].as_py(), texts, each, strict=True):
-                    own, at = np.unique(text, return_inverse=True)
-                    yield pa.record_batch({"row": block + own.astype(np.int64), "score": np.bincount(at, score)})
-
-    layout = "part long, block long, history binary, word binary, chance binary, learned binary, uses binary, text binary"
-    table = "times array<long>, blocks array<long>, " + ", ".join(f"{n} array<binary>" for n in names)
-    stored = written(whole.mapInArrow(pairs, layout).groupBy("part").applyInArrow(gather, table), "pairs")
+    asked = whole.mapInArrow(ask, "part long, block long, " + ", ".join(f"{n} binary" for n in names))
+    table = "part long, block long, counts binary, history binary, sums binary, mass binary, times array<long>"
+    stored = written(asked.groupBy("part").applyInArrow(count, table), "pairs")
     sums = stored.agg(*(F.sum(F.get("times", F.lit(r))) for r in range(RARE + 2))).first()
     pair_discounts = discounts(np.array([x or 0 for x in sums]))
-    scored = stored.mapInArrow(evaluate, "row long, score double")
-    plain = whole.mapInArrow(base, "row long, doc_id long, trains boolean, n_tokens long, n_known long, base_score double")
+    found = stored.where("history IS NOT NULL").select("part", "history", "sums", "mass")
+    words = counted.select("part", "block", "ids").groupBy("part")
+    weights = words.cogroup(found.groupBy("part")).applyInArrow(weigh, "block long, part long, total binary, backoff binary")
+    counts = stored.where("block IS NOT NULL").select("block", "part", "counts")
     return (
-        plain.join(scored.groupBy("row").agg(F.sum("score").alias("score")), "row")
-        .withColumn("train_tokens", F.lit(int(total)).cast("long"))
-        .select("doc_id", "trains", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+        whole.join(collected(counts, "pairs"), "block")
+        .join(collected(weights, "histories"), "block")
+        .mapInArrow(score, "doc_id long, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     )
 
 
@@ -277,24 +304,42 @@ def pair_counts(history: np.ndarray, word: np.ndarray, learned: np.ndarray) -> t
     return order, new, np.bincount(np.cumsum(new) - 1, learned[order]).astype(np.int64)
 
 
-def pair_scores(history: np.ndarray, word: np.ndarray, chance: np.ndarray, learned: np.ndarray, by_count: np.ndarray) -> np.ndarray:
-    """log10 of P(word | history) for each entry. Entries may repeat a pair; its
-    count is the sum of ``learned``. All entries of a history must be there;
-    ``chance`` is the word's own probability, ``by_count`` the pairs' discounts."""
-    order, new_pair, count = pair_counts(history, word, learned)
-    own = chance[order][new_pair].astype(np.float64)
-    h = history[order][new_pair]
-    group = np.cumsum(np.diff(h, prepend=h[:1] - 1) != 0) - 1
-    total = np.bincount(group, count)
-    kept = _factor(count, by_count) * count
-    spare = total - np.bincount(group, kept)
-    full = spare <= 1e-9 * total  # nothing was discounted: one more token stands for all others
-    total, spare = total + full, np.where(full, 1.0, spare)
-    rest = (1 - np.bincount(group, own * (count > 0))).clip(min=1e-12)
+def history_sums(history: np.ndarray, count: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What some distinct pairs add to their histories' weights: the histories;
+    the pairs' total count and how many were counted 1 to RARE times; and the own
+    probability of the words that were seen. Sums of separate pairs add up."""
+    seen = count > 0
+    own, at = np.unique(history[seen], return_inverse=True)
+    count = count[seen]
+    sums = [np.bincount(at, count, len(own)), *(np.bincount(at, count == r, len(own)) for r in range(1, RARE + 1))]
+    return own, np.array(sums).astype(np.int64), np.bincount(at, chance[seen], len(own))
+
+
+def history_weights(asked: np.ndarray, history: np.ndarray, sums: np.ndarray, mass: np.ndarray, by_count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The total and the backoff weight of each history in ``asked``, from all that
+    :func:`history_sums` found; ``by_count`` are the pairs' discounts."""
+    known, at = np.unique(np.concatenate([asked, history]), return_inverse=True)
+    own = at[len(asked) :]
+    total, *times = (np.bincount(own, x, len(known)).astype(np.int64) for x in sums)
+    spare = sum(r * (1 - by_count[r]) * n for r, n in enumerate(times, 1))
+    full = spare == 0  # nothing was discounted: one more token stands for all others
+    total = total + full
     # A history that training lacks has no count of its own: all falls to the word.
-    backoff = spare / total / rest
-    with np.errstate(divide="ignore"):
-        score = np.log10(np.where(count > 0, kept / total[group], backoff[group] * own))
+    rest = (1 - np.bincount(own, mass, len(known))).clip(min=1e-12)
+    return total[at[: len(asked)]], (np.where(full, 1.0, spare) / total / rest)[at[: len(asked)]]
+
+
+def _log_chance(count: np.ndarray, own: np.ndarray, total: np.ndarray, backoff: np.ndarray, by_count: np.ndarray) -> np.ndarray:
+    return np.log10(np.where(count > 0, _factor(count, by_count) * count / total, backoff * own))
+
+
+def pair_scores(history: np.ndarray, word: np.ndarray, chance: np.ndarray, learned: np.ndarray, by_count: np.ndarray) -> np.ndarray:
+    """log10 of P(word | history) for each entry of a table that is held in one
+    place. Entries may repeat a pair; its count is the sum of ``learned``. All
+    entries of a history must be there; ``chance`` is the word's own probability,
+    ``by_count`` the pairs' discounts."""
+    order, new, count = pair_counts(history, word, learned)
+    h, own = history[order][new], chance[order][new].astype(np.float64)
     out = np.empty(len(order))
-    out[order] = score[np.cumsum(new_pair) - 1]
+    out[order] = _log_chance(count, own, *history_weights(h, *history_sums(h, count, own), by_count), by_count)[np.cumsum(new) - 1]
     return out

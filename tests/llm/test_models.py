@@ -64,6 +64,48 @@ def test_scores_do_not_depend_on_the_number_of_partitions(docs):
     assert one == pytest.approx(many, rel=1e-5)
 
 
+def plain_scores(texts: list[str | None], learned: set[int]) -> list[float]:
+    """Every text's score from counts in dictionaries."""
+    own = [tokens(t) for t in texts]
+    words = Counter(t for i in learned for t in own[i])
+    pairs = Counter(p for i in learned for p in zip([None, *own[i]], own[i], strict=False))
+    of_word, of_pair = (katz.discounts(np.bincount([min(n, 7) for n in c.values()], minlength=8)[:7]) for c in (words, pairs))
+
+    def kept(n: int, by_count: np.ndarray) -> float:
+        return n * by_count[n] if n <= katz.RARE else n
+
+    spare = sum(words.values()) - sum(kept(n, of_word) for n in words.values())
+    chance = {w: kept(n, of_word) / sum(words.values()) for w, n in words.items()}
+    total, left, seen = Counter(), Counter(), Counter()
+    for (h, w), n in pairs.items():
+        total[h] += n
+        left[h] += n - kept(n, of_pair)
+        seen[h] += chance[w]
+
+    def score(h, w) -> float:
+        full = left[h] < 1e-9
+        if n := pairs[h, w]:
+            return math.log10(kept(n, of_pair) / (total[h] + full))
+        return math.log10((1 if full else left[h]) / (total[h] + full) / (1 - seen[h]) * chance.get(w, spare / sum(words.values())))
+
+    return [sum(score(h, w) for h, w in zip([None, *t], t, strict=False)) for t in own]
+
+
+def test_a_frequent_history_is_spread_and_scored_exactly(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"the w{int(n)}" for n in rng.zipf(1.3, 400) % 20_000) for _ in range(60)]
+    tables = {}
+    stored = katz.written
+    monkeypatch.setattr(katz, "written", lambda df, label: tables.setdefault(label, stored(df, label)))
+    marked = frame(spark, texts).withColumn("trains", F.col("doc_id") % 3 != 0)
+    scores = {r.doc_id: r.score for r in katz.score_texts(marked, "trains", part_bytes=10_000).collect()}
+    want = plain_scores(texts, {i for i in range(len(texts)) if (i + 1) % 3})
+    assert scores == pytest.approx(dict(enumerate(want, 1)), rel=1e-6)
+    size = F.length(F.to_json(F.struct("*")))
+    largest, every = tables["pairs"].agg(F.max(size), F.sum(size)).first()
+    assert largest < every / 10
+
+
 def test_the_words_after_a_history_sum_to_one():
     rng = np.random.default_rng(0)
     chance = rng.dirichlet(np.ones(50))
