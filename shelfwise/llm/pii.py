@@ -27,6 +27,13 @@ class Kind:
     pattern: str
 
 
+# The usual ways to write a card number.
+CARD = "|".join([r"\d{13,19}", *(gap.join(rf"\d{{{n}}}" for n in sizes) for gap in " -" for sizes in ((4, 4, 4, 4), (4, 6, 5), (4, 6, 4)))])
+# Rarer ways, which may as well be a usual one beside another number: up to seven
+# groups of four digits, a last group of three, and a first group of six.
+WIDE_CARD = "|".join(
+    rf"\d{{4}}(?:{gap}\d{{4}}){{4,6}}(?!\d|{gap}\d{{4}}(?!\d))|(?:\d{{4}}{gap}){{4}}\d{{3}}(?![ -]?\d)|\d{{6}}{gap}\d{{13}}(?!\d)" for gap in " -"
+)
 # In order of precedence where patterns overlap.
 KINDS = (
     Kind("email", r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"),
@@ -35,7 +42,8 @@ KINDS = (
     Kind("slash_date", r"(?<!\d)\d{2}/\d{2}/\d{4}(?!\d)"),
     Kind("ssn", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"),
     Kind("phone", r"(?<![\d-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])"),
-    Kind("card", r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"),
+    # Digits in any other groups count as far as no usual card number begins.
+    Kind("card", rf"(?<!\d)(?:{WIDE_CARD}|(?:{CARD})(?!\d)|\d(?:(?:[ -](?!(?:{CARD})(?!\d)))?\d){{12,18}}(?!\d))"),
 )
 ANY = "|".join(k.pattern for k in KINDS)
 
@@ -101,10 +109,18 @@ def _card(m: Column, key: Column, back: bool) -> Column:
     power = lambda n: F.rpad(F.lit("1"), n + 1, F.lit("0")).cast("long")
     moved = feistel(body.try_cast("long"), power(F.length(body) - low), power(low), key, back)
     moved = F.lpad(moved.cast("string"), F.length(body), F.lit("0"))
-    valid = F.right(digits, F.lit(1)) == luhn_digit(body)
+    valid = (F.length(digits) <= 19) & (F.right(digits, F.lit(1)) == luhn_digit(body))
     return F.when(valid, refill(m, F.concat(moved, luhn_digit(moved))))
 
 
+def _card_within(m: Column, key: Column, back: bool) -> Column:
+    """The match with the first valid card number of a usual form in it replaced;
+    if there is none, the whole match is read as one number."""
+    usual = F.regexp_extract_all(m, F.lit(rf"(?<!\d)(?=({CARD})(?!\d))"), F.lit(1))
+    changed = F.transform(usual, lambda c: F.replace(m, c, _card(c, key, back)))
+    return F.coalesce(F.get(F.filter(changed, lambda c: c.isNotNull()), F.lit(0)), _card(m, key, back))
+
+
 def _phone(m: Column, key: Column, back: bool) -> Column:
     """Area and exchange codes start with 2 to 9: 800 * 800 * 10,000 numbers."""
     digits = F.regexp_replace(m, r"\D", "")
@@ -156,7 +172,7 @@ def pseudonym(m: Column, key: Column, back: bool = False) -> Column:
         .when(whole["slash_date"], F.coalesce(_date(m, "MM/dd/yyyy", key, back), _date(m, "dd/MM/yyyy", key, back)))
         .when(whole["ssn"], _ssn(m, key, back))
         .when(whole["phone"], _phone(m, key, back))
-        .otherwise(_card(m, key, back))
+        .otherwise(_card_within(m, key, back))
     )
     return F.coalesce(moved, m)
 
@@ -167,7 +183,9 @@ def pseudonymize(docs: DataFrame, key: str, back: bool = False) -> DataFrame:
 
     Numbers that fail validation (a card's check digit, a date's calendar, an
     area code) stay. A null text stays null with none replaced. ``key`` is a
-    secret; ``back`` turns numbers and dates back into the originals.
+    secret; ``back`` turns numbers and dates back into the originals, except for
+    some cards whose groups of digits, with a neighbouring number, can be read as
+    another valid card.
     """
     secret, pattern = F.lit(key), F.lit(ANY)
     found = docs.withColumn("_found", F.when(F.col("text").rlike(r"\d|@"), F.regexp_extract_all("text", pattern, F.lit(0))))

@@ -38,6 +38,16 @@ def test_formats_links_and_the_way_back(spark):
     assert [r.text for r in pii.pseudonymize(out.drop("n_replaced"), "secret", back=True).orderBy("doc_id").collect()] == texts
 
 
+def test_cards_beside_other_numbers(spark):
+    card = "4111 1111 1111 1111"  # made up for the test, like what stands beside it
+    around = ["{} 12/27", "{} 123", "7 {}", "{} 2027", "2024 {} 123", "{}"]
+    rows = pii.pseudonymize(frame(spark, [a.format(card) for a in around] + ["7 4111111111111111"]), "secret").orderBy("doc_id").collect()
+    new = rows[5].text
+    assert new != card and valid_card(new)
+    assert [r.text for r in rows] == [a.format(new) for a in around] + ["7 " + new.replace(" ", "")]
+    assert {r.n_replaced for r in rows} == {1}
+
+
 def test_addresses_are_linked_and_tables_may_be_empty(spark):
     rows = pii.pseudonymize(frame(spark, ["Ann.Lee@mail.example and", "ann.lee@MAIL.example"]), "k").orderBy("doc_id").collect()
     assert rows[0].text == rows[1].text + " and" and "lee" not in rows[0].text.lower()
