@@ -24,31 +24,36 @@ SKETCHES, TRACKED, REPORTED = 64, 8192, 128
 OFTEN = 32
 
 
-def _hashed_lines(docs: DataFrame, width: int, *keep: str) -> DataFrame:
+def _hashed_lines(docs: DataFrame, width: int, *keep: str, fewest: int = 1) -> DataFrame:
     """doc_id, line (from 0), the columns ``keep``, and ``hashes``: one for each
-    run of ``width`` words of the line, in lower case."""
+    run of ``width`` words of the line, in lower case, or for a shorter line's words.
+    Lines of less than ``fewest`` words are left out."""
     lines = docs.select(F.col("doc_id").cast("long"), *keep, F.posexplode(F.split(F.lower("text"), "\n", -1)).alias("line", "_line"))
-    words = lines.select(*LINE, *keep, F.split(F.trim(F.regexp_replace("_line", r"\s+", " ")), " ").alias("_words")).where(F.size("_words") >= width)
+    words = lines.select(*LINE, *keep, F.split(F.trim(F.regexp_replace("_line", r"\s+", " ")), " ").alias("_words")).where(
+        (F.size("_words") >= fewest) & (F.get("_words", F.lit(0)) != "")
+    )
 
     def shingle(word: Column, i: Column) -> Column:
         return F.xxhash64(word, *(F.get("_words", i + n) for n in range(1, width)))
 
+    # Words that a short line lacks are null, which the hash passes over.
     runs = F.transform("_words", shingle)
-    return words.select(*LINE, *keep, F.slice(runs, F.lit(1), F.size("_words") - (width - 1)).alias("hashes"))
+    return words.select(*LINE, *keep, F.slice(runs, F.lit(1), F.greatest(F.size("_words") - (width - 1), F.lit(1))).alias("hashes"))
 
 
 def _common_shingles(docs: DataFrame, width: int) -> list[int]:
     """Hashes of the most common shingles of all lines, SKETCHES * REPORTED at most.
 
     They only decide the order of the shingles, so estimated counts will do."""
-    every = _hashed_lines(docs, width).select(F.explode_outer("hashes").alias("h"))
+    # A shorter line is one shingle, which needs no order.
+    every = _hashed_lines(docs, width, fewest=width).select(F.explode_outer("hashes").alias("h"))
     top = every.groupBy(F.pmod("h", F.lit(SKETCHES))).agg(F.call_function("approx_top_k", "h", F.lit(REPORTED), F.lit(TRACKED)).alias("top"))
     return [r.item for r in top.select(F.inline("top")).where(F.col("count") >= OFTEN).collect()]
 
 
 def _line_sets(docs: DataFrame, width: int, common: list[int], *keep: str) -> DataFrame:
-    """doc_id, line and set of all lines of ``width`` words or more: the distinct
-    shingles' ranks, rare ones first."""
+    """doc_id, line and set of all lines that have a word: the distinct shingles'
+    ranks, rare ones first."""
     last = F.lit(1 << 62)
 
     def rank(h: Column) -> Column:
@@ -93,7 +98,8 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) -> DataF
     similarity of ``share`` or more over shingles of ``width`` words: doc_id,
     line (from 0), like_doc_id and like_line, such an earlier line.
 
-    Lines of fewer words have no shingle and are never repeats. Rows without a
+    A line of fewer words is one shingle, so it repeats only lines of the same
+    words; a line without a word is never a repeat. Rows without a
     doc_id or a text have no lines here. A doc_id should name one row.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")

@@ -16,11 +16,16 @@ def shingles(text: str | None, width: int = 5) -> set:
     return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
 
 
+def line_shingles(line: str) -> set:
+    """A line of fewer than five words is one shingle."""
+    return shingles(line, min(5, len(line.split())) or 1)
+
+
 def plain_repeats(texts) -> set:
     seen, found = [], set()
     for doc, text in enumerate(texts, 1):
         for place, line in enumerate((text or "").split("\n")):
-            own = shingles(line)
+            own = line_shingles(line)
             if own and any(len(own & x) >= 0.8 * len(own | x) for x in seen):
                 found.add((doc, place))
             if own:
@@ -32,7 +37,7 @@ def test_repeated_lines_are_those_of_a_full_comparison(spark, docs, texts):
     found = line_dedup.repeated_lines(docs).collect()
     assert {(r.doc_id, r.line) for r in found} == plain_repeats(texts)
     for r in found:
-        a, b = (shingles((texts[d - 1]).split("\n")[n]) for d, n in ((r.doc_id, r.line), (r.like_doc_id, r.like_line)))
+        a, b = (line_shingles((texts[d - 1]).split("\n")[n]) for d, n in ((r.doc_id, r.line), (r.like_doc_id, r.like_line)))
         assert len(a & b) >= 0.8 * len(a | b)
         assert (r.like_doc_id, r.like_line) < (r.doc_id, r.line)
 
@@ -47,6 +52,12 @@ def test_repeated_lines_at_the_border_of_similarity(spark):
     assert {(r.doc_id, r.line) for r in found.collect()} == plain_repeats(texts)
 
 
+def test_short_lines_repeat_only_equal_ones(spark):
+    texts = ["Read more\none two three four\n\nend", "read  MORE\none two three\n\none two three four five", "more read\none two three four\nend"]
+    found = {(r.doc_id, r.line): (r.like_doc_id, r.like_line) for r in line_dedup.repeated_lines(frame(spark, texts)).collect()}
+    assert found == {(2, 0): (1, 0), (3, 1): (1, 1), (3, 2): (1, 3)}
+
+
 def test_dropping_lines_keeps_all_rows_and_columns(docs, texts):
     kept = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
     gone = plain_repeats(texts)
