@@ -24,6 +24,8 @@ from shelfwise.llm.shared import text_slices
 BUCKETS = 1 << 18
 # The chain runs over this many words; a longer text is several chains.
 CHAIN = 64
+# Longer words, such as lines of a script without spaces, are cut into pieces.
+PIECE = 40
 REMEMBERED_WORDS = 400_000
 UNKNOWN = "und"
 PREDICTED = "lang_pred string, lang_score double, lang_spans array<struct<first_word:int,lang:string>>"
@@ -37,12 +39,21 @@ class Model:
     lexicon: frozenset[str]
 
 
+def pieces(text: str) -> tuple[list[str], np.ndarray]:
+    """A text's words in pieces of up to PIECE characters, and each one's word."""
+    words = text.split()
+    if max(map(len, words), default=0) <= PIECE:
+        return words, np.arange(len(words))
+    number = np.repeat(np.arange(len(words)), [-(-len(w) // PIECE) for w in words])
+    return [w[i : i + PIECE] for w in words for i in range(0, len(w), PIECE)], number
+
+
 def features(word: str, lexicon: frozenset[str]) -> list[int]:
     """Hashed features of a word; none if it has no letter."""
     core = word.lower().strip(".,;:!?'()[]|\"")
     if not any(map(str.isalpha, core)):
         return []
-    raw = b"<" + core[:40].encode() + b">"
+    raw = b"<" + core.encode() + b">"
     found = [raw[i : i + n] for n in (2, 3, 4) for i in range(len(raw) - n + 1)]
     found += [b"p" + raw[1:3], b"p" + raw[1:4], b"s" + raw[-3:-1], b"s" + raw[-4:-1], b"all"]
     if core in lexicon:
@@ -97,12 +108,12 @@ def fit(texts: list[tuple[str, str]], epochs: int = 3, rate: float = 0.3, batch:
     that the transitions know switches."""
     rng = np.random.default_rng(seed)
     labels = sorted({lang for _, lang in texts})
-    counts = Counter(w.lower().strip(".,") for text, _ in texts for w in text.split())
+    counts = Counter(w.lower().strip(".,") for text, _ in texts for w in pieces(text)[0])
     lexicon = frozenset(w for w, n in counts.items() if n >= 5)
     words: dict[str, int] = {}
     chains = []
     for text, lang in texts:
-        numbers = [words.setdefault(w, len(words)) for w in text.split()]
+        numbers = [words.setdefault(w, len(words)) for w in pieces(text)[0]]
         chains += [(numbers[i : i + CHAIN], labels.index(lang)) for i in range(0, len(numbers), CHAIN)]
     known = [features(w, lexicon) for w in words]
     model = Model(labels, np.zeros((BUCKETS, len(labels)), np.float32), np.zeros((len(labels), len(labels))), lexicon)
@@ -180,7 +191,8 @@ class Tagger:
 
     def tag(self, texts: list[str | None]) -> list[pa.Array]:
         """The columns of PREDICTED for each text."""
-        split = [(t or "").split() for t in texts]
+        cut = [pieces(t or "") for t in texts]
+        split = [words for words, _ in cut]
         self._learn({w for words in split for w in words})
         size = np.fromiter(map(len, split), np.int64, len(split))
         words = np.fromiter((self.places[w] for part in split for w in part), np.int64, int(size.sum()))
@@ -190,14 +202,16 @@ class Tagger:
         length = np.bincount(chain, minlength=1) if len(words) else np.zeros(0, np.int64)
         names = self.model.labels
         shares = np.zeros((len(split), len(names)))
-        best = np.zeros(len(words), np.int64)
+        number = np.concatenate([np.zeros(0, np.int64), *(n for _, n in cut)])
+        first = np.flatnonzero((place == 0) | (number != np.roll(number, 1)))  # each word's first piece
+        best = np.zeros(len(first), np.int64)
         spoken = self.spoken[words]
         if names:
             scores = np.zeros((CHAIN, len(length), len(names)), np.float32)
             scores[place % CHAIN, chain] = self.scores[words]
             if len(length):
                 chance = marginals(scores, length, self.model.transitions.astype(np.float32))[0][place % CHAIN, chain]
-                best = chance.argmax(axis=1)
+                best = np.add.reduceat(chance, first).argmax(axis=1)
                 for label in range(len(names)):
                     shares[:, label] = np.bincount(doc, chance[:, label] * spoken, len(split))
         count = np.bincount(doc, spoken, len(split))
@@ -205,10 +219,10 @@ class Tagger:
         top = shares.argmax(axis=1) if names else np.zeros(len(split), np.int64)
         score = np.where(sure, shares.max(axis=1, initial=0) / count.clip(min=1), 0).clip(0, 1)
         # A span starts where a text does or the label changes.
-        starts = np.flatnonzero((place == 0) | (best != np.roll(best, 1))) if names else np.zeros(0, np.int64)
-        ends = np.searchsorted(doc[starts], np.arange(len(split) + 1))
+        starts = np.flatnonzero((place[first] == 0) | (best != np.roll(best, 1))) if names else np.zeros(0, np.int64)
+        ends = np.searchsorted(doc[first][starts], np.arange(len(split) + 1))
         names = pa.array([*names, UNKNOWN])
-        spans = pa.StructArray.from_arrays([pa.array(place[starts], pa.int32()), names.take(pa.array(best[starts]))], ["first_word", "lang"])
+        spans = pa.StructArray.from_arrays([pa.array(number[first][starts], pa.int32()), names.take(pa.array(best[starts]))], ["first_word", "lang"])
         return [names.take(pa.array(np.where(sure, top, len(names) - 1))), pa.array(score), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spans)]
 
 

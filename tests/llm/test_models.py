@@ -31,6 +31,14 @@ def test_texts_that_switch_languages_are_labelled_in_pieces():
     assert abs(spans[1]["first_word"] - 21) <= 1
 
 
+def test_text_without_spaces_counts_as_a_whole():
+    one, two = "thecatandthedogwiththem", "derhundunddiekatzemitihnen"
+    model = language.fit([(one * 10, "en"), (two * 10, "de")] * 40)
+    lang, score, spans = language.Tagger(model).tag([one * 2 + two * 20, f"{one * 9} {two * 9}"])
+    assert lang[0].as_py() == "de" and 0.8 < score[0].as_py() < 1
+    assert spans.to_pylist()[1] == [{"first_word": 0, "lang": "en"}, {"first_word": 1, "lang": "de"}]
+
+
 def test_texts_without_letters_have_no_language(spark, docs):
     model = language.fit([("some words here", "en"), ("andere worte hier", "de")] * 5)
     odd = frame(spark, [None, "", " ", "123 !?", "words"])
