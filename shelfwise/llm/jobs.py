@@ -7,7 +7,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, decontaminate, katz, language, line_dedup, packing, pii, sharding, simhash, topk
+from shelfwise.llm import bpe, byte_bpe, decontaminate, katz, language, line_dedup, packing, pii, sharding, simhash, topk
 from shelfwise.llm.shared import written
 
 
@@ -29,6 +29,18 @@ def encode_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def encode_corpus_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-level token ids of every document and the bytes they decode to, as
+    digests: doc_id, n_tokens, ids_sha256, decoded_sha256."""
+    encoded = byte_bpe.encode_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def pack_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens in rows of 2,048 ids for training; the columns
     are those of :func:`shelfwise.llm.packing.pack_documents`."""
