@@ -7,7 +7,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, byte_bpe, decontaminate, katz, language, line_dedup, packing, pii, sharding, simhash, topk
+from shelfwise.llm import bpe, byte_bpe, collocations, decontaminate, katz, language, line_dedup, packing, pii, sharding, simhash, topk
 from shelfwise.llm.shared import written
 
 
@@ -112,3 +112,9 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """All documents without the lines that an earlier line nearly repeats, with
     removed_lines and repeated_from, the documents that hold the earlier ones."""
     return line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most:
+    lang, rank, phrase, a, l, r, n, score."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
