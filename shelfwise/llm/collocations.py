@@ -36,11 +36,11 @@ NORMAL = bytes.maketrans(
     b"abcdefghijklmnopqrstuvwxyz " + PIECE_END * 10,
 )
 # A task counts this many words at a time.
-BUFFERED_WORDS = 3_000_000
-# Stripes of prefixes that make up a ten-thousandth of all words (so at most ten
+BUFFERED_WORDS = 2_500_000
+# Stripes of prefixes that make up a thousandth of all words (so at most a
 # thousand prefixes) are dealt in this many slices by the word that follows.
-FREQUENT_SHARE = 10_000
-SLICES = 1024
+FREQUENT_SHARE = 1_000
+SLICES = 256
 # The filter has 16 bits for each frequent phrase, but at most 2 ** 27 (16 MB).
 MOST_BITS = 27
 
@@ -106,7 +106,7 @@ class PhraseCounter:
     def stripes(self) -> pa.RecordBatch:
         """One row for each prefix (or slice of it) of the buffered texts; then start anew."""
         words = np.concatenate(self.words)
-        lang = np.repeat(*np.array(self.lang).T)
+        lang = np.repeat(*np.array(self.lang, np.int32).T)
         names = list(self.number)
         self.word_hash = np.array([xxhash.xxh64_intdigest(w, 42) for w in names], np.uint64)
         self.lang_hash = _turned(np.array([xxhash.xxh64_intdigest(x, 42) for x in self.langs], np.uint64), 57)

@@ -87,7 +87,7 @@ def plain_phrases(rows: list[tuple], least: int, top: int) -> set[tuple]:
     return out
 
 
-@pytest.mark.parametrize("buffered", [500, 3_000_000])
+@pytest.mark.parametrize("buffered", [500, 2_500_000])
 def test_phrases_equal_a_plain_count(spark, texts, monkeypatch, buffered):
     monkeypatch.setattr(collocations, "BUFFERED_WORDS", buffered)
     monkeypatch.setattr(collocations, "FREQUENT_SHARE", 20)
