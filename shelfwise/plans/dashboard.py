@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shelfwise.plans import slices
+from shelfwise.session import materialize
 from shelfwise.sources.storage import write_csv_folder
 
 
@@ -38,14 +39,12 @@ def refresh_dashboard(
     selection: slices.Slice = slices.Slice(),
     parallel_jobs: int = 4,
 ) -> DataFrame:
-    """Compute every figure for ``selection`` over a checkpointed slice and
+    """Compute every figure for ``selection`` over one stored copy of the slice and
     write each one as CSV under ``out_dir``; return (figure, rows) per figure."""
-    from shelfwise.session import checkpoint
-
-    s = checkpoint(slices.filter_slice(wide, selection))
+    s = materialize(slices.filter_slice(wide, selection), "slice")
     figures = dashboard_figures(s, slices.Slice())
-    # Figures are small independent jobs over the checkpointed slice.
+    # Figures are small independent jobs over the stored slice.
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        rows = list(pool.map(lambda item: (item[0], write_csv_folder(item[1], f"{out_dir.rstrip('/')}/{item[0]}")), figures.items()))
+        rows = list(pool.map(lambda item: (item[0], write_csv_folder(item[1], out_dir, item[0])[0]), figures.items()))
     schema = T.StructType([T.StructField("figure", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(rows, schema)

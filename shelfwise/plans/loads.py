@@ -28,7 +28,8 @@ from shelfwise.operators.cleaning import (
 from shelfwise.operators.pricing import exact_profit, exact_revenue
 from shelfwise.plans import views
 from shelfwise.schema import CUSTOMER_COLUMNS, LANDED_SALE_COLUMNS
-from shelfwise.session import checkpoint
+from shelfwise.session import checkpoint, materialize
+from shelfwise.sources.csv_files import CSV_TABLES, parse_csv_tables
 from shelfwise.sources.storage import new_batch_id, read_parquet_or_none
 from shelfwise.sources.tables import RawTables
 from shelfwise.sources.uploads import parse_upload_lines_with_raw, rejection_reason
@@ -56,50 +57,97 @@ ROW_COUNT_SCHEMA = T.StructType(
 
 
 def load_retail_tables(
-    spark: SparkSession, raw: RawTables, source_dir: str, out_dir: str, strict: bool = False
+    spark: SparkSession,
+    raw: RawTables,
+    source_dir: str,
+    out_dir: str,
+    strict: bool = False,
+    skip_cleaning: bool = False,
+    notes: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Clean, validate and publish the four tables; return rows kept per table.
 
-    The cleaned tables are checkpointed so checks and writes see the same rows.
+    The cleaned tables are stored once, so checks and writes see the same rows.
     Checks run before any write; in strict mode any violation stops the load.
-    The fact is written partitioned by sale month. A new version folder is
-    committed only after all four tables and the quality report are written.
+    With ``skip_cleaning`` the tables are published as they are. ``notes`` are
+    further tables to publish with them, by name.
     """
     _check_paths(source_dir, out_dir)
-    t = raw.clean()
-    customers, products, stores = checkpoint(t.customers), checkpoint(t.products), checkpoint(t.stores)
-    sales = checkpoint(t.sales)
-    report = reduce(
-        DataFrame.unionByName,
-        [
-            check(customers, products, stores, sales)
-            for check in (
-                quality.check_not_null,
-                quality.check_unique,
-                quality.check_foreign_keys,
-                quality.check_ranges,
-                quality.check_domains,
-            )
-        ],
+    t = raw if skip_cleaning else raw.clean()
+    tables = RawTables(
+        customers=materialize(t.customers, "customers"),
+        products=materialize(t.products, "products"),
+        stores=materialize(t.stores, "stores"),
+        sales=materialize(t.sales, "sales"),
     )
-    report = checkpoint(report)
+    report = quality_report(tables)
     if strict and quality.violation_total(report) > 0:
         raise QualityCheckFailed("quality checks reported violations; nothing was written")
+    publish_tables(spark, tables, out_dir, {"quality_report": report, **(notes or {})})
+    return checkpoint(quality.table_row_counts(tables.customers, tables.products, tables.stores, tables.sales))
+
+
+def quality_report(tables: RawTables) -> DataFrame:
+    """The rows of the five table checks, computed once."""
+    checks = (
+        quality.check_not_null,
+        quality.check_unique,
+        quality.check_foreign_keys,
+        quality.check_ranges,
+        quality.check_domains,
+    )
+    reports = [check(tables.customers, tables.products, tables.stores, tables.sales) for check in checks]
+    return checkpoint(reduce(DataFrame.unionByName, reports))
+
+
+def publish_tables(spark: SparkSession, tables: RawTables, out_dir: str, notes: dict[str, DataFrame]) -> str:
+    """Write the four tables and ``notes`` into a new version folder, the fact by
+    sale month, and commit them together; return the version's folder.
+
+    Readers see the earlier version until the log entry, written last, names the
+    new one. The views are registered over the new version."""
     batch = new_batch_id()
     version = f"{out_dir.rstrip('/')}/versions/{batch}"
-    customers.write.parquet(f"{version}/customers")
-    products.write.parquet(f"{version}/products")
-    stores.write.parquet(f"{version}/stores")
-    sales.withColumn("sale_month", month_start("transaction_date")).write.partitionBy("sale_month").parquet(
-        f"{version}/transactions"
-    )
-    report.write.parquet(f"{version}/quality_report")
-    counts = quality.table_row_counts(customers, products, stores, sales)
-    counts = checkpoint(counts)
+    tables.customers.write.parquet(f"{version}/customers")
+    tables.products.write.parquet(f"{version}/products")
+    tables.stores.write.parquet(f"{version}/stores")
+    sales = tables.sales.withColumn("sale_month", month_start("transaction_date"))
+    sales.write.partitionBy("sale_month").parquet(f"{version}/transactions")
+    for name, note in notes.items():
+        note.write.parquet(f"{version}/{name}")
     _commit(spark, f"{out_dir.rstrip('/')}/_published", batch, spark.createDataFrame([(version,)], "version string"))
+    register_views(read_published(spark, out_dir))
+    return version
+
+
+CSV_COLUMN_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("bad_values", T.LongType()),
+        T.StructField("published_values", T.LongType()),
+    ]
+)
+
+
+def load_csv_tables(spark: SparkSession, folder: str, out_dir: str, skip_cleaning: bool = False) -> DataFrame:
+    """Load the four source CSV files in ``folder`` and publish the tables and views.
+
+    Every value that does not fit its column is published as NULL and listed in
+    the version's ``bad_values`` table with its file, column and text. Returns a
+    row for each column of the files: table_name, column_name, bad_values (how many
+    did not fit) and published_values (how many the published column holds).
+    """
+    raw, bad = parse_csv_tables(spark, folder)
+    load_retail_tables(spark, raw, folder, out_dir, skip_cleaning=skip_cleaning, notes={"bad_values": bad})
+    counted = {(r.table_name, r.column_name): r.n for r in bad.groupBy("table_name", "column_name").agg(F.count("*").alias("n")).collect()}
     published = read_published(spark, out_dir)
-    register_views(published)
-    return counts
+    rows = []
+    for name, table in zip(CSV_TABLES, (published.customers, published.products, published.stores, published.sales), strict=True):
+        columns = [c for c in table.columns if c != "ingested_at"]
+        filled = table.agg(*[F.count(c).alias(c) for c in columns]).first()
+        rows += [(name, c, counted.get((name, c), 0), filled[c]) for c in columns]
+    return spark.createDataFrame(rows, CSV_COLUMN_SCHEMA)
 
 
 def read_published(spark: SparkSession, out_dir: str, keep_sale_month: bool = False) -> RawTables:

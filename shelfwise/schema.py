@@ -10,6 +10,21 @@ CATEGORIES = ("Electronics", "Clothing", "Beauty", "Home", "Grocery", "Sports",
 REGIONS = ("Northeast", "South", "Midwest", "West")
 PAYMENT_METHODS = ("Credit Card", "Debit Card", "PayPal", "Cash", "Gift Card")
 
+# The most characters that a text column holds, and that of all others.
+TEXT_SIZES = {
+    "state": 2,
+    "loyalty_tier": 20,
+    "gender": 30,
+    "region": 30,
+    "payment_method": 30,
+    "first_name": 100,
+    "last_name": 100,
+    "category": 100,
+    "subcategory": 100,
+    "city": 120,
+}
+TEXT_SIZE = 255
+
 MONEY = T.DecimalType(10, 2)
 DISCOUNT = T.DecimalType(5, 2)
 AMOUNT = T.DecimalType(12, 2)

@@ -93,3 +93,17 @@ def test_sql_catalog_replaces_views(spark):
     second = {r["view_name"]: r["row_count"] for r in catalog.view_catalog(spark, names).collect()}
     assert second["transactions"] > first["transactions"]
     assert spark.sql("SELECT sum(revenue) FROM monthly_revenue").first()[0] == spark.sql("SELECT sum(revenue) FROM transactions").first()[0]
+
+
+def test_dashboard_refresh_writes_every_figure(spark):
+    from shelfwise.plans import dashboard, slices
+
+    out = _fresh()
+    wide = jobs.enrich_transactions(spark, tables_dir("sf0.001"))
+    west = slices.Slice("2024-01-01", "2024-12-31", regions=("West",))
+    rows = {r["figure"]: r["rows"] for r in dashboard.refresh_dashboard(spark, wide, out, west).collect()}
+    figures = dashboard.dashboard_figures(wide, west)
+    assert rows == {name: figure.count() for name, figure in figures.items()}
+    for name, figure in figures.items():
+        written = spark.read.option("header", True).csv(f"{out}/{name}")
+        assert written.columns == figure.columns and written.count() == rows[name]
