@@ -215,6 +215,46 @@ def customer_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.customer_category_mix(t.sales, t.products)
 
 
+def store_basket_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who buy in both of two categories in one month, per pair."""
+    from shelfwise.plans import rollups
+
+    t = clean_tables(spark, tables_dir)
+    return rollups.store_basket_overlap(t.sales, t.products)
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each customer with its period of validity."""
+    from shelfwise.plans import history
+    from shelfwise.sources.tables import read_table
+
+    changes = read_table(spark, tables_dir, "customer_updates")
+    return history.customer_history(read_raw_tables(spark, tables_dir).customers, changes)
+
+
+def tier_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue in the 90 days before and after customers change their loyalty tier."""
+    from shelfwise.plans import history
+
+    return history.tier_change_effect(customer_history(spark, tables_dir), clean_tables(spark, tables_dir).sales)
+
+
+def revenue_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale month's revenue as it was known at the end of each later month."""
+    from shelfwise.plans import history
+
+    return history.revenue_as_known(read_raw_tables(spark, tables_dir).sales)
+
+
+def linked_customer_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person behind each customer account, by shared email addresses."""
+    from shelfwise.plans import accounts
+    from shelfwise.sources.tables import read_table
+
+    changes = read_table(spark, tables_dir, "customer_updates")
+    return accounts.linked_customer_accounts(read_raw_tables(spark, tables_dir).customers, changes)
+
+
 def latest_transaction_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version of each landed sale id with its version count."""
     from shelfwise.plans import landing

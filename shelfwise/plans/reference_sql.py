@@ -595,6 +595,81 @@ UNION ALL SELECT 'revenue', CAST(sum(revenue) AS DECIMAL(22,2)) FROM wide
 UNION ALL SELECT 'profit', CAST(sum(profit) AS DECIMAL(22,2)) FROM wide
 """
 
+_HISTORY = f"""{CLEAN_TABLES},
+_changes AS (
+  SELECT DISTINCT customer_id, updated_at AS valid_from, lower(trim(change_type, ' ')) = 'delete' AS deleted,
+         {_title("trim(first_name, ' ')")} AS first_name, {_title("trim(last_name, ' ')")} AS last_name,
+         lower(trim(email, ' ')) AS email, gender, age, city, state, signup_date, loyalty_tier
+  FROM customer_updates
+),
+_all_versions AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST) AS valid_to
+  FROM (SELECT * FROM _changes UNION ALL BY NAME SELECT *, NULL AS valid_from, false AS deleted FROM clean_customers)
+),
+history AS (
+  SELECT customer_id, valid_from, valid_to, first_name, last_name, email, gender, age, city, state, signup_date, loyalty_tier
+  FROM _all_versions WHERE NOT deleted
+)"""
+
+CUSTOMER_HISTORY = f"{_HISTORY} SELECT * FROM history"
+
+TIER_CHANGE_EFFECT = f"""{_HISTORY},
+tiers AS (SELECT *, {_title("trim(loyalty_tier, ' ')")} AS tier FROM history),
+moves AS (
+  SELECT a.customer_id, b.tier AS from_tier, a.tier AS to_tier, CAST(a.valid_from AS DATE) AS day
+  FROM tiers a JOIN tiers b ON a.customer_id = b.customer_id AND b.valid_to = a.valid_from AND a.tier <> b.tier
+),
+inside AS (
+  SELECT * FROM moves WHERE day - 90 >= (SELECT min(transaction_date) FROM clean_sales)
+    AND day + 89 <= (SELECT max(transaction_date) FROM clean_sales)
+),
+spent AS (
+  SELECT m.customer_id, m.from_tier, m.to_tier, m.day,
+         sum(CASE WHEN s.transaction_date < m.day THEN revenue END) AS before,
+         sum(CASE WHEN s.transaction_date >= m.day THEN revenue END) AS after
+  FROM (SELECT *, row_number() OVER () AS move FROM inside) m
+  LEFT JOIN clean_sales s ON s.customer_id = m.customer_id AND s.transaction_date BETWEEN m.day - 90 AND m.day + 89
+  GROUP BY m.move, m.customer_id, m.from_tier, m.to_tier, m.day
+)
+SELECT from_tier, to_tier, count(*) AS moves, count(DISTINCT customer_id) AS customers,
+       {_money("coalesce(sum(before), 0)")} AS revenue_before, {_money("coalesce(sum(after), 0)")} AS revenue_after
+FROM spent GROUP BY from_tier, to_tier"""
+
+REVENUE_AS_KNOWN = f"""
+WITH months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(ingested_at)), date_trunc('month', max(ingested_at)), INTERVAL 1 MONTH)) AS DATE) AS as_of_month
+  FROM sales_transactions
+),
+known AS (
+  SELECT m.as_of_month, s.*, row_number() OVER (PARTITION BY m.as_of_month, s.transaction_id ORDER BY s.ingested_at DESC) AS rn
+  FROM months m JOIN sales_transactions s ON s.ingested_at < m.as_of_month + INTERVAL 1 MONTH
+)
+SELECT as_of_month, CAST(date_trunc('month', transaction_date) AS DATE) AS sale_month, count(*) AS transactions, {_money("sum(revenue)")} AS revenue
+FROM known
+WHERE rn = 1 AND NOT coalesce(quantity <= 0 OR unit_price <= 0 OR discount_percent < 0 OR discount_percent > 1, false)
+GROUP BY 1, 2"""
+
+LINKED_CUSTOMER_ACCOUNTS = """
+WITH RECURSIVE seen AS (
+  SELECT customer_id, lower(trim(email, ' ')) AS email FROM customers
+  UNION SELECT customer_id, lower(trim(email, ' ')) FROM customer_updates
+),
+links AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM seen a JOIN seen b ON a.email = b.email AND a.email <> ''),
+reached AS (
+  SELECT DISTINCT customer_id AS a, customer_id AS b FROM seen
+  UNION SELECT reached.a, links.b FROM reached JOIN links ON reached.b = links.a
+)
+SELECT a AS customer_id, min(b) AS person_id, count(*) AS accounts FROM reached GROUP BY a"""
+
+STORE_BASKET_OVERLAP = f"""{CLEAN_TABLES},
+bought AS (
+  SELECT DISTINCT customer_id, date_trunc('month', transaction_date) AS month, category
+  FROM clean_sales JOIN clean_products USING (product_id)
+)
+SELECT a.category AS category_a, b.category AS category_b, count(DISTINCT a.customer_id) AS customers
+FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.month = b.month AND a.category < b.category
+GROUP BY 1, 2"""
+
 QUERIES = {
     "kpi_summary": KPI_SUMMARY,
     "monthly_trend": MONTHLY_TREND,
@@ -644,6 +719,11 @@ QUERIES = {
     "product_monthly_units": PRODUCT_MONTHLY_UNITS,
     "store_repeat_customers": STORE_REPEAT_CUSTOMERS,
     "customer_category_mix": CUSTOMER_CATEGORY_MIX,
+    "store_basket_overlap": STORE_BASKET_OVERLAP,
+    "customer_history": CUSTOMER_HISTORY,
+    "tier_change_effect": TIER_CHANGE_EFFECT,
+    "revenue_as_known": REVENUE_AS_KNOWN,
+    "linked_customer_accounts": LINKED_CUSTOMER_ACCOUNTS,
     "latest_transaction_versions": LATEST_TRANSACTION_VERSIONS,
     "late_arrival_report": LATE_ARRIVAL_REPORT,
     "holiday_weights": HOLIDAY_WEIGHTS,

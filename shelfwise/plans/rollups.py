@@ -109,3 +109,22 @@ def customer_category_mix(sales: DataFrame, products: DataFrame) -> DataFrame:
     return mix.withColumn(
         "share_percent", exact_ratio(F.col("revenue"), month_total, 2, num_scale=2, den_scale=2, factor=100)
     )
+
+
+def store_basket_overlap(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per pair of product categories, the customers who bought both in one
+    calendar month, in whatever stores: category_a, category_b, customers.
+
+    The sales are reduced to each customer's set of categories per month, which is
+    no larger than the catalog's, and the pairs are read off that set.
+    """
+    bought = sales.select("customer_id", month_start("transaction_date").alias("month"), "product_id").distinct()
+    months = (
+        bought.join(products.select("product_id", "category"), "product_id")
+        .groupBy("customer_id", "month")
+        .agg(F.array_sort(F.collect_set("category")).alias("_all"))
+    )
+    firsts = months.select("customer_id", "_all", F.posexplode("_all").alias("_at", "category_a"))
+    later = F.slice("_all", F.col("_at") + 2, F.size("_all"))
+    pairs = firsts.select("customer_id", "category_a", F.explode(later).alias("category_b")).distinct()
+    return pairs.groupBy("category_a", "category_b").agg(F.count("*").alias("customers"))
