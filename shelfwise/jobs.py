@@ -462,6 +462,18 @@ def load_retail_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.load_retail_tables(spark, read_raw_tables(spark, tables_dir), tables_dir, out)
 
 
+def refresh_retail_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the tables, bring in all uploads and customer changes, and tell
+    what changed per table; in a fresh folder."""
+    from shelfwise.plans import refresh
+    from shelfwise.session import scratch_path
+    from shelfwise.sources.tables import read_table
+
+    lines, changes = (read_table(spark, tables_dir, name) for name in ("pos_csv_lines", "customer_updates"))
+    raw = read_raw_tables(spark, tables_dir)
+    return refresh.refresh_retail_tables(spark, raw, lines, changes, tables_dir, scratch_path(spark, "published"))
+
+
 def export_report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 26 reports as CSV files plus a manifest, in a fresh folder."""
     from shelfwise.plans import exports

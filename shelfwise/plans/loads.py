@@ -83,7 +83,7 @@ def load_retail_tables(
     report = quality_report(tables)
     if strict and quality.violation_total(report) > 0:
         raise QualityCheckFailed("quality checks reported violations; nothing was written")
-    publish_tables(spark, tables, out_dir, {"quality_report": report, **(notes or {})})
+    commit_version(spark, out_dir, write_version(tables, out_dir, {"quality_report": report, **(notes or {})}))
     return checkpoint(quality.table_row_counts(tables.customers, tables.products, tables.stores, tables.sales))
 
 
@@ -100,14 +100,10 @@ def quality_report(tables: RawTables) -> DataFrame:
     return checkpoint(reduce(DataFrame.unionByName, reports))
 
 
-def publish_tables(spark: SparkSession, tables: RawTables, out_dir: str, notes: dict[str, DataFrame]) -> str:
-    """Write the four tables and ``notes`` into a new version folder, the fact by
-    sale month, and commit them together; return the version's folder.
-
-    Readers see the earlier version until the log entry, written last, names the
-    new one. The views are registered over the new version."""
-    batch = new_batch_id()
-    version = f"{out_dir.rstrip('/')}/versions/{batch}"
+def write_version(tables: RawTables, out_dir: str, notes: dict[str, DataFrame]) -> str:
+    """Write the four tables and ``notes`` into a new version folder of ``out_dir``,
+    the fact by sale month, and return it. Readers don't see it before its commit."""
+    version = f"{out_dir.rstrip('/')}/versions/{new_batch_id()}"
     tables.customers.write.parquet(f"{version}/customers")
     tables.products.write.parquet(f"{version}/products")
     tables.stores.write.parquet(f"{version}/stores")
@@ -115,9 +111,14 @@ def publish_tables(spark: SparkSession, tables: RawTables, out_dir: str, notes:
     sales.write.partitionBy("sale_month").parquet(f"{version}/transactions")
     for name, note in notes.items():
         note.write.parquet(f"{version}/{name}")
+    return version
+
+
+def commit_version(spark: SparkSession, out_dir: str, version: str) -> None:
+    """Make ``version`` the published one, all its tables at once, and register its views."""
+    batch = version.rsplit("/", 1)[1]
     _commit(spark, f"{out_dir.rstrip('/')}/_published", batch, spark.createDataFrame([(version,)], "version string"))
     register_views(read_published(spark, out_dir))
-    return version
 
 
 CSV_COLUMN_SCHEMA = T.StructType(
@@ -157,7 +158,11 @@ def read_published(spark: SparkSession, out_dir: str, keep_sale_month: bool = Fa
     log = read_parquet_or_none(spark, f"{out_dir.rstrip('/')}/_published")
     if log is None:
         raise FileNotFoundError(f"no committed load in {out_dir}")
-    version = log.orderBy(F.col("batch_id").desc()).first()["version"]
+    return read_version(spark, log.orderBy(F.col("batch_id").desc()).first()["version"], keep_sale_month)
+
+
+def read_version(spark: SparkSession, version: str, keep_sale_month: bool = False) -> RawTables:
+    """The four tables in one version folder."""
     sales = spark.read.parquet(f"{version}/transactions")
     if not keep_sale_month:
         sales = sales.drop("sale_month")
