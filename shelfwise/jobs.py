@@ -598,6 +598,14 @@ def churn_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.churn_prediction(t.sales, t.customers)
 
 
+def category_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's probability to buy in each category in the next 90 days."""
+    from shelfwise.plans import propensity
+
+    t = clean_tables(spark, tables_dir)
+    return propensity.category_propensity(t.sales, t.customers, t.products)
+
+
 def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-month revenue forecast per category."""
     from shelfwise.plans import models
