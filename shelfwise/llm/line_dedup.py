@@ -3,65 +3,134 @@
 An exact set-similarity join over the lines' word shingles. Shingles are ordered
 from rare to common; two lines that are similar enough must then share one of
 their first few. Pairs that share one pass a length and a positional filter, and
-the Jaccard similarity of the rest is verified on the whole lines. Everything is
-built from Spark functions.
+the Jaccard similarity of the rest is verified on the whole lines. Lines are
+hashed in Arrow batches; all grouping and joining is done by Spark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.shared import written
+from shelfwise.llm.shared import text_slices, written
 
 LINE = ["doc_id", "line"]
 # So much room that a rounded product never asks for a shingle too many.
 SLACK = 1e-9
-# Sketches that count the shingles, each for a share of the hashes, how many
-# shingles each of them follows, and how many of these it reports.
-SKETCHES, TRACKED, REPORTED = 64, 8192, 128
-# A reported shingle counts as common from this many lines on.
-OFTEN = 32
-
-
-def _hashed_lines(docs: DataFrame, width: int, *keep: str, fewest: int = 1) -> DataFrame:
-    """doc_id, line (from 0), the columns ``keep``, and ``hashes``: one for each
-    run of ``width`` words of the line, in lower case, or for a shorter line's words.
-    Lines of less than ``fewest`` words are left out."""
-    lines = docs.select(F.col("doc_id").cast("long"), *keep, F.posexplode(F.split(F.lower("text"), "\n", -1)).alias("line", "_line"))
-    words = lines.select(*LINE, *keep, F.split(F.trim(F.regexp_replace("_line", r"\s+", " ")), " ").alias("_words")).where(
-        (F.size("_words") >= fewest) & (F.get("_words", F.lit(0)) != "")
-    )
-
-    def shingle(word: Column, i: Column) -> Column:
-        return F.xxhash64(word, *(F.get("_words", i + n) for n in range(1, width)))
-
-    # Words that a short line lacks are null, which the hash passes over.
-    runs = F.transform("_words", shingle)
-    return words.select(*LINE, *keep, F.slice(runs, F.lit(1), F.greatest(F.size("_words") - (width - 1), F.lit(1))).alias("hashes"))
-
-
-def _common_shingles(docs: DataFrame, width: int) -> list[int]:
-    """Hashes of the most common shingles of all lines, SKETCHES * REPORTED at most.
-
-    They only decide the order of the shingles, so estimated counts will do."""
-    # A shorter line is one shingle, which needs no order.
-    every = _hashed_lines(docs, width, fewest=width).select(F.explode_outer("hashes").alias("h"))
-    top = every.groupBy(F.pmod("h", F.lit(SKETCHES))).agg(F.call_function("approx_top_k", "h", F.lit(REPORTED), F.lit(TRACKED)).alias("top"))
-    return [r.item for r in top.select(F.inline("top")).where(F.col("count") >= OFTEN).collect()]
-
-
-def _line_sets(docs: DataFrame, width: int, common: list[int], *keep: str) -> DataFrame:
-    """doc_id, line and set of all lines that have a word: the distinct shingles'
-    ranks, rare ones first."""
-    last = F.lit(1 << 62)
-
-    def rank(h: Column) -> Column:
-        low = F.shiftrightunsigned(h, 2)
-        return F.when(h.isin(common), low.bitwiseOR(last)).otherwise(low) if common else low
-
-    ranks = F.array_sort(F.array_distinct(F.transform("hashes", rank)))
-    return _hashed_lines(docs, width, *keep).select(*LINE, *keep, ranks.alias("set"))
+# A shingle is common if it makes up this share of all, so at most 100,000 are.
+# Others are too rare for their order to matter.
+COMMON_SHARE = 1e-5
+# A task counts this many shingles at a time, and tells of those it met this often.
+COUNTED, OFTEN = 4_000_000, 8
+
+
+def shingle_hashes(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the hash of each run of ``width`` words in ``lines``, in lower
+    case. A line of fewer words is one run. No line may be blank."""
+    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(lines)))
+    starts = words.offsets.to_numpy().astype(np.int64)
+    coded = words.values.dictionary_encode()
+    hashed = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
+    hashed = np.append(hashed[coded.indices.to_numpy()], np.zeros(width, np.uint64))
+    sizes = np.diff(starts)
+    runs = np.maximum(sizes - width + 1, 1)
+    row = np.repeat(np.arange(len(lines)), runs)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(runs) - runs, runs) + starts[:-1][row]
+    mixed = np.zeros(len(row), np.uint64)
+    for i in range(width):
+        word = hashed[at + i]
+        if i:  # short lines lack some words
+            word = np.where(i < sizes[row], word, np.uint64(i))
+        mixed = (mixed ^ word) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return row, mixed
+
+
+def _distinct(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both arrays sorted by row and value, without repeats."""
+    order = np.lexsort((value, row))
+    row, value = row[order], value[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
+    return row[new], value[new]
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """doc_id, line (from 0) and text of all lines that have a word."""
+    lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
+    return lines.where(F.col("text").rlike(r"(?U)\S"))
+
+
+def _common_shingles(lines: DataFrame, width: int) -> np.ndarray:
+    """Hashes of the common shingles of all lines, from rare to common."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def told() -> pa.RecordBatch:
+            h, n = np.unique(np.concatenate(seen), return_counts=True)
+            often = n >= OFTEN
+            # The row without a hash counts all shingles.
+            return pa.record_batch({"h": pa.array([None, *h[often].view(np.int64)], pa.int64()), "n": pa.array([n.sum(), *n[often]], pa.int64())})
+
+        seen, size = [], 0
+        for batch in batches:
+            for part in text_slices(batch):
+                seen.append(shingle_hashes(part.column("text"), width)[1])
+                size += len(seen[-1])
+                if size >= COUNTED:
+                    yield told()
+                    seen, size = [], 0
+        if seen:
+            yield told()
+
+    counts = written(lines.select("text").mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")), "common")
+    total = counts.where("h is null").select("n").first()
+    common = counts.where(F.col("h").isNotNull() & (F.col("n") >= F.lit(COMMON_SHARE * total[0] if total else 0.0)))
+    return common.orderBy("n", "h").select("h").toArrow()["h"].to_numpy().view(np.uint64)
+
+
+def _prefixes(lines: DataFrame, width: int, share: float) -> DataFrame:
+    """For each line: ``size``, how many distinct shingles it has, ``key``, a hash of
+    them all, and ``set``, its first ones from rare to common: as many as can be
+    absent from a line of similarity ``share``, and one more."""
+    common = _common_shingles(lines, width)
+    places = np.argsort(common)
+    known = lines.sparkSession.sparkContext.broadcast((common[places], places.astype(np.uint64)))  # 100,000 at most
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, places = known.value
+        for batch in batches:
+            for part in text_slices(batch):
+                row, h = shingle_hashes(part.column("text"), width)
+                rank = h >> np.uint64(1)
+                if len(hashes):
+                    at = np.searchsorted(hashes, h).clip(max=len(hashes) - 1)
+                    rank = np.where(hashes[at] == h, np.uint64(1 << 63) | places[at], rank)
+                row, rank = _distinct(row, rank)
+                size = np.bincount(row, minlength=part.num_rows)
+                first = np.cumsum(size) - size
+                wanted = size - np.ceil(size * share - SLACK).astype(np.int64) + 1
+                kept = np.arange(len(row)) - first[row] < wanted[row]
+                mixed = rank * np.uint64(0xD6E8FEB86659FD93)
+                key = np.add.reduceat(mixed ^ mixed >> np.uint64(32), first) if len(row) else rank
+                offsets = pa.array(np.append(0, np.cumsum(np.minimum(wanted, size))), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("doc_id"),
+                        part.column("line"),
+                        pa.array(size, pa.int32()),
+                        pa.array(key.view(np.int64)),
+                        pa.ListArray.from_arrays(offsets, pa.array(rank[kept].view(np.int64))),
+                    ],
+                    ["doc_id", "line", "size", "key", "set"],
+                )
+
+    return lines.mapInArrow(cut, "doc_id long, line int, size int, key long, set array<long>")
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, share: float) -> DataFrame:
@@ -79,18 +148,32 @@ def _candidates(later: DataFrame, earlier: DataFrame, share: float) -> DataFrame
     )
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, share: float) -> DataFrame:
+def _check(share: float, width: int) -> Callable:
+    """A task that keeps the pairs whose texts ``x`` and ``y`` are similar."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "x"):
+                sets = [_distinct(*shingle_hashes(part.column(c), width)) for c in ("x", "y")]
+                total = sum(np.bincount(row, minlength=part.num_rows) for row, _ in sets)
+                row, h = (np.concatenate(both) for both in zip(*sets, strict=True))
+                either = np.bincount(_distinct(row, h)[0], minlength=part.num_rows)
+                yield part.select(["a", "b"]).filter(pa.array(total - either >= either * share - SLACK))
+
+    return check
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, share: float, width: int) -> DataFrame:
     """doc_id and line of each b that is similar to some a, with the earliest such a."""
-    held = sets.select(F.struct(*LINE).alias("place"), "set")
-    both = F.size(F.array_intersect("x", "y"))
-    return (
-        pairs.join(held.select(F.col("place").alias("a"), F.col("set").alias("x")), "a")
-        .join(held.select(F.col("place").alias("b"), F.col("set").alias("y")), "b")
-        .where(both >= (F.size("x") + F.size("y") - both) * share - SLACK)
-        .groupBy("b")
-        .agg(F.min("a").alias("like"))
-        .select("b.doc_id", "b.line", "like")
-    )
+    pairs = written(pairs, "pairs")
+    places = written(pairs.select("a.*").union(pairs.select("b.*")).distinct(), "places")
+    # Only the lines that some pair names are read again and sent.
+    held = _lines(docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi")).join(places, LINE, "left_semi")
+    held = written(held.select(F.struct(*LINE).alias("place"), "text"), "held")
+    both = pairs.join(held.select(F.col("place").alias("a"), F.col("text").alias("x")), "a")
+    both = both.join(held.select(F.col("place").alias("b"), F.col("text").alias("y")), "b").select("a", "b", "x", "y")
+    alike = both.mapInArrow(_check(share, width), pairs.select("a", "b").schema)
+    return alike.groupBy("b").agg(F.min("a").alias("like")).select("b.doc_id", "b.line", "like")
 
 
 def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) -> DataFrame:
@@ -103,13 +186,7 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) -> DataF
     doc_id or a text have no lines here. A doc_id should name one row.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    common = _common_shingles(docs, width)
-    # As many shingles as can be absent from a line of that similarity, and one more.
-    first = F.size("set") - F.ceil(F.size("set") * share - SLACK).cast("int") + 1
-    sets = _line_sets(docs, width, common)
-    lines = written(
-        sets.select(*LINE, F.size("set").alias("size"), F.xxhash64("set").alias("key"), F.slice("set", F.lit(1), first).alias("set")), "lines"
-    )
+    lines = written(_prefixes(_lines(docs), width, share), "lines")
     # Lines of equal sets act as one, their first.
     kinds = written(lines.groupBy("size", "key", "set").agg(F.min(F.struct(*LINE)).alias("first")), "kinds")
     # Of a pair that isn't equal, the smaller set has 1 / (1 - share) shingles or more, less one.
@@ -118,15 +195,12 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) -> DataF
     )
     shared = written(entries.groupBy("h").count().where("count > 1").select("h"), "shared")
     entries = written(entries.join(shared, "h"), "entries")
-    wanted = written(entries.select(*LINE).distinct(), "wanted")
-    holders = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    full = written(_line_sets(holders, width, common).join(wanted, LINE, "left_semi"), "sets")
     # Most repeats resemble the first line that has their shingle; only lines
     # that don't are compared with all others.
     heads = entries.groupBy("h").agg(F.min(F.struct(*LINE, "size", "at")).alias("x")).select("h", "x.*")
-    near = written(_similar(_candidates(entries, written(heads, "heads"), share), full, share), "near")
+    near = written(_similar(_candidates(entries, written(heads, "heads"), share), docs, share, width), "near")
     open_lines = entries.join(near.select(*LINE), LINE, "left_anti")
-    near = near.union(_similar(_candidates(open_lines, entries, share), full, share))
+    near = near.union(_similar(_candidates(open_lines, entries, share), docs, share, width))
     first = kinds.select("size", "key", "first")
     like = near.select(F.struct(*LINE).alias("first"), "like")
     kinds = written(first.join(like, "first", "left"), "repeats")
