@@ -13,7 +13,6 @@ through, which the counts then reject, but never holds back a frequent one.
 
 from __future__ import annotations
 
-import io
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -23,11 +22,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.shared import ship_file, text_slices, written
+from shelfwise.llm.shared import HashFilter, ship_filter, text_slices, written
 
 # A-Z in lower case, tabs as spaces, and one mark for all that ends a piece.
 PIECE_END = b"."
@@ -41,15 +39,12 @@ BUFFERED_WORDS = 2_500_000
 # thousand prefixes) are dealt in this many slices by the word that follows.
 FREQUENT_SHARE = 1_000
 SLICES = 256
-# The filter has 16 bits for each frequent phrase, but at most 2 ** 27 (16 MB).
-MOST_BITS = 27
 
 
 class Shorter(NamedTuple):
     """What a task needs to know of the frequent phrases of one word less."""
 
-    file: str  # the filter: one bit for each value of a hash's first ``bits`` bits
-    bits: int
+    filter: HashFilter
     hot: np.ndarray  # hashes of the most frequent ones
 
 
@@ -74,7 +69,7 @@ class PhraseCounter:
 
     def __init__(self, size: int, shorter: Shorter | None):
         self.size, self.shorter = size, shorter
-        self.filter = np.load(SparkFiles.get(shorter.file), mmap_mode="r") if shorter else None
+        self.filter = shorter.filter.open() if shorter else None
         self._start()
 
     def _start(self) -> None:
@@ -100,8 +95,7 @@ class PhraseCounter:
         return mixed
 
     def _may_be_frequent(self, hashes: np.ndarray) -> np.ndarray:
-        slot = hashes >> np.uint64(64 - self.shorter.bits)
-        return (self.filter[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return self.shorter.filter.holds(self.filter, hashes)
 
     def stripes(self) -> pa.RecordBatch:
         """One row for each prefix (or slice of it) of the buffered texts; then start anew."""
@@ -169,25 +163,11 @@ def count_phrases(texts: DataFrame, size: int, shorter: Shorter | None) -> DataF
     return met.groupBy(*key, "next").agg(F.sum("times").alias("n")).drop("slice")
 
 
-def _frequent(phrases: DataFrame, size: int, total: int) -> Shorter | None:
-    """The filter of all ``phrases`` of ``size`` words, shipped to the executors; None without any."""
-    spark = phrases.sparkSession
+def _frequent(phrases: DataFrame, size: int, total: int) -> Shorter:
+    """What tasks need to know of the frequent ``phrases`` of ``size`` words."""
     hashed = phrases.select("n", _phrase_hash(F.col("lang"), F.split("phrase", " "), size).alias("h"))
-    bits = min(max((16 * phrases.count()).bit_length(), 16), MOST_BITS)
-    slot = F.shiftrightunsigned("h", 64 - bits)
-    word = F.shiftrightunsigned(slot, 6).alias("word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
-    set_bits = hashed.groupBy(word).agg(F.bit_or(bit).alias("set")).toArrow()
-    filled = np.zeros(1 << bits - 6, np.uint64)
-    filled[set_bits["word"].to_numpy()] = set_bits["set"].to_numpy().view(np.uint64)
     hot = hashed.where(F.col("n") * FREQUENT_SHARE >= total).select("h").toArrow()["h"].to_numpy().view(np.uint64)
-    return Shorter(ship_file(spark, "phrases", _npy(filled)), bits, hot)
-
-
-def _npy(array: np.ndarray) -> bytes:
-    out = io.BytesIO()
-    np.save(out, array)
-    return out.getvalue()
+    return Shorter(ship_filter(hashed.select("h"), "phrases"), hot)
 
 
 def collocations(docs: DataFrame, longest: int = 4, min_count: int = 30, explained: int = 80, top: int = 2000) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.shared import text_slices, written
+from shelfwise.llm.shared import HashFilter, ship_filter, text_slices, written
 
 LINE = ["doc_id", "line"]
 # So much room that a rounded product never asks for a shingle too many.
@@ -133,6 +133,27 @@ def _prefixes(lines: DataFrame, width: int, share: float) -> DataFrame:
     return lines.mapInArrow(cut, "doc_id long, line int, size int, key long, set array<long>")
 
 
+def _repeated(lines: DataFrame, seen_twice: HashFilter) -> DataFrame:
+    """The lines of which a prefix shingle may occur in another prefix, with these
+    shingles only, as ``set``, and their places in the prefix, as ``at``."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = seen_twice.open()
+        for batch in batches:
+            sets = batch.column("set")
+            size = pc.list_value_length(sets).to_numpy()
+            row = np.repeat(np.arange(len(size)), size)
+            h = sets.flatten().to_numpy()
+            held = seen_twice.holds(bits, h.view(np.uint64))
+            at = (np.arange(len(row)) - (np.cumsum(size) - size)[row])[held]
+            offsets = np.append(0, np.cumsum(np.bincount(row[held], minlength=len(size))))
+            kept = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), v) for v in (pa.array(h[held]), pa.array(at, pa.int32()))]
+            part = pa.RecordBatch.from_arrays([*batch.columns[:4], *kept], ["doc_id", "line", "size", "key", "set", "at"])
+            yield part.filter(pa.array(np.diff(offsets) > 0))
+
+    return lines.mapInArrow(keep, "doc_id long, line int, size int, key long, set array<long>, at array<int>")
+
+
 def _candidates(later: DataFrame, earlier: DataFrame, share: float) -> DataFrame:
     """Pairs (a before b) that share a prefix shingle and could be similar."""
     a, b = F.col("a.size"), F.col("b.size")
@@ -187,14 +208,15 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) -> DataF
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     lines = written(_prefixes(_lines(docs), width, share), "lines")
+    # Most shingles occur once. A filter keeps them, and lines of nothing else, out of all that follows.
+    counts = lines.select(F.explode("set").alias("h")).groupBy("h").count()
+    lines = written(_repeated(lines, ship_filter(written(counts.where("count > 1").select("h"), "shared"), "shared")), "repeated")
     # Lines of equal sets act as one, their first.
-    kinds = written(lines.groupBy("size", "key", "set").agg(F.min(F.struct(*LINE)).alias("first")), "kinds")
+    kinds = written(lines.groupBy("size", "key", "set", "at").agg(F.min(F.struct(*LINE)).alias("first")), "kinds")
     # Of a pair that isn't equal, the smaller set has 1 / (1 - share) shingles or more, less one.
-    entries = kinds.where(F.col("size") + 1 >= 1 / (1 - share) - SLACK if share < 1 else F.lit(False)).select(
-        "first.doc_id", "first.line", "size", F.posexplode("set").alias("at", "h")
-    )
-    shared = written(entries.groupBy("h").count().where("count > 1").select("h"), "shared")
-    entries = written(entries.join(shared, "h"), "entries")
+    unequal = kinds.where(F.col("size") + 1 >= 1 / (1 - share) - SLACK if share < 1 else F.lit(False))
+    entries = unequal.select("first.doc_id", "first.line", "size", F.inline(F.arrays_zip("at", F.col("set").alias("h"))))
+    entries = written(entries, "entries")
     # Most repeats resemble the first line that has their shingle; only lines
     # that don't are compared with all others.
     heads = entries.groupBy("h").agg(F.min(F.struct(*LINE, "size", "at")).alias("x")).select("h", "x.*")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import uuid
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.session import scratch_path
 
@@ -33,6 +38,35 @@ def ship_file(spark: SparkSession, label: str, data: bytes) -> str:
     return name
 
 
+class HashFilter(NamedTuple):
+    """A shipped set of 64-bit hashes that may say yes to others, but never no to its own."""
+
+    file: str  # one bit for each value of a hash's first ``bits`` bits
+    bits: int
+
+    def open(self) -> np.ndarray:
+        """The filter's bits, for use in a task."""
+        return np.load(SparkFiles.get(self.file), mmap_mode="r")
+
+    def holds(self, opened: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        slot = hashes >> np.uint64(64 - self.bits)
+        return (opened[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def ship_filter(hashes: DataFrame, label: str, most_bits: int = 27) -> HashFilter:
+    """A filter of the hashes in column ``h``, with 16 bits for each of them but at
+    most 2 ** ``most_bits`` in all (16 MB). The fuller it is, the more it lets through."""
+    bits = min(max((16 * hashes.count()).bit_length(), 16), most_bits)
+    slot = F.shiftrightunsigned("h", 64 - bits)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    found = hashes.groupBy(F.shiftrightunsigned(slot, 6).alias("word")).agg(F.bit_or(bit).alias("set")).toArrow()
+    filled = np.zeros(1 << bits - 6, np.uint64)
+    filled[found["word"].to_numpy()] = found["set"].to_numpy().view(np.uint64)
+    out = io.BytesIO()
+    np.save(out, filled)
+    return HashFilter(ship_file(hashes.sparkSession, label, out.getvalue()), bits)
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text", chars: int = 2_000_000):
     """Cut a batch into runs of rows that hold about ``chars`` characters, so
     that the memory of a task doesn't follow the batch size. Rows stay whole."""
