@@ -158,15 +158,17 @@ def fit(texts: list[tuple[str, str]], epochs: int = 3, rate: float = 0.3, batch:
 
 def learn(docs: DataFrame, texts_per_language: int = 100, longest: int = 20_000) -> Model:
     """Fit a model on a sample of ``docs`` (doc_id, text, lang), drawn by a hash of
-    doc_id: about ``texts_per_language`` texts of each language, none of over
-    ``longest`` bytes. Both bound what the driver holds."""
-    usable = docs.where(F.col("lang").isNotNull() & F.octet_length("text").between(1, longest))
+    doc_id: about ``texts_per_language`` texts of each language, and of a longer text
+    a piece of ``longest`` characters. Both bound what the driver holds."""
+    usable = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
     wanted = F.lit(False)
     for lang, n in counts.items():
         wanted |= (F.col("lang") == lang) & (draw < int((1 << 30) * min(1.0, texts_per_language / n)))
-    drawn = usable.where(wanted).select("text", "lang").limit(2 * texts_per_language * max(1, len(counts)))
+    spare = F.greatest(F.char_length("text") - longest, F.lit(0))
+    piece = F.substring("text", (draw % (spare + 1) + 1).cast("int"), F.lit(longest)).alias("text")
+    drawn = usable.where(wanted).select(piece, "lang").limit(2 * texts_per_language * max(1, len(counts)))
     return fit(sorted((r.text, r.lang) for r in drawn.collect()))
 
 

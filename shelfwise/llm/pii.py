@@ -17,6 +17,9 @@ ROUNDS = 8
 FIRST_DAY = "1900-01-01"
 # The two moduli whose product is the number of days from FIRST_DAY to 2100-01-01.
 DAYS = (150, 487)
+# The same for the days after the 12th of a month alone, to 2100-01-13. A date that
+# is written day first must keep such a day, or it would read as month first.
+LATE_DAYS = (177, 250)
 
 
 @dataclass(frozen=True)
@@ -156,6 +159,23 @@ def _date(m: Column, form: str, key: Column, back: bool) -> Column:
     return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), new)
 
 
+def _day_first(m: Column, key: Column, back: bool) -> Column:
+    """As :func:`_date` for dates whose day stands first and is above 12."""
+    first = F.lit(FIRST_DAY).cast("date")
+
+    def month(date: Column) -> Column:
+        return (F.year(date) - 1900) * 12 + F.month(date) - 1
+
+    date = F.try_to_timestamp(m, F.lit("dd/MM/yyyy")).cast("date")
+    number = F.datediff(date, first) - 12 * (month(date) + 1)
+    new = feistel(number.cast("long"), *LATE_DAYS, key, back).cast("int")
+    # A month has 18.44 such days on average, which is never off by more than one month.
+    guess = F.floor(new / F.lit(18.4375)).cast("int")
+    tries = [(i, F.date_add(first, new + 12 * (i + 1))) for i in (guess - 1, guess, guess + 1)]
+    found = F.coalesce(*[F.when((month(date) == i) & (F.day(date) > 12), date) for i, date in tries])
+    return F.when(number.between(0, LATE_DAYS[0] * LATE_DAYS[1] - 1) & (F.day(date) > 12), F.date_format(found, "dd/MM/yyyy"))
+
+
 def _email(m: Column, key: Column) -> Column:
     """Addresses have no fixed range; they get a keyed name, the same each time."""
     return F.concat(F.lit("u"), F.substring(F.sha2(F.concat_ws(":", key, F.lower(m), key), 256), 1, 16), F.lit("@example.invalid"))
@@ -169,7 +189,7 @@ def pseudonym(m: Column, key: Column, back: bool = False) -> Column:
         F.when(whole["email"], m if back else _email(m, key))
         .when(whole["ip"], _ip(m, key, back))
         .when(whole["iso_date"], _date(m, "yyyy-MM-dd", key, back))
-        .when(whole["slash_date"], F.coalesce(_date(m, "MM/dd/yyyy", key, back), _date(m, "dd/MM/yyyy", key, back)))
+        .when(whole["slash_date"], F.coalesce(_date(m, "MM/dd/yyyy", key, back), _day_first(m, key, back)))
         .when(whole["ssn"], _ssn(m, key, back))
         .when(whole["phone"], _phone(m, key, back))
         .otherwise(_card_within(m, key, back))

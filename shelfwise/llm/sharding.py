@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from shelfwise.session import scratch_path
 
 PLACE = "shard int, slot long"
+# A column of this name is added and dropped on the way.
+BUCKET = "_shuffle_bucket"
 
 
 def shuffle_into_shards(
@@ -43,7 +45,7 @@ def shuffle_into_shards(
 
     def shuffled(group: tuple, rows: pa.Table) -> pa.Table:
         number = group[0].as_py()
-        rows = rows.drop_columns(["bucket"])
+        rows = rows.drop_columns([BUCKET])
         rows = rows.take(pc.sort_indices(rows, [(key, "ascending")]))  # rows arrive in any order
         rows = rows.take(np.random.default_rng([seed, number]).permutation(len(rows)))
         place = starts[number] + np.arange(len(rows))
@@ -54,8 +56,8 @@ def shuffle_into_shards(
 
     schema = StructType([*docs.schema, *StructType.fromDDL(PLACE)])
     (
-        docs.withColumn("bucket", bucket)
-        .groupBy("bucket")
+        docs.withColumn(BUCKET, bucket)
+        .groupBy(BUCKET)
         .applyInArrow(shuffled, schema)
         .write.partitionBy("shard")
         .parquet(path)

@@ -39,6 +39,14 @@ def test_text_without_spaces_counts_as_a_whole():
     assert spans.to_pylist()[1] == [{"first_word": 0, "lang": "en"}, {"first_word": 1, "lang": "de"}]
 
 
+def test_languages_of_long_texts_are_learned(spark):
+    one, two = "the cat and the dog with them ", "le chat et le chien avec eux "
+    rows = [(i, one * 20, "en") for i in range(40)] + [(100 + i, two * 1000, "fr") for i in range(30)]
+    model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), longest=2_000)
+    found = language.identify_languages(frame(spark, [two * 3, two * 1000, one * 3]), model).orderBy("doc_id")
+    assert [r.lang_pred for r in found.collect()] == ["fr", "fr", "en"]
+
+
 def test_texts_without_letters_have_no_language(spark, docs):
     model = language.fit([("some words here", "en"), ("andere worte hier", "de")] * 5)
     odd = frame(spark, [None, "", " ", "123 !?", "words"])

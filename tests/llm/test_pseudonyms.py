@@ -60,3 +60,15 @@ def test_the_permutation_is_one_to_one(spark):
     moved = spark.range(150 * 487).select("id", pii.feistel(F.col("id"), 150, 487, F.lit("k")).alias("to"))
     assert moved.agg(F.countDistinct("to"), F.min("to"), F.max("to")).first() == (73_050, 0, 73_049)
     assert moved.where(pii.feistel(F.col("to"), 150, 487, F.lit("k"), back=True) != F.col("id")).isEmpty()
+
+
+def test_day_first_dates_keep_their_order(spark):
+    import datetime as dt
+
+    days = [dt.date(1900, 1, 1) + dt.timedelta(i) for i in range(0, 73_049, 7)] + [dt.date(2099, 12, 31), dt.date(1900, 1, 13)]
+    dates = sorted({d.strftime(form) for d in days for form in ("%d/%m/%Y", "%m/%d/%Y")})
+    out = pii.pseudonymize(frame(spark, dates), "secret").orderBy("doc_id")
+    new = [r.text for r in out.collect()]
+    assert len(set(new)) == len(dates)
+    assert all((int(a[:2]) > 12) == (int(b[:2]) > 12) for a, b in zip(dates, new, strict=True))
+    assert [r.text for r in pii.pseudonymize(out.drop("n_replaced"), "secret", back=True).orderBy("doc_id").collect()] == dates

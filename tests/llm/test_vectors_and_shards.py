@@ -51,3 +51,9 @@ def test_shards_hold_every_row_once_in_equal_numbers(spark, docs, texts):
 def test_few_or_no_rows(spark):
     assert sharding.shard_in_scratch(frame(spark, ["x"]).limit(0)).count() == 0
     assert sharding.shard_in_scratch(frame(spark, [None, "x"]), shards=24).count() == 2
+
+
+def test_shards_keep_columns_of_any_name(spark, docs):
+    named = docs.withColumns({"bucket": docs.doc_id * 2, "slot": docs.doc_id})
+    rows = sharding.shard_in_scratch(named, shards=3).collect()
+    assert all(r.bucket == 2 * r.doc_id for r in rows) and len(rows) == docs.count()
