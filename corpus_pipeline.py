@@ -15,8 +15,14 @@ from shelfwise.llm.shared import written
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language; fill in languages that are missing."""
-    found = language.identify_languages(docs, language.learn(docs))
+    """Drop documents in no known language; fill in languages that are missing.
+
+    Null, empty and letterless texts are in no language. Where no document has a
+    language to learn from, all others stay as they are."""
+    model = language.learn(docs)
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(docs, model)
     kept = found.where(F.col("lang_pred") != language.UNKNOWN)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
