@@ -38,28 +38,36 @@ def ship_file(spark: SparkSession, label: str, data: bytes) -> str:
     return name
 
 
+# Each hash sets two bits of a filter: its value from these bits on says which.
+PROBES = (1, 33)
+
+
 class HashFilter(NamedTuple):
     """A shipped set of 64-bit hashes that may say yes to others, but never no to its own."""
 
-    file: str  # one bit for each value of a hash's first ``bits`` bits
-    bits: int
+    file: str
+    bits: int  # the filter has 2 ** bits bits
 
     def open(self) -> np.ndarray:
         """The filter's bits, for use in a task."""
         return np.load(SparkFiles.get(self.file), mmap_mode="r")
 
     def holds(self, opened: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        slot = hashes >> np.uint64(64 - self.bits)
-        return (opened[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+        held = np.ones(len(hashes), bool)
+        for start in PROBES:
+            slot = hashes << np.uint64(start) >> np.uint64(64 - self.bits)
+            held &= (opened[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return held
 
 
 def ship_filter(hashes: DataFrame, label: str, most_bits: int = 27) -> HashFilter:
-    """A filter of the hashes in column ``h``, with 16 bits for each of them but at
+    """A filter of the hashes in column ``h``, with 32 bits for each of them but at
     most 2 ** ``most_bits`` in all (16 MB). The fuller it is, the more it lets through."""
-    bits = min(max((16 * hashes.count()).bit_length(), 16), most_bits)
-    slot = F.shiftrightunsigned("h", 64 - bits)
+    bits = min(max((32 * hashes.count()).bit_length(), 16), most_bits)
+    slots = F.array(*[F.shiftrightunsigned(F.shiftleft("h", start), 64 - bits) for start in PROBES])
+    slot = F.col("slot")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
-    found = hashes.groupBy(F.shiftrightunsigned(slot, 6).alias("word")).agg(F.bit_or(bit).alias("set")).toArrow()
+    found = hashes.select(F.explode(slots).alias("slot")).groupBy(F.shiftrightunsigned(slot, 6).alias("word")).agg(F.bit_or(bit).alias("set")).toArrow()
     filled = np.zeros(1 << bits - 6, np.uint64)
     filled[found["word"].to_numpy()] = found["set"].to_numpy().view(np.uint64)
     out = io.BytesIO()
