@@ -14,11 +14,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.shared import HashFilter, ship_filter, text_slices, written
+from shelfwise.llm.shared import HashFilter, remove, ship_filter, text_slices, written
 
 LINE = ["doc_id", "line"]
 # So much room that a rounded product never asks for a shingle too many.
@@ -29,32 +28,65 @@ COMMON_SHARE = 1e-5
 # A task counts this many shingles at a time, and tells of those it met this often.
 COUNTED, OFTEN = 4_000_000, 8
 
+# An odd number, so that it can be divided by modulo 2 ** 64, and a random code for each byte.
+FACTOR = 0x9E3779B97F4A7C15
+BYTE_CODES = np.random.default_rng(42).integers(0, 1 << 64, 256, np.uint64)
+
 
 def shingle_hashes(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of each run of ``width`` words in ``lines``, in lower
     case. A line of fewer words is one run. No line may be blank."""
     words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(lines)))
     starts = words.offsets.to_numpy().astype(np.int64)
-    coded = words.values.dictionary_encode()
-    hashed = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
-    hashed = np.append(hashed[coded.indices.to_numpy()], np.zeros(width, np.uint64))
+    hashed = _word_hashes(words.values)
     sizes = np.diff(starts)
-    runs = np.maximum(sizes - width + 1, 1)
-    row = np.repeat(np.arange(len(lines)), runs)
-    at = np.arange(len(row)) - np.repeat(np.cumsum(runs) - runs, runs) + starts[:-1][row]
-    mixed = np.zeros(len(row), np.uint64)
+    starts = starts[:-1]
+    # The runs from each word on, over the ends of lines too; only those within a line are kept.
+    runs = np.zeros(max(len(hashed) - width + 1, 0), np.uint64)
     for i in range(width):
-        word = hashed[at + i]
-        if i:  # short lines lack some words
-            word = np.where(i < sizes[row], word, np.uint64(i))
-        mixed = (mixed ^ word) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    return row, mixed
+        _mix(runs, hashed[i : i + len(runs)])
+    row = np.repeat(np.arange(len(lines)), sizes)[: len(runs)]
+    within = np.arange(len(runs)) <= (starts + sizes - width)[row]
+    short = np.flatnonzero(sizes < width)
+    whole = np.zeros(len(short), np.uint64)
+    for i in range(width - 1):
+        has = i < sizes[short]
+        _mix(whole, np.where(has, hashed[np.where(has, starts[short] + i, 0)], np.uint64(i)) if len(short) else whole)
+    return np.append(row[within], short), np.append(runs[within], whole)
+
+
+def _word_hashes(words: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each word: a polynomial in FACTOR over its bytes' codes."""
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    codes = BYTE_CODES[np.frombuffer(words.buffers()[2], np.uint8)[ends[0] : ends[-1]]]
+    ends -= ends[0]
+    # All words at once: differences of a running sum, each brought back to power 0.
+    codes *= _powers(FACTOR, len(codes))
+    sums = np.append(np.uint64(0), np.cumsum(codes))
+    hashed = np.diff(sums[ends]) * _powers(pow(FACTOR, -1, 1 << 64), len(codes))[ends[:-1]]
+    return hashed ^ hashed >> np.uint64(32)
+
+
+def _powers(factor: int, n: int) -> np.ndarray:
+    powers = np.full(n, factor, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers)
+
+
+def _mix(mixed: np.ndarray, words: np.ndarray) -> None:
+    """Work the hashes of the next words into those of the runs so far."""
+    mixed ^= words
+    mixed *= np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(29)
 
 
 def _distinct(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both arrays sorted by row and value, without repeats."""
-    order = np.lexsort((value, row))
+    order = np.argsort(value)
+    # Numpy sorts numbers of 16 bits by radix.
+    order = order[np.argsort(row[order].astype(np.uint16 if row.max(initial=0) < 1 << 16 else np.int64), kind="stable")]
     row, value = row[order], value[order]
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
@@ -91,7 +123,9 @@ def _common_shingles(lines: DataFrame, width: int) -> np.ndarray:
     counts = written(lines.select("text").mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")), "common")
     total = counts.where("h is null").select("n").first()
     common = counts.where(F.col("h").isNotNull() & (F.col("n") >= F.lit(COMMON_SHARE * total[0] if total else 0.0)))
-    return common.orderBy("n", "h").select("h").toArrow()["h"].to_numpy().view(np.uint64)
+    ordered = common.orderBy("n", "h").select("h").toArrow()["h"].to_numpy().view(np.uint64)
+    remove(counts)
+    return ordered
 
 
 def _prefixes(lines: DataFrame, width: int, share: float) -> DataFrame:
@@ -194,7 +228,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, share: float, width: int) -> Dat
     both = pairs.join(held.select(F.col("place").alias("a"), F.col("text").alias("x")), "a")
     both = both.join(held.select(F.col("place").alias("b"), F.col("text").alias("y")), "b").select("a", "b", "x", "y")
     alike = both.mapInArrow(_check(share, width), pairs.select("a", "b").schema)
-    return alike.groupBy("b").agg(F.min("a").alias("like")).select("b.doc_id", "b.line", "like")
+    near = written(alike.groupBy("b").agg(F.min("a").alias("like")).select("b.doc_id", "b.line", "like"), "near")
+    remove(pairs, places, held)
+    return near
 
 
 def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) -> DataFrame:
@@ -207,10 +243,12 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) -> DataF
     doc_id or a text have no lines here. A doc_id should name one row.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    lines = written(_prefixes(_lines(docs), width, share), "lines")
+    prefixes = written(_prefixes(_lines(docs), width, share), "prefixes")
     # Most shingles occur once. A filter keeps them, and lines of nothing else, out of all that follows.
-    counts = lines.select(F.explode("set").alias("h")).groupBy("h").count()
-    lines = written(_repeated(lines, ship_filter(written(counts.where("count > 1").select("h"), "shared"), "shared")), "repeated")
+    counts = prefixes.select(F.explode("set").alias("h")).groupBy("h").count()
+    shared = written(counts.where("count > 1").select("h"), "shared")
+    lines = written(_repeated(prefixes, ship_filter(shared, "shared")), "repeated")
+    remove(prefixes, shared)
     # Lines of equal sets act as one, their first.
     kinds = written(lines.groupBy("size", "key", "set", "at").agg(F.min(F.struct(*LINE)).alias("first")), "kinds")
     # Of a pair that isn't equal, the smaller set has 1 / (1 - share) shingles or more, less one.
@@ -219,21 +257,24 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) -> DataF
     entries = written(entries, "entries")
     # Most repeats resemble the first line that has their shingle; only lines
     # that don't are compared with all others.
-    heads = entries.groupBy("h").agg(F.min(F.struct(*LINE, "size", "at")).alias("x")).select("h", "x.*")
-    near = written(_similar(_candidates(entries, written(heads, "heads"), share), docs, share, width), "near")
+    heads = written(entries.groupBy("h").agg(F.min(F.struct(*LINE, "size", "at")).alias("x")).select("h", "x.*"), "heads")
+    near = _similar(_candidates(entries, heads, share), docs, share, width)
     open_lines = entries.join(near.select(*LINE), LINE, "left_anti")
-    near = near.union(_similar(_candidates(open_lines, entries, share), docs, share, width))
-    first = kinds.select("size", "key", "first")
-    like = near.select(F.struct(*LINE).alias("first"), "like")
-    kinds = written(first.join(like, "first", "left"), "repeats")
+    others = _similar(_candidates(open_lines, entries, share), docs, share, width)
+    remove(entries, heads)
+    like = near.union(others).select(F.struct(*LINE).alias("first"), "like")
+    repeats = kinds.select("size", "key", "first").join(like, "first", "left")
     earlier = F.coalesce("like", F.when(F.struct(*LINE) != F.col("first"), F.col("first")))
-    return (
+    found = (
         lines.select(*LINE, "size", "key")
-        .join(kinds, ["size", "key"])
+        .join(repeats, ["size", "key"])
         .select(*LINE, earlier.alias("like"))
         .where(F.col("like").isNotNull())
         .select(*LINE, F.col("like.doc_id").alias("like_doc_id"), F.col("like.line").alias("like_line"))
     )
+    found = written(found, "found")
+    remove(lines, kinds, near, others)
+    return found
 
 
 def drop_repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) -> DataFrame:
@@ -244,6 +285,7 @@ def drop_repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) ->
     gone = written(
         found.groupBy("doc_id").agg(F.collect_set("line").alias("_gone"), F.collect_set("like_doc_id").alias("repeated_from")), "removed"
     )
+    remove(found)
     lines = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
     text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import uuid
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +16,36 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import scratch_path
 
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The folder of each table that ``written`` made.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read back.
 
-    Cuts the lineage, survives lost executors, and gives the planner real sizes."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    Cuts the lineage, survives lost executors, and gives the planner real sizes.
+    The shuffle files that it took are deleted at once; ``remove`` deletes the table."""
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    before = spark.conf.get(DELETE_SHUFFLES)
+    spark.conf.set(DELETE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(DELETE_SHUFFLES, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def remove(*tables: DataFrame) -> None:
+    """Delete the folders that ``written`` made for these very frames. Nothing
+    that is yet to run may read them."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def ship_file(spark: SparkSession, label: str, data: bytes) -> str:
