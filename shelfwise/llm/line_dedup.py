@@ -2,7 +2,7 @@
 
 An exact set-similarity join over the lines' word shingles. Shingles are ordered
 from rare to common; two lines that are similar enough must then share one of
-their first few. Pairs that share one pass a length and a positional filter, and
+their first few. Pairs that share one pass a length, a positional and a bitmap filter, and
 the Jaccard similarity of the rest is verified on the whole lines. Lines are
 hashed in Arrow batches; all grouping and joining is done by Spark.
 """
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from shelfwise.llm.shared import HashFilter, remove, ship_filter, text_slices, written
 
 LINE = ["doc_id", "line"]
+# 128 bits of a line: each shingle flips one. Lines whose bits differ in n places
+# differ in n shingles at least.
+BITS = ["low", "high"]
 # So much room that a rounded product never asks for a shingle too many.
 SLACK = 1e-9
 # A shingle is common if it makes up this share of all, so at most 100,000 are.
@@ -130,7 +133,7 @@ def _common_shingles(lines: DataFrame, width: int) -> np.ndarray:
 
 def _prefixes(lines: DataFrame, width: int, share: float) -> DataFrame:
     """For each line: ``size``, how many distinct shingles it has, ``key``, a hash of
-    them all, and ``set``, its first ones from rare to common: as many as can be
+    them all, their ``BITS``, and ``set``, its first ones from rare to common: as many as can be
     absent from a line of similarity ``share``, and one more."""
     common = _common_shingles(lines, width)
     places = np.argsort(common)
@@ -151,20 +154,24 @@ def _prefixes(lines: DataFrame, width: int, share: float) -> DataFrame:
                 wanted = size - np.ceil(size * share - SLACK).astype(np.int64) + 1
                 kept = np.arange(len(row)) - first[row] < wanted[row]
                 mixed = rank * np.uint64(0xD6E8FEB86659FD93)
-                key = np.add.reduceat(mixed ^ mixed >> np.uint64(32), first) if len(row) else rank
+                mixed ^= mixed >> np.uint64(32)
+                flips = np.uint64(1) << (mixed & np.uint64(63))
+                in_low = mixed & np.uint64(64) == 0
+                low, high = (np.bitwise_xor.reduceat(np.where(x, flips, np.uint64(0)), first) if len(row) else rank for x in (in_low, ~in_low))
+                key = np.add.reduceat(mixed, first) if len(row) else rank
                 offsets = pa.array(np.append(0, np.cumsum(np.minimum(wanted, size))), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
                         part.column("line"),
                         pa.array(size, pa.int32()),
-                        pa.array(key.view(np.int64)),
+                        *[pa.array(x.view(np.int64)) for x in (key, low, high)],
                         pa.ListArray.from_arrays(offsets, pa.array(rank[kept].view(np.int64))),
                     ],
-                    ["doc_id", "line", "size", "key", "set"],
+                    ["doc_id", "line", "size", "key", *BITS, "set"],
                 )
 
-    return lines.mapInArrow(cut, "doc_id long, line int, size int, key long, set array<long>")
+    return lines.mapInArrow(cut, "doc_id long, line int, size int, key long, low long, high long, set array<long>")
 
 
 def _repeated(lines: DataFrame, seen_twice: HashFilter) -> DataFrame:
@@ -182,10 +189,10 @@ def _repeated(lines: DataFrame, seen_twice: HashFilter) -> DataFrame:
             at = (np.arange(len(row)) - (np.cumsum(size) - size)[row])[held]
             offsets = np.append(0, np.cumsum(np.bincount(row[held], minlength=len(size))))
             kept = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), v) for v in (pa.array(h[held]), pa.array(at, pa.int32()))]
-            part = pa.RecordBatch.from_arrays([*batch.columns[:4], *kept], ["doc_id", "line", "size", "key", "set", "at"])
+            part = pa.RecordBatch.from_arrays([*batch.columns[:6], *kept], ["doc_id", "line", "size", "key", *BITS, "set", "at"])
             yield part.filter(pa.array(np.diff(offsets) > 0))
 
-    return lines.mapInArrow(keep, "doc_id long, line int, size int, key long, set array<long>, at array<int>")
+    return lines.mapInArrow(keep, "doc_id long, line int, size int, key long, low long, high long, set array<long>, at array<int>")
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, share: float) -> DataFrame:
@@ -193,11 +200,13 @@ def _candidates(later: DataFrame, earlier: DataFrame, share: float) -> DataFrame
     a, b = F.col("a.size"), F.col("b.size")
     needed = F.ceil((a + b) * (share / (1 + share)) - SLACK)
     left = F.least(a - F.col("a.at"), b - F.col("b.at"))
+    unlike = sum(F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in BITS)
     return (
-        later.select("h", F.struct(*LINE, "size", "at").alias("b"))
-        .join(earlier.select("h", F.struct(*LINE, "size", "at").alias("a")), "h")
+        later.select("h", F.struct(*LINE, "size", "at", *BITS).alias("b"))
+        .join(earlier.select("h", F.struct(*LINE, "size", "at", *BITS).alias("a")), "h")
         .where(F.struct("a.doc_id", "a.line") < F.struct("b.doc_id", "b.line"))
         .where((F.least(a, b) >= F.greatest(a, b) * share - SLACK) & (left >= needed))
+        .where(unlike <= a + b - 2 * needed)
         .select(F.struct("a.doc_id", "a.line").alias("a"), F.struct("b.doc_id", "b.line").alias("b"))
         .distinct()
     )
@@ -250,14 +259,14 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) -> DataF
     lines = written(_repeated(prefixes, ship_filter(shared, "shared")), "repeated")
     remove(prefixes, shared)
     # Lines of equal sets act as one, their first.
-    kinds = written(lines.groupBy("size", "key", "set", "at").agg(F.min(F.struct(*LINE)).alias("first")), "kinds")
+    kinds = written(lines.groupBy("size", "key", *BITS, "set", "at").agg(F.min(F.struct(*LINE)).alias("first")), "kinds")
     # Of a pair that isn't equal, the smaller set has 1 / (1 - share) shingles or more, less one.
     unequal = kinds.where(F.col("size") + 1 >= 1 / (1 - share) - SLACK if share < 1 else F.lit(False))
-    entries = unequal.select("first.doc_id", "first.line", "size", F.inline(F.arrays_zip("at", F.col("set").alias("h"))))
+    entries = unequal.select("first.doc_id", "first.line", "size", *BITS, F.inline(F.arrays_zip("at", F.col("set").alias("h"))))
     entries = written(entries, "entries")
     # Most repeats resemble the first line that has their shingle; only lines
     # that don't are compared with all others.
-    heads = written(entries.groupBy("h").agg(F.min(F.struct(*LINE, "size", "at")).alias("x")).select("h", "x.*"), "heads")
+    heads = written(entries.groupBy("h").agg(F.min(F.struct(*LINE, "size", "at", *BITS)).alias("x")).select("h", "x.*"), "heads")
     near = _similar(_candidates(entries, heads, share), docs, share, width)
     open_lines = entries.join(near.select(*LINE), LINE, "left_anti")
     others = _similar(_candidates(open_lines, entries, share), docs, share, width)
