@@ -13,15 +13,17 @@ counting or losing rows.
   table, committed per micro-batch id so a replayed batch is skipped.
 * Deduplication checks each micro-batch against the rows already forwarded
   on the same ingest dates, so no row is lost whatever order files land in.
-* Store-day revenue stores on-time rows by sale date and aggregates each day
+* Store-day revenue stores on-time rows by sale date and emits each day
   once, when the landing-time watermark passes its close (00:00 UTC three
   days after it); late rows go to a side table instead of reopening a
-  closed day.
+  closed day. Reading the result counts each sale where its last on-time
+  version puts it, also if it left a day that had been emitted.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -237,7 +239,7 @@ def _forward_new_rows(root: str):
         if log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
             return
         rows = batch.dropDuplicates(["transaction_id", "ingested_at"]).withColumn("ingest_date", utc_date("ingested_at"))
-        rows = rows.persist()
+        cached = rows = rows.persist()
         # One value per ingest day in the batch.
         dates = [r[0] for r in rows.select("ingest_date").distinct().collect()]
         if log is not None and dates:
@@ -249,13 +251,13 @@ def _forward_new_rows(root: str):
             )
             rows = rows.join(earlier, ["transaction_id", "ingested_at"], "left_anti")
         attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
-        # One file per ingest date and attempt.
-        rows.withColumn("attempt", F.lit(attempt)).repartition("ingest_date").write.mode("append").partitionBy(
+        # Few files per ingest date, and yet several tasks for a large one.
+        rows.withColumn("attempt", F.lit(attempt)).repartitionByRange("ingested_at", "transaction_id").write.mode("append").partitionBy(
             "ingest_date", "attempt"
         ).parquet(
             f"{root}/rows"
         )
-        rows.unpersist()
+        cached.unpersist()
         spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").write.mode("append").parquet(
             f"{root}/_commits"
         )
@@ -312,12 +314,10 @@ def _day_totals(versions: DataFrame) -> DataFrame:
     )
 
 
-def _committed_attempts(spark: SparkSession, root: str, extra: str | None = None) -> DataFrame | None:
-    log = _committed(spark, root)
-    names = [] if log is None else [r[0] for r in log.select("attempt").distinct().collect()]
-    if extra:
-        names.append(extra)
-    return names
+def _of_attempts(spark: SparkSession, path: str, attempts: DataFrame) -> DataFrame | None:
+    """The rows under ``path`` that the given attempts wrote."""
+    rows = read_parquet_or_none(spark, path)
+    return None if rows is None else rows.join(attempts, "attempt", "left_semi")
 
 
 def _store_day_sink(root: str, delay_us: int):
@@ -326,7 +326,7 @@ def _store_day_sink(root: str, delay_us: int):
     On-time rows are stored partitioned by sale date and late rows go to the
     side table. The watermark is the latest landing time seen, minus the
     delay; every day whose close it passes in this batch is aggregated once
-    from its stored rows and written to the closed-day table. A batch counts
+    from the stored rows and written to the closed-day table. A batch counts
     once its attempt id is in the commit log; replayed batch ids are skipped.
     """
 
@@ -346,13 +346,6 @@ def _store_day_sink(root: str, delay_us: int):
             on_time().alias("_on_time"),
             *[F.col(c).alias(f"_raw_{c}") for c in LANDED_SALE_COLUMNS],
         ).persist()
-        if prev is not None:
-            # A day whose close the watermark already passed is never
-            # reopened: a row for it that shows up now goes to the late table.
-            already_closed = (F.unix_date("transaction_date").cast("long") + CLOSE_AFTER_DAYS) * F.lit(
-                86_400_000_000
-            ) <= F.lit(prev)
-            rows = rows.withColumn("_on_time", F.col("_on_time") & ~already_closed)
         newest = rows.agg(F.max("ingested_us")).first()[0]
         attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
         marks = [w for w in (prev, None if newest is None else newest - delay_us) if w is not None]
@@ -362,7 +355,7 @@ def _store_day_sink(root: str, delay_us: int):
                 rows.filter("_on_time")
                 .select("store_id", "transaction_date", "transaction_id", "ingested_us", "valid", "revenue")
                 .withColumn("attempt", F.lit(attempt))
-                .repartition("transaction_date")
+                .repartitionByRange("transaction_date", "transaction_id")
                 .write.mode("append")
                 .partitionBy("transaction_date", "attempt")
                 .parquet(f"{root}/on_time")
@@ -380,16 +373,22 @@ def _store_day_sink(root: str, delay_us: int):
             # Days whose close time falls in (prev, watermark] close now.
             last_day = (watermark - CLOSE_US) // 86_400_000_000
             closing = F.col("transaction_date") <= F.date_from_unix_date(F.lit(int(last_day)))
-            if prev is not None:
-                first_open = (prev - CLOSE_US) // 86_400_000_000
-                closing = closing & (F.col("transaction_date") > F.date_from_unix_date(F.lit(int(first_open))))
-            stored = read_parquet_or_none(spark, f"{root}/on_time")
+            attempts = spark.createDataFrame([(attempt,)], "attempt string")
+            if log is not None:
+                attempts = attempts.union(log.select("attempt").distinct())
+            stored = _of_attempts(spark, f"{root}/on_time", attempts)
+            if stored is not None and prev is not None:
+                first_open = (prev - CLOSE_US) // 86_400_000_000 + 1
+                closing = closing & (F.col("transaction_date") >= F.date_from_unix_date(F.lit(int(first_open))))
+                # A sale may have moved on to a later day, or back to one that was
+                # still open when the sale landed; older days need not be read.
+                stored = stored.filter(
+                    F.col("transaction_date") > F.date_from_unix_date(F.lit(int(first_open - CLOSE_AFTER_DAYS)))
+                )
             if stored is not None:
-                attempts = _committed_attempts(spark, root, attempt)
-                days = stored.filter(closing & F.col("attempt").isin(attempts))
-                _day_totals(days).withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(
-                    "attempt"
-                ).parquet(f"{root}/closed")
+                _day_totals(stored).filter(closing).withColumn("attempt", F.lit(attempt)).write.mode(
+                    "append"
+                ).partitionBy("attempt").parquet(f"{root}/closed")
         spark.createDataFrame(
             [(batch_id, attempt, watermark)], "batch_id long, attempt string, watermark_us long"
         ).write.mode("append").parquet(f"{root}/_commits")
@@ -422,44 +421,35 @@ def run_store_daily(
 
 
 def read_store_daily(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per (store, day): closed days as emitted; days still open computed
-    from their stored on-time rows; late rows counted per day."""
+    """Per (store, day) with any row: transactions and revenue of the sales whose
+    last on-time version lies there, and how many rows came late.
+
+    Computed from the stored rows, so that a sale which moved to another store or
+    day after its old day was emitted counts once, and a row that landed on time
+    counts even if its file was read after the day had closed."""
     root = out_dir.rstrip("/")
     log = _committed(spark, root)
-    schema = "store_id long, transaction_date date, transactions long, revenue decimal(22,2)"
     if log is None:
-        return spark.createDataFrame([], schema + ", late_rows long")
-    attempts = [r[0] for r in log.select("attempt").distinct().collect()]
-    watermark = log.agg(F.max("watermark_us")).first()[0]
-    closed = read_parquet_or_none(spark, f"{root}/closed")
-    closed = (
-        spark.createDataFrame([], schema)
-        if closed is None
-        else closed.filter(F.col("attempt").isin(attempts)).select("store_id", "transaction_date", "transactions", "revenue")
-    )
-    stored = read_parquet_or_none(spark, f"{root}/on_time")
-    days = closed
-    if stored is not None:
-        last_closed = None if watermark is None else (watermark - CLOSE_US) // 86_400_000_000
-        still_open = F.lit(True) if last_closed is None else F.col("transaction_date") > F.date_from_unix_date(F.lit(int(last_closed)))
-        open_days = _day_totals(stored.filter(F.col("attempt").isin(attempts) & still_open))
-        days = closed.unionByName(open_days)
-        seen = stored.filter(F.col("attempt").isin(attempts)).select("store_id", "transaction_date").distinct()
-        days = seen.join(days, ["store_id", "transaction_date"], "left")
-    late = read_parquet_or_none(spark, f"{root}/late_rows")
+        return spark.createDataFrame(
+            [], "store_id long, transaction_date date, transactions long, revenue decimal(22,2), late_rows long"
+        )
+    attempts = log.select("attempt").distinct()
+    on_time_rows = _of_attempts(spark, f"{root}/on_time", attempts)
+    late = _of_attempts(spark, f"{root}/late_rows", attempts)
+    cell = ["store_id", "transaction_date"]
+    parts = []
+    if on_time_rows is not None:
+        parts.append(_day_totals(on_time_rows).select(*cell, "transactions", "revenue", F.lit(0).alias("late_rows")))
+        # Days that all sales have left are listed too.
+        parts.append(on_time_rows.select(*cell, F.lit(0), F.lit(None), F.lit(0)))
     if late is not None:
-        late_counts = (
-            late.filter(F.col("attempt").isin(attempts))
-            .groupBy("store_id", "transaction_date")
-            .agg(F.count(F.lit(1)).alias("late_rows"))
+        parts.append(late.select(*cell, F.lit(0).alias("transactions"), F.lit(None).cast("decimal(22,2)").alias("revenue"), F.lit(1).alias("late_rows")))
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy(*cell)
+        .agg(
+            F.sum("transactions").cast("long").alias("transactions"),
+            F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
+            F.sum("late_rows").cast("long").alias("late_rows"),
         )
-        days = days.join(late_counts, ["store_id", "transaction_date"], "full")
-    else:
-        days = days.withColumn("late_rows", F.lit(0))
-    return days.select(
-        "store_id",
-        "transaction_date",
-        F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions"),
-        F.col("revenue").cast("decimal(22,2)").alias("revenue"),
-        F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
     )

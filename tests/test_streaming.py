@@ -148,6 +148,40 @@ def test_store_daily_closes_days_and_counts_late_rows(spark, landing):
     assert closed.count() > 0
 
 
+@pytest.mark.parametrize("files_at_once", [1, None])
+def test_a_moved_sale_counts_once(spark, files_at_once):
+    """Made-up sales that corrections move to another day or store, before and
+    after the old day closes, and files that are read long after they are due."""
+
+    def sale(number, store, day, landed, revenue="10.00"):
+        date = dt.date(2025, 1, day)
+        return (number, 1, 1, store, date, 1, Decimal("10.00"), Decimal("0.00"), "Cash", Decimal(revenue), Decimal("1.00"), dt.datetime(2025, 1, *landed))
+
+    batches = [
+        [sale(n, 1, 1, (1, 20)) for n in range(1, 7)] + [sale(7, 1, 4, (4, 20))],
+        [sale(1, 1, 4, (5, 1)), sale(2, 2, 1, (2, 1)), sale(3, 1, 1, (3, 1), "7.00")],  # later day, other store, same place
+        [sale(8, 1, 12, (12, 1))],  # closes the days before
+        [sale(4, 1, 11, (12, 2)), sale(7, 1, 3, (5, 2)), sale(5, 1, 1, (9, 1))],  # after closing, an earlier day, too late
+        [sale(9, 3, 1, (2, 5)), sale(6, 2, 20, (20, 1))],  # on time, but read late
+    ]
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    columns = read_table(spark, tables_dir("odd"), "sales_transactions").schema
+    for i, rows in enumerate(batches):
+        frame = spark.createDataFrame(rows, columns).coalesce(1)
+        staged = f"{tempfile.mkdtemp(prefix='staged-')}/rows"
+        frame.write.parquet(staged)
+        part = next(f for f in os.listdir(staged) if f.endswith(".parquet"))
+        _fill([f"{staged}/{part}"] * (i + 1), i + 1, src)
+        if files_at_once:
+            sales_stream.run_store_daily(spark, src, out, files_at_once)
+    if not files_at_once:
+        sales_stream.run_store_daily(spark, src, out)
+    got = sales_stream.read_store_daily(spark, out).collect()
+    landed = spark.createDataFrame([r for rows in batches for r in rows], columns).collect()
+    assert_same_rows(got, _store_daily_plain(landed), ordered=False)
+    assert sum(r.transactions for r in got) == 9
+
+
 def test_streams_match_batch_on_odd_tables(spark):
     """One pass over the table full of nulls, repeats and resent sales."""
     from shelfwise import jobs
