@@ -3,6 +3,7 @@ single-partition sort over customers or sales."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import tempfile
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import jobs
 from shelfwise.operators.cleaning import normalize_customers
-from shelfwise.plans import loads, slices, views
+from shelfwise.plans import exports, loads, propensity, reports, slices, views
 from shelfwise.sources.tables import read_raw_tables
 from tests.conftest import tables_dir
 
@@ -87,3 +88,8 @@ def test_a_large_customer_is_split_in_the_wide_join(spark, edge):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert "skew=true" in plan
+
+
+def test_churn_model_cleans_the_sales_once(spark):
+    plan = _plan(jobs.churn_prediction(spark, tables_dir("sf0.001")))
+    assert "transaction_date" in plan and "transaction_id" not in plan
