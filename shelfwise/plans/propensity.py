@@ -22,14 +22,19 @@ def _purchases(sales: DataFrame, customers: DataFrame, products: DataFrame, cuto
     """Per clean customer with a sale up to ``cutoff``: ``all``, the number of sales in
     each period before it, newest first, and ``own``, the same for each category."""
     ago = F.least(F.floor(F.datediff(F.lit(cutoff), "transaction_date") / days), F.lit(PERIODS - 1)).alias("ago")
-    past = sales.where(F.col("transaction_date") <= F.lit(cutoff)).groupBy("customer_id", "product_id", ago).agg(F.count("*").alias("n"))
-    sorted_in = past.join(products.select("product_id", "category"), "product_id", "left")
-
-    def periods(counts):
-        return F.array(*[F.sum(F.when((F.col("ago") == i) & counts, F.col("n")).otherwise(0)) for i in range(PERIODS)])
-
-    per = sorted_in.groupBy("customer_id").agg(periods(F.lit(True)).alias("all"), F.array(*[periods(F.col("category") == c) for c in CATEGORIES]).alias("own"))
-    return per.join(customers.select("customer_id"), "customer_id")
+    past = sales.where(F.col("transaction_date") <= F.lit(cutoff)).select("customer_id", "product_id", ago)
+    listed = products.select("product_id", F.when(F.col("category").isin(*CATEGORIES), F.col("category")).alias("category"))
+    # Counted per category first: one aggregate with all categories' counts side by
+    # side would hold some fifty numbers in memory for every customer of a task.
+    counts = F.array(*[F.count_if(F.col("ago") == i) for i in range(PERIODS)])
+    per = past.join(listed, "product_id", "left").groupBy("customer_id", "category").agg(counts.alias("n"))
+    bought = per.groupBy("customer_id").agg(F.collect_list(F.struct("category", "n")).alias("_bought"))
+
+    def periods(some):
+        return F.array(*[F.aggregate(some, F.lit(0).cast("long"), lambda total, x: total + x["n"][i]) for i in range(PERIODS)])
+
+    own = [periods(F.filter("_bought", lambda x: x["category"] == c)) for c in CATEGORIES]
+    return bought.select("customer_id", periods(F.col("_bought")).alias("all"), F.array(*own).alias("own")).join(customers.select("customer_id"), "customer_id")
 
 
 def _features(purchases: DataFrame, newest: int) -> tuple[DataFrame, list[str]]:

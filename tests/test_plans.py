@@ -93,3 +93,9 @@ def test_a_large_customer_is_split_in_the_wide_join(spark, edge):
 def test_churn_model_cleans_the_sales_once(spark):
     plan = _plan(jobs.churn_prediction(spark, tables_dir("sf0.001")))
     assert "transaction_date" in plan and "transaction_id" not in plan
+
+
+def test_purchase_counts_stay_narrow_in_memory(spark):
+    t = jobs.clean_tables(spark, tables_dir("sf0.001"))
+    plan = _plan(propensity._purchases(t.sales, t.customers, t.products, dt.date(2025, 1, 1), 90))
+    assert 0 < max(line.count("partial_") for line in plan.splitlines()) <= propensity.PERIODS
