@@ -30,24 +30,22 @@ def late_arrival_report(sales: DataFrame, late_after_days: int = 2) -> DataFrame
     """Per sale month: rows landed, late rows, worst delay, exact repeats and
     resent ids. Delay is the UTC date of ingested_at minus the sale date."""
     delay = F.datediff(utc_date("ingested_at"), F.col("transaction_date"))
-    per_id = (
-        sales.select(
-            month_start("transaction_date").alias("month"), "transaction_id", "ingested_at", delay.alias("delay")
-        )
-        .groupBy("month", "transaction_id")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("delay") > late_after_days).alias("late"),
-            F.max("delay").alias("max_delay"),
-            F.count_distinct("ingested_at").alias("versions"),
-        )
+    landed = sales.select(
+        month_start("transaction_date").alias("month"), "transaction_id", "ingested_at", delay.alias("delay")
     )
-    # Rows equal in (transaction_id, ingested_at) are copies, so the repeats of
-    # an id are its rows minus its distinct landing times.
-    return per_id.groupBy("month").agg(
-        F.sum("rows").cast("long").alias("arrived_rows"),
-        F.sum("late").cast("long").alias("late_rows"),
-        F.max("max_delay").cast("int").alias("max_delay_days"),
-        F.sum(F.col("rows") - F.col("versions")).cast("long").alias("repeated_rows"),
-        F.count_if(F.col("versions") > 1).alias("resent_ids"),
+    # Each row is compared with the one landed before it, which takes a sort; an
+    # aggregate per sale id would hold every id of a task in memory.
+    by_id = Window.partitionBy("month", "transaction_id").orderBy("ingested_at")
+    before = landed.withColumns(
+        {"_before": F.lag("ingested_at").over(by_id), "_first": F.min("ingested_at").over(by_id)}
+    )
+    # Rows equal in (transaction_id, ingested_at) are copies, so an id's repeats are
+    # the rows that bring no new landing time. Its second landing time makes it resent.
+    new = F.col("ingested_at").isNotNull() & ~F.col("ingested_at").eqNullSafe(F.col("_before"))
+    return before.groupBy("month").agg(
+        F.count(F.lit(1)).alias("arrived_rows"),
+        F.count_if(F.col("delay") > late_after_days).alias("late_rows"),
+        F.max("delay").cast("int").alias("max_delay_days"),
+        F.count_if(~new).alias("repeated_rows"),
+        F.count_if(new & (F.col("_before") == F.col("_first"))).alias("resent_ids"),
     )

@@ -99,3 +99,8 @@ def test_purchase_counts_stay_narrow_in_memory(spark):
     t = jobs.clean_tables(spark, tables_dir("sf0.001"))
     plan = _plan(propensity._purchases(t.sales, t.customers, t.products, dt.date(2025, 1, 1), 90))
     assert 0 < max(line.count("partial_") for line in plan.splitlines()) <= propensity.PERIODS
+
+
+def test_late_arrivals_keep_no_sale_ids_in_memory(spark):
+    plan = _plan(jobs.late_arrival_report(spark, tables_dir("sf0.001")))
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*transaction_id", plan)
