@@ -91,18 +91,15 @@ def customer_category_mix(sales: DataFrame, products: DataFrame) -> DataFrame:
     customer's revenue that month (percent, exact, rounded once), to spot
     customers moving spend between categories.
 
-    The fact is aggregated by (customer, month, product) before the catalog
-    join; the share window then runs over one customer-month, which holds at
-    most one row per category.
+    Customers seldom buy a product twice in a month, so the sales get their
+    category first and are aggregated once. The share window then runs over one
+    customer-month, which holds at most one row per category.
     """
     from shelfwise.functions import exact_ratio
 
-    per = sales.groupBy("customer_id", month_start("transaction_date").alias("month"), "product_id").agg(
-        exact_sum("revenue").alias("revenue")
-    )
     mix = (
-        per.join(products.select("product_id", "category"), "product_id")
-        .groupBy("customer_id", "month", "category")
+        sales.join(products.select("product_id", "category"), "product_id")
+        .groupBy("customer_id", month_start("transaction_date").alias("month"), "category")
         .agg(exact_sum("revenue").alias("revenue"))
     )
     month_total = F.sum("revenue").over(Window.partitionBy("customer_id", "month"))

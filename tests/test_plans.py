@@ -104,3 +104,8 @@ def test_purchase_counts_stay_narrow_in_memory(spark):
 def test_late_arrivals_keep_no_sale_ids_in_memory(spark):
     plan = _plan(jobs.late_arrival_report(spark, tables_dir("sf0.001")))
     assert not re.search(r"Aggregate\(keys=\[[^\]]*transaction_id", plan)
+
+
+def test_category_mix_aggregates_the_sales_once(spark):
+    plan = _plan(jobs.customer_category_mix(spark, tables_dir("sf0.001")))
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*product_id", plan)
