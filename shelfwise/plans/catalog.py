@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans import views
+from shelfwise.plans.exports import snapshot
 from shelfwise.sources.tables import CleanTables
 
 VIEW_NAMES = ("customers", "products", "stores", "transactions", "transaction_details", "monthly_revenue", "customer_rfm")
@@ -13,7 +14,9 @@ VIEW_NAMES = ("customers", "products", "stores", "transactions", "transaction_de
 def register_sql_views(tables: CleanTables) -> tuple[str, ...]:
     """Register the cleaned tables and the views transaction_details,
     monthly_revenue and customer_rfm as temporary views, replacing earlier
-    definitions of the same names. Returns the registered names."""
+    definitions of the same names. The tables are stored first, so that a query
+    on a view doesn't clean them again. Returns the registered names."""
+    tables = snapshot(tables)
     tables.customers.createOrReplaceTempView("customers")
     tables.products.createOrReplaceTempView("products")
     tables.stores.createOrReplaceTempView("stores")

@@ -109,3 +109,9 @@ def test_late_arrivals_keep_no_sale_ids_in_memory(spark):
 def test_category_mix_aggregates_the_sales_once(spark):
     plan = _plan(jobs.customer_category_mix(spark, tables_dir("sf0.001")))
     assert not re.search(r"Aggregate\(keys=\[[^\]]*product_id", plan)
+
+
+def test_views_read_stored_tables(spark):
+    jobs.sql_view_catalog(spark, tables_dir("sf0.001"))
+    for name in ("transactions", "monthly_revenue", "customers"):
+        assert "Window" not in _plan(spark.table(name)), name
