@@ -115,3 +115,16 @@ def test_views_read_stored_tables(spark):
     jobs.sql_view_catalog(spark, tables_dir("sf0.001"))
     for name in ("transactions", "monthly_revenue", "customers"):
         assert "Window" not in _plan(spark.table(name)), name
+
+
+def test_reports_share_their_totals(spark):
+    plans = []
+
+    def build(t):
+        per_customer = views.customer_totals(t.sales)
+        plans.append(_plan(per_customer))
+        return per_customer.limit(1)
+
+    report = reports.Report("01", "one", "One", build)
+    exports.export_report_set(spark, jobs.clean_tables(spark, tables_dir("sf0.001")), tempfile.mkdtemp(prefix="shelfwise-plan-"), (report,))
+    assert "InMemoryTableScan" in plans[0]
