@@ -24,14 +24,26 @@ CSV_TABLES = {"customers": CUSTOMERS, "products": PRODUCTS, "stores": STORES, "t
 WHOLE_ROW = "(row)"
 
 
+def may_break_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a value in the CSV files at ``path`` may hold a line break.
+
+    A row that goes on in the next line leaves a quote open, so its first line has an
+    odd number of quotes. Lines of blanks alone count too, as they may be rows."""
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
+    return not spark.read.text(path).where((quotes % 2 == 1) | line.rlike(r"^[\x00-\x20]+$")).isEmpty()
+
+
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A headered CSV file, or a folder of them with equal headers, with every
     column as text, and ``_row``: the text of a row with too few or many fields.
 
-    Quoted values may hold commas, doubled quotes and line breaks. For the line
-    breaks one task reads a whole file, so large tables should come as several;
-    without ``multi_line`` files are split, and no value may hold a line break. Where
-    rows end in a carriage return and a line feed, such breaks in values read as line feeds."""
+    Quoted values may hold commas, doubled quotes and line breaks. Files are split among
+    tasks unless a value may hold a line break: then one task reads a whole file, so
+    large tables with such values should come as several. Without ``multi_line`` files
+    are always split, and no value may hold a line break. Where rows end in a carriage
+    return and a line feed, such breaks in values read as line feeds."""
+    multi_line = multi_line and may_break_lines(spark, path)
     reader = spark.read.options(
         header=True, multiLine=multi_line, quote='"', escape='"', enforceSchema=False,
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from shelfwise.plans import loads
-from shelfwise.sources.csv_files import WHOLE_ROW
+from shelfwise.sources.csv_files import WHOLE_ROW, read_csv_text
 
 # Made-up rows with line breaks, quotes, outer spaces and values that do not fit.
 FILES = {
@@ -95,3 +95,20 @@ def test_a_row_with_too_few_fields_is_reported(spark, folder):
 def test_a_missing_file_is_named(spark):
     with pytest.raises(FileNotFoundError, match="customers.csv"):
         loads.load_csv_tables(spark, tempfile.mkdtemp(prefix="shelfwise-csv-"), tempfile.mkdtemp(prefix="shelfwise-pub-"))
+
+
+def test_a_large_file_is_split_unless_a_value_breaks_lines(spark):
+    out = tempfile.mkdtemp(prefix="shelfwise-csv-")
+    for name, last in (("plain", '"a ""b"", c"'), ("broken", '"a\nb"')):
+        with open(os.path.join(out, f"{name}.csv"), "w") as f:
+            f.write("id,text\n" + "".join(f'{i},"x, y"\n' for i in range(20_000)) + f"20000,{last}\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        plain, broken = (read_csv_text(spark, os.path.join(out, f"{name}.csv")) for name in ("plain", "broken"))
+        assert plain.rdd.getNumPartitions() > 1 and broken.rdd.getNumPartitions() == 1
+        for table, text in ((plain, 'a "b", c'), (broken, "a\nb")):
+            rows = {r.id: r.text for r in table.collect()}
+            assert len(rows) == 20_001 and rows["20000"] == text and rows["7"] == "x, y"
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
