@@ -107,3 +107,13 @@ def test_dashboard_refresh_writes_every_figure(spark):
     for name, figure in figures.items():
         written = spark.read.option("header", True).csv(f"{out}/{name}")
         assert written.columns == figure.columns and written.count() == rows[name]
+
+
+def test_a_load_writes_its_tables_once(spark, monkeypatch):
+    def copied(df, label):
+        raise AssertionError(f"{label} stored outside the published version")
+
+    monkeypatch.setattr(loads, "materialize", copied)
+    src, out = tables_dir("sf0.001"), tempfile.mkdtemp(prefix="shelfwise-pub-")
+    counts = {r.table_name: r.row_count for r in loads.load_retail_tables(spark, read_raw_tables(spark, src), src, out).collect()}
+    assert counts["transactions"] == loads.read_published(spark, out).sales.count() > 0
