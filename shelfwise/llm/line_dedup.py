@@ -1,23 +1,21 @@
 """Removal of lines that an earlier line of the corpus nearly repeats.
 
-An exact set-similarity join over the lines' word shingles. Shingles are ordered
-from rare to common; two lines that are similar enough must then share one of
-their first few. Pairs that share one pass a length, a positional and a bitmap filter, and
-the Jaccard similarity of the rest is verified on the whole lines. Lines are
-hashed in Arrow batches; all grouping and joining is done by Spark.
+An exact set-similarity join over the lines' word shingles. With all shingles in one
+order, two lines that are similar enough must share one of their first few. The order
+of their hashes will do while few lines share each. Lines that share one with a crowd
+are paired anew, with their shingles ordered from rare to common. Pairs pass a length,
+a positional and a bitmap filter, and the Jaccard similarity of the rest is verified
+on all their shingles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.shared import HashFilter, remove, ship_filter, text_slices, written
+from shelfwise.llm.shared import remove, written
 
 LINE = ["doc_id", "line"]
 # 128 bits of a line: each shingle flips one. Lines whose bits differ in n places
@@ -25,174 +23,96 @@ LINE = ["doc_id", "line"]
 BITS = ["low", "high"]
 # So much room that a rounded product never asks for a shingle too many.
 SLACK = 1e-9
-# A shingle is common if it makes up this share of all, so at most 100,000 are.
-# Others are too rare for their order to matter.
-COMMON_SHARE = 1e-5
-# A task counts this many shingles at a time, and tells of those it met this often.
-COUNTED, OFTEN = 4_000_000, 8
-
-# An odd number, so that it can be divided by modulo 2 ** 64, and a random code for each byte.
-FACTOR = 0x9E3779B97F4A7C15
-BYTE_CODES = np.random.default_rng(42).integers(0, 1 << 64, 256, np.uint64)
-
-
-def shingle_hashes(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of each run of ``width`` words in ``lines``, in lower
-    case. A line of fewer words is one run. No line may be blank."""
-    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(lines)))
-    starts = words.offsets.to_numpy().astype(np.int64)
-    hashed = _word_hashes(words.values)
-    sizes = np.diff(starts)
-    starts = starts[:-1]
-    # The runs from each word on, over the ends of lines too; only those within a line are kept.
-    runs = np.zeros(max(len(hashed) - width + 1, 0), np.uint64)
-    for i in range(width):
-        _mix(runs, hashed[i : i + len(runs)])
-    row = np.repeat(np.arange(len(lines)), sizes)[: len(runs)]
-    within = np.arange(len(runs)) <= (starts + sizes - width)[row]
-    short = np.flatnonzero(sizes < width)
-    whole = np.zeros(len(short), np.uint64)
-    for i in range(width - 1):
-        has = i < sizes[short]
-        _mix(whole, np.where(has, hashed[np.where(has, starts[short] + i, 0)], np.uint64(i)) if len(short) else whole)
-    return np.append(row[within], short), np.append(runs[within], whole)
-
-
-def _word_hashes(words: pa.StringArray) -> np.ndarray:
-    """A 64-bit hash of each word: a polynomial in FACTOR over its bytes' codes."""
-    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
-    if not len(words):
-        return np.zeros(0, np.uint64)
-    codes = BYTE_CODES[np.frombuffer(words.buffers()[2], np.uint8)[ends[0] : ends[-1]]]
-    ends -= ends[0]
-    # All words at once: differences of a running sum, each brought back to power 0.
-    codes *= _powers(FACTOR, len(codes))
-    sums = np.append(np.uint64(0), np.cumsum(codes))
-    hashed = np.diff(sums[ends]) * _powers(pow(FACTOR, -1, 1 << 64), len(codes))[ends[:-1]]
-    return hashed ^ hashed >> np.uint64(32)
-
-
-def _powers(factor: int, n: int) -> np.ndarray:
-    powers = np.full(n, factor, np.uint64)
-    powers[:1] = 1
-    return np.cumprod(powers)
-
-
-def _mix(mixed: np.ndarray, words: np.ndarray) -> None:
-    """Work the hashes of the next words into those of the runs so far."""
-    mixed ^= words
-    mixed *= np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(29)
-
-
-def _distinct(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Both arrays sorted by row and value, without repeats."""
-    order = np.argsort(value)
-    # Numpy sorts numbers of 16 bits by radix.
-    order = order[np.argsort(row[order].astype(np.uint16 if row.max(initial=0) < 1 << 16 else np.int64), kind="stable")]
-    row, value = row[order], value[order]
-    new = np.ones(len(row), bool)
-    new[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
-    return row[new], value[new]
+SPACE = r"\s\x1c-\x1f"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """doc_id, line (from 0) and text of all lines that have a word."""
     lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
-    return lines.where(F.col("text").rlike(r"(?U)\S"))
-
-
-def _common_shingles(lines: DataFrame, width: int) -> np.ndarray:
-    """Hashes of the common shingles of all lines, from rare to common."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def told() -> pa.RecordBatch:
-            h, n = np.unique(np.concatenate(seen), return_counts=True)
-            often = n >= OFTEN
-            # The row without a hash counts all shingles.
-            return pa.record_batch({"h": pa.array([None, *h[often].view(np.int64)], pa.int64()), "n": pa.array([n.sum(), *n[often]], pa.int64())})
-
-        seen, size = [], 0
-        for batch in batches:
-            for part in text_slices(batch):
-                seen.append(shingle_hashes(part.column("text"), width)[1])
-                size += len(seen[-1])
-                if size >= COUNTED:
-                    yield told()
-                    seen, size = [], 0
-        if seen:
-            yield told()
-
-    counts = written(lines.select("text").mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")), "common")
-    total = counts.where("h is null").select("n").first()
-    common = counts.where(F.col("h").isNotNull() & (F.col("n") >= F.lit(COMMON_SHARE * total[0] if total else 0.0)))
-    ordered = common.orderBy("n", "h").select("h").toArrow()["h"].to_numpy().view(np.uint64)
-    remove(counts)
-    return ordered
-
-
-def _prefixes(lines: DataFrame, width: int, share: float) -> DataFrame:
-    """For each line: ``size``, how many distinct shingles it has, ``key``, a hash of
-    them all, their ``BITS``, and ``set``, its first ones from rare to common: as many as can be
-    absent from a line of similarity ``share``, and one more."""
-    common = _common_shingles(lines, width)
-    places = np.argsort(common)
-    known = lines.sparkSession.sparkContext.broadcast((common[places], places.astype(np.uint64)))  # 100,000 at most
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, places = known.value
-        for batch in batches:
-            for part in text_slices(batch):
-                row, h = shingle_hashes(part.column("text"), width)
-                rank = h >> np.uint64(1)
-                if len(hashes):
-                    at = np.searchsorted(hashes, h).clip(max=len(hashes) - 1)
-                    rank = np.where(hashes[at] == h, np.uint64(1 << 63) | places[at], rank)
-                row, rank = _distinct(row, rank)
-                size = np.bincount(row, minlength=part.num_rows)
-                first = np.cumsum(size) - size
-                wanted = size - np.ceil(size * share - SLACK).astype(np.int64) + 1
-                kept = np.arange(len(row)) - first[row] < wanted[row]
-                mixed = rank * np.uint64(0xD6E8FEB86659FD93)
-                mixed ^= mixed >> np.uint64(32)
-                flips = np.uint64(1) << (mixed & np.uint64(63))
-                in_low = mixed & np.uint64(64) == 0
-                low, high = (np.bitwise_xor.reduceat(np.where(x, flips, np.uint64(0)), first) if len(row) else rank for x in (in_low, ~in_low))
-                key = np.add.reduceat(mixed, first) if len(row) else rank
-                offsets = pa.array(np.append(0, np.cumsum(np.minimum(wanted, size))), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id"),
-                        part.column("line"),
-                        pa.array(size, pa.int32()),
-                        *[pa.array(x.view(np.int64)) for x in (key, low, high)],
-                        pa.ListArray.from_arrays(offsets, pa.array(rank[kept].view(np.int64))),
-                    ],
-                    ["doc_id", "line", "size", "key", *BITS, "set"],
-                )
-
-    return lines.mapInArrow(cut, "doc_id long, line int, size int, key long, low long, high long, set array<long>")
-
-
-def _repeated(lines: DataFrame, seen_twice: HashFilter) -> DataFrame:
-    """The lines of which a prefix shingle may occur in another prefix, with these
-    shingles only, as ``set``, and their places in the prefix, as ``at``."""
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = seen_twice.open()
-        for batch in batches:
-            sets = batch.column("set")
-            size = pc.list_value_length(sets).to_numpy()
-            row = np.repeat(np.arange(len(size)), size)
-            h = sets.flatten().to_numpy()
-            held = seen_twice.holds(bits, h.view(np.uint64))
-            at = (np.arange(len(row)) - (np.cumsum(size) - size)[row])[held]
-            offsets = np.append(0, np.cumsum(np.bincount(row[held], minlength=len(size))))
-            kept = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), v) for v in (pa.array(h[held]), pa.array(at, pa.int32()))]
-            part = pa.RecordBatch.from_arrays([*batch.columns[:6], *kept], ["doc_id", "line", "size", "key", *BITS, "set", "at"])
-            yield part.filter(pa.array(np.diff(offsets) > 0))
-
-    return lines.mapInArrow(keep, "doc_id long, line int, size int, key long, low long, high long, set array<long>, at array<int>")
+    return lines.where(F.col("text").rlike(f"(?U)[^{SPACE}]"))
+
+
+def _with_shingles(lines: DataFrame, width: int) -> DataFrame:
+    """``lines`` with ``all``, the sorted hashes of their distinct runs of ``width``
+    words, in lower case, instead of the text. A line of fewer words is one run."""
+    others = [c for c in lines.columns if c != "text"]
+    split = lines.select(*others, F.array_remove(F.split(F.lower("text"), f"(?U)[{SPACE}]+"), "").alias("words"))
+    runs = F.greatest(F.size("words") - (width - 1), F.lit(1))
+    zipped = F.arrays_zip(*[F.slice("words", i + 1, runs).alias(f"w{i}") for i in range(width)])
+    hashes = F.sort_array(F.array_distinct(F.transform(zipped, lambda run: F.xxhash64(run))))
+    return split.select(*others, hashes.alias("all"))
+
+
+def _first(hashes: Column, share: float) -> Column:
+    """As many of a line's shingles as can be absent from a line of similarity
+    ``share``, and one more."""
+    size = F.size(hashes)
+    return F.slice(hashes, F.lit(1), (size - F.ceil(size * share - SLACK) + 1).cast("int"))
+
+
+def _bits(hashes: Column) -> list[Column]:
+    """The line's ``BITS``. The sign of a hash says in which of both it flips one."""
+
+    def flipped(negative: bool) -> Column:
+        def flip(bits: Column, h: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
+            return F.when((h < 0) == F.lit(negative), bits.bitwiseXOR(bit)).otherwise(bits)
+
+        return F.aggregate(hashes, F.lit(0).cast("long"), flip)
+
+    return [flipped(negative).alias(name) for name, negative in zip(BITS, (True, False), strict=True)]
+
+
+def _texts(places: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``LINE`` and ``all`` shingles of the lines at ``places``, which are read again."""
+    places = written(places.select(*LINE).distinct(), "places")
+    held = _lines(docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi")).join(places, LINE, "left_semi")
+    shingles = written(_with_shingles(held, width), "shingles")
+    remove(places)
+    return shingles
+
+
+def _from_rare_to_common(lines: DataFrame, share: float) -> DataFrame:
+    """A row for each of the first shingles of ``lines`` by their counts: ``LINE``,
+    ``size``, ``BITS``, ``at`` and ``h`` as in :func:`_entries`."""
+    each = lines.select(*LINE, F.explode("all").alias("h"))
+    counts = each.groupBy("h").agg(F.count("*").alias("n"))
+    ordered = each.join(counts, "h").groupBy(*LINE).agg(F.sort_array(F.collect_list(F.struct("n", "h"))).alias("all"))
+    ordered = ordered.select(*LINE, F.col("all.h").alias("all"))
+    first = ordered.select(*LINE, F.size("all").alias("size"), *_bits(F.col("all")), _first(F.col("all"), share).alias("set"))
+    return first.select(*LINE, "size", *BITS, F.posexplode("set").alias("at", "h"))
+
+
+def _may_be_in(hashes: DataFrame, most_bits: int = 27) -> Column:
+    """Whether column ``h`` may be among ``hashes``: never false for one of them.
+    A bit set of at most 2 ** ``most_bits`` bits (16 MB) that Spark sends to all tasks."""
+    bits = min(max((32 * hashes.count()).bit_length(), 16), most_bits)
+    slot = F.shiftrightunsigned("h", 64 - bits)
+    word = F.shiftrightunsigned(slot, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    found = hashes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("set")).toArrow()
+    filled = np.zeros(1 << bits - 6, np.int64)
+    filled[found["word"].to_numpy()] = found["set"].to_numpy()
+    row = pa.table({"filled": pa.ListArray.from_arrays(pa.array([0, len(filled)], pa.int32()), pa.array(filled))})
+    return F.get(hashes.sparkSession.createDataFrame(row).scalar(), word.cast("int")).bitwiseAND(bit) != 0
+
+
+def _entries(kinds: DataFrame, docs: DataFrame, share: float, width: int, crowd: int) -> DataFrame:
+    """A row for each of a line's first shingles that is among the first of another:
+    ``LINE``, ``size``, how many shingles the line has, its ``BITS``, ``at``, the
+    shingle's place in the line's order, and ``h``."""
+    # Most shingles occur once, and are left out of all that follows.
+    counts = kinds.select(F.explode("set").alias("h")).groupBy("h").agg(F.count("*").alias("n"))
+    shared = written(counts.where("n > 1"), "shared")
+    each = kinds.select(*LINE, "size", *BITS, F.posexplode("set").alias("at", "h"))
+    entries = written(each.where(_may_be_in(shared)).join(shared, "h").select(*LINE, "size", *BITS, "at", "h", "n"), "entries")
+    # Lines that are similar and share a crowded shingle are both among these.
+    crowded = _texts(entries.where(F.col("n") > crowd), docs, width)
+    # Another hash, since their shingles have another order.
+    again = _from_rare_to_common(crowded, share).withColumn("h", F.xxhash64("h"))
+    both = written(entries.where(F.col("n") <= crowd).drop("n").unionByName(again), "entries")
+    remove(shared, entries, crowded)
+    return both
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, share: float) -> DataFrame:
@@ -212,37 +132,21 @@ def _candidates(later: DataFrame, earlier: DataFrame, share: float) -> DataFrame
     )
 
 
-def _check(share: float, width: int) -> Callable:
-    """A task that keeps the pairs whose texts ``x`` and ``y`` are similar."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "x"):
-                sets = [_distinct(*shingle_hashes(part.column(c), width)) for c in ("x", "y")]
-                total = sum(np.bincount(row, minlength=part.num_rows) for row, _ in sets)
-                row, h = (np.concatenate(both) for both in zip(*sets, strict=True))
-                either = np.bincount(_distinct(row, h)[0], minlength=part.num_rows)
-                yield part.select(["a", "b"]).filter(pa.array(total - either >= either * share - SLACK))
-
-    return check
-
-
 def _similar(pairs: DataFrame, docs: DataFrame, share: float, width: int) -> DataFrame:
     """doc_id and line of each b that is similar to some a, with the earliest such a."""
     pairs = written(pairs, "pairs")
-    places = written(pairs.select("a.*").union(pairs.select("b.*")).distinct(), "places")
-    # Only the lines that some pair names are read again and sent.
-    held = _lines(docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi")).join(places, LINE, "left_semi")
-    held = written(held.select(F.struct(*LINE).alias("place"), "text"), "held")
-    both = pairs.join(held.select(F.col("place").alias("a"), F.col("text").alias("x")), "a")
-    both = both.join(held.select(F.col("place").alias("b"), F.col("text").alias("y")), "b").select("a", "b", "x", "y")
-    alike = both.mapInArrow(_check(share, width), pairs.select("a", "b").schema)
+    shingles = _texts(pairs.select("a.*").union(pairs.select("b.*")), docs, width)
+    held = shingles.select(F.struct(*LINE).alias("place"), "all")
+    both = pairs.join(held.select(F.col("place").alias("a"), F.col("all").alias("x")), "a")
+    both = both.join(held.select(F.col("place").alias("b"), F.col("all").alias("y")), "b")
+    common = F.size(F.array_intersect("x", "y"))
+    alike = both.where(common >= (F.size("x") + F.size("y") - common) * share - SLACK)
     near = written(alike.groupBy("b").agg(F.min("a").alias("like")).select("b.doc_id", "b.line", "like"), "near")
-    remove(pairs, places, held)
+    remove(pairs, shingles)
     return near
 
 
-def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5, crowd: int = 1000) -> DataFrame:
     """Lines for which an earlier line, by doc_id and place, has a Jaccard
     similarity of ``share`` or more over shingles of ``width`` words: doc_id,
     line (from 0), like_doc_id and like_line, such an earlier line.
@@ -250,20 +154,20 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) -> DataF
     A line of fewer words is one shingle, so it repeats only lines of the same
     words; a line without a word is never a repeat. Rows without a
     doc_id or a text have no lines here. A doc_id should name one row.
+    ``crowd`` affects the speed only: lines that share one of their first shingles
+    with more than so many others have them ordered by their counts.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    prefixes = written(_prefixes(_lines(docs), width, share), "prefixes")
-    # Most shingles occur once. A filter keeps them, and lines of nothing else, out of all that follows.
-    counts = prefixes.select(F.explode("set").alias("h")).groupBy("h").count()
-    shared = written(counts.where("count > 1").select("h"), "shared")
-    lines = written(_repeated(prefixes, ship_filter(shared, "shared")), "repeated")
-    remove(prefixes, shared)
+    hashed = _with_shingles(_lines(docs), width)
+    every = F.col("all")
+    lines = hashed.select(*LINE, F.size(every).alias("size"), F.xxhash64(every).alias("key"), *_bits(every), _first(every, share).alias("set"))
+    lines = written(lines, "lines")
     # Lines of equal sets act as one, their first.
-    kinds = written(lines.groupBy("size", "key", *BITS, "set", "at").agg(F.min(F.struct(*LINE)).alias("first")), "kinds")
+    kinds = lines.groupBy("size", "key").agg(F.min(F.struct(*LINE, *BITS, "set")).alias("first"), F.count("*").alias("n"))
+    kinds = written(kinds.select("size", "key", "n", "first.*"), "kinds")
     # Of a pair that isn't equal, the smaller set has 1 / (1 - share) shingles or more, less one.
     unequal = kinds.where(F.col("size") + 1 >= 1 / (1 - share) - SLACK if share < 1 else F.lit(False))
-    entries = unequal.select("first.doc_id", "first.line", "size", *BITS, F.inline(F.arrays_zip("at", F.col("set").alias("h"))))
-    entries = written(entries, "entries")
+    entries = _entries(unequal, docs, share, width, crowd)
     # Most repeats resemble the first line that has their shingle; only lines
     # that don't are compared with all others.
     heads = written(entries.groupBy("h").agg(F.min(F.struct(*LINE, "size", "at", *BITS)).alias("x")).select("h", "x.*"), "heads")
@@ -271,8 +175,10 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) -> DataF
     open_lines = entries.join(near.select(*LINE), LINE, "left_anti")
     others = _similar(_candidates(open_lines, entries, share), docs, share, width)
     remove(entries, heads)
-    like = near.union(others).select(F.struct(*LINE).alias("first"), "like")
-    repeats = kinds.select("size", "key", "first").join(like, "first", "left")
+    like = near.union(others).select(*LINE, "like")
+    # Only kinds of several lines, or like an earlier one, have repeats.
+    repeats = kinds.select("size", "key", "n", *LINE).join(like, LINE, "left").where("n > 1 or like is not null")
+    repeats = repeats.select("size", "key", F.struct(*LINE).alias("first"), "like")
     earlier = F.coalesce("like", F.when(F.struct(*LINE) != F.col("first"), F.col("first")))
     found = (
         lines.select(*LINE, "size", "key")

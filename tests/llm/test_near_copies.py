@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 import xxhash
@@ -52,6 +53,28 @@ def test_repeated_lines_at_the_border_of_similarity(spark):
     assert {(r.doc_id, r.line) for r in found.collect()} == plain_repeats(texts)
 
 
+def test_lines_that_share_shingles_with_a_crowd(spark):
+    rng = random.Random(3)
+    passage = made_up_text(rng, 30)
+    texts = [f"{made_up_text(rng, n)} {passage} {made_up_text(rng, 3)}" for n in (1, 2, 3, 9, 30) for _ in range(12)]
+    texts += [changed(rng, t, n) for t in texts[::3] for n in (1, 2)] + texts[:5]
+    for crowd in (1, 8):
+        found = line_dedup.repeated_lines(frame(spark, texts), crowd=crowd)
+        assert {(r.doc_id, r.line) for r in found.collect()} == plain_repeats(texts)
+
+
+def test_lines_are_compared_by_spark_functions_alone(docs, monkeypatch):
+    plans, write = [], line_dedup.written
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, label)
+
+    monkeypatch.setattr(line_dedup, "written", noted)
+    line_dedup.drop_repeated_lines(docs)
+    assert plans and not [p for p in plans if re.search("InArrow|InPandas|EvalPython", p)]
+
+
 def test_short_lines_repeat_only_equal_ones(spark):
     texts = ["Read more\none two three four\n\nend", "read  MORE\none two three\n\none two three four five", "more read\none two three four\nend"]
     found = {(r.doc_id, r.line): (r.like_doc_id, r.like_line) for r in line_dedup.repeated_lines(frame(spark, texts)).collect()}
