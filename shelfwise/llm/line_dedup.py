@@ -36,11 +36,15 @@ def _with_shingles(lines: DataFrame, width: int) -> DataFrame:
     """``lines`` with ``all``, the sorted hashes of their distinct runs of ``width``
     words, in lower case, instead of the text. A line of fewer words is one run."""
     others = [c for c in lines.columns if c != "text"]
-    split = lines.select(*others, F.array_remove(F.split(F.lower("text"), f"(?U)[{SPACE}]+"), "").alias("words"))
+    # Spark splits at a single character much faster than at a pattern.
+    spaced = F.regexp_replace(F.lower("text"), f"(?U)[{SPACE}&&[^ ]]", " ")
+    split = lines.select(*others, F.array_remove(F.split(spaced, " "), "").alias("words"))
+    hashed = split.select(*others, F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
     runs = F.greatest(F.size("words") - (width - 1), F.lit(1))
-    zipped = F.arrays_zip(*[F.slice("words", i + 1, runs).alias(f"w{i}") for i in range(width)])
-    hashes = F.sort_array(F.array_distinct(F.transform(zipped, lambda run: F.xxhash64(run))))
-    return split.select(*others, hashes.alias("all"))
+    zipped = hashed.select(*others, F.arrays_zip(*[F.slice("words", i + 1, runs).alias(f"w{i}") for i in range(width)]).alias("runs"))
+    # A column used twice is computed first, in compiled code; within transform it wouldn't be.
+    hashes = F.when(F.size("runs") > 0, F.transform("runs", lambda run: F.xxhash64(*[run[f"w{i}"] for i in range(width)])))
+    return zipped.select(*others, F.sort_array(F.array_distinct(hashes)).alias("all"))
 
 
 def _first(hashes: Column, share: float) -> Column:
@@ -73,14 +77,13 @@ def _texts(places: DataFrame, docs: DataFrame, width: int) -> DataFrame:
 
 
 def _from_rare_to_common(lines: DataFrame, share: float) -> DataFrame:
-    """A row for each of the first shingles of ``lines`` by their counts: ``LINE``,
-    ``size``, ``BITS``, ``at`` and ``h`` as in :func:`_entries`."""
+    """A row for each of the first shingles of ``lines`` by their counts that several
+    of them have: ``LINE``, ``size``, ``BITS``, ``at``, ``h`` and ``n`` as in :func:`_entries`."""
     each = lines.select(*LINE, F.explode("all").alias("h"))
     counts = each.groupBy("h").agg(F.count("*").alias("n"))
     ordered = each.join(counts, "h").groupBy(*LINE).agg(F.sort_array(F.collect_list(F.struct("n", "h"))).alias("all"))
-    ordered = ordered.select(*LINE, F.col("all.h").alias("all"))
-    first = ordered.select(*LINE, F.size("all").alias("size"), *_bits(F.col("all")), _first(F.col("all"), share).alias("set"))
-    return first.select(*LINE, "size", *BITS, F.posexplode("set").alias("at", "h"))
+    first = ordered.select(*LINE, F.size("all").alias("size"), *_bits(F.col("all.h")), _first(F.col("all"), share).alias("set"))
+    return first.select(*LINE, "size", *BITS, F.posexplode("set").alias("at", "x")).select(*LINE, "size", *BITS, "at", "x.h", "x.n").where("n > 1")
 
 
 def _may_be_in(hashes: DataFrame, most_bits: int = 27) -> Column:
@@ -100,7 +103,7 @@ def _may_be_in(hashes: DataFrame, most_bits: int = 27) -> Column:
 def _entries(kinds: DataFrame, docs: DataFrame, share: float, width: int, crowd: int) -> DataFrame:
     """A row for each of a line's first shingles that is among the first of another:
     ``LINE``, ``size``, how many shingles the line has, its ``BITS``, ``at``, the
-    shingle's place in the line's order, and ``h``."""
+    shingle's place in the line's order, ``h``, and ``n``: no more rows have that h."""
     # Most shingles occur once, and are left out of all that follows.
     counts = kinds.select(F.explode("set").alias("h")).groupBy("h").agg(F.count("*").alias("n"))
     shared = written(counts.where("n > 1"), "shared")
@@ -110,7 +113,7 @@ def _entries(kinds: DataFrame, docs: DataFrame, share: float, width: int, crowd:
     crowded = _texts(entries.where(F.col("n") > crowd), docs, width)
     # Another hash, since their shingles have another order.
     again = _from_rare_to_common(crowded, share).withColumn("h", F.xxhash64("h"))
-    both = written(entries.where(F.col("n") <= crowd).drop("n").unionByName(again), "entries")
+    both = written(entries.where(F.col("n") <= crowd).unionByName(again), "entries")
     remove(shared, entries, crowded)
     return both
 
@@ -165,30 +168,33 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5, crowd: i
     # Lines of equal sets act as one, their first.
     kinds = lines.groupBy("size", "key").agg(F.min(F.struct(*LINE, *BITS, "set")).alias("first"), F.count("*").alias("n"))
     kinds = written(kinds.select("size", "key", "n", "first.*"), "kinds")
+    keys = written(lines.select(*LINE, "size", "key"), "keys")
+    remove(lines)
     # Of a pair that isn't equal, the smaller set has 1 / (1 - share) shingles or more, less one.
     unequal = kinds.where(F.col("size") + 1 >= 1 / (1 - share) - SLACK if share < 1 else F.lit(False))
     entries = _entries(unequal, docs, share, width, crowd)
     # Most repeats resemble the first line that has their shingle; only lines
     # that don't are compared with all others.
-    heads = written(entries.groupBy("h").agg(F.min(F.struct(*LINE, "size", "at", *BITS)).alias("x")).select("h", "x.*"), "heads")
+    heads = entries.groupBy("h").agg(F.min(F.struct(*LINE, "size", "at", *BITS)).alias("x")).select("h", "x.*")
     near = _similar(_candidates(entries, heads, share), docs, share, width)
-    open_lines = entries.join(near.select(*LINE), LINE, "left_anti")
-    others = _similar(_candidates(open_lines, entries, share), docs, share, width)
-    remove(entries, heads)
+    # Where only two lines have a shingle, the second has been compared with the first.
+    several = entries.where("n > 2")
+    open_lines = several.join(near.select(*LINE), LINE, "left_anti")
+    others = _similar(_candidates(open_lines, several, share), docs, share, width)
+    remove(entries)
     like = near.union(others).select(*LINE, "like")
     # Only kinds of several lines, or like an earlier one, have repeats.
     repeats = kinds.select("size", "key", "n", *LINE).join(like, LINE, "left").where("n > 1 or like is not null")
     repeats = repeats.select("size", "key", F.struct(*LINE).alias("first"), "like")
     earlier = F.coalesce("like", F.when(F.struct(*LINE) != F.col("first"), F.col("first")))
     found = (
-        lines.select(*LINE, "size", "key")
-        .join(repeats, ["size", "key"])
+        keys.join(repeats, ["size", "key"])
         .select(*LINE, earlier.alias("like"))
         .where(F.col("like").isNotNull())
         .select(*LINE, F.col("like.doc_id").alias("like_doc_id"), F.col("like.line").alias("like_line"))
     )
     found = written(found, "found")
-    remove(lines, kinds, near, others)
+    remove(keys, kinds, near, others)
     return found
 
 

@@ -63,6 +63,28 @@ def test_lines_that_share_shingles_with_a_crowd(spark):
         assert {(r.doc_id, r.line) for r in found.collect()} == plain_repeats(texts)
 
 
+def test_shingles_of_only_two_lines_are_compared_once(spark, monkeypatch):
+    compared, candidates = [], line_dedup._candidates
+
+    def noted(later, earlier, share):
+        compared.append((later.count(), earlier.count()))
+        return candidates(later, earlier, share)
+
+    monkeypatch.setattr(line_dedup, "_candidates", noted)
+    halves = [[" ".join(f"{part}{i}x{n}" for n in range(40)) for part in "abc"] for i in range(10)]
+    texts = [f"{a} {b}" for a, b, _ in halves] + [f"{a} {c}" for a, _, c in halves]
+    assert line_dedup.repeated_lines(frame(spark, texts)).count() == 0
+    assert min(compared[0]) > 0 and compared[1] == (0, 0)
+
+
+def test_odd_white_space_parts_words(spark):
+    words = [f"word{n}" for n in range(12)]
+    odd = " \t\x0b\x0c\r\x1c\x1f\x85\xa0\u2003\u3000"
+    texts = [" ".join(words), "".join(w + c for w, c in zip(words, odd + " ", strict=True)), "\u3000\t", "\u3000\t"]
+    found = {(r.doc_id, r.line) for r in line_dedup.repeated_lines(frame(spark, texts)).collect()}
+    assert found == {(2, 0)} == plain_repeats(texts)
+
+
 def test_lines_are_compared_by_spark_functions_alone(docs, monkeypatch):
     plans, write = [], line_dedup.written
 
