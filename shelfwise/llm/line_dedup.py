@@ -36,8 +36,9 @@ def _with_shingles(lines: DataFrame, width: int) -> DataFrame:
     """``lines`` with ``all``, the sorted hashes of their distinct runs of ``width``
     words, in lower case, instead of the text. A line of fewer words is one run."""
     others = [c for c in lines.columns if c != "text"]
-    # Spark splits at a single character much faster than at a pattern.
-    spaced = F.regexp_replace(F.lower("text"), f"(?U)[{SPACE}&&[^ ]]", " ")
+    # Spark splits at a single character much faster than at a pattern. Most
+    # characters are from " " to "~", and are passed over at the first test.
+    spaced = F.regexp_replace(F.lower("text"), f"(?U)[[^ -~]&&[{SPACE}]]", " ")
     split = lines.select(*others, F.array_remove(F.split(spaced, " "), "").alias("words"))
     hashed = split.select(*others, F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
     runs = F.greatest(F.size("words") - (width - 1), F.lit(1))
@@ -86,18 +87,36 @@ def _from_rare_to_common(lines: DataFrame, share: float) -> DataFrame:
     return first.select(*LINE, "size", *BITS, F.posexplode("set").alias("at", "x")).select(*LINE, "size", *BITS, "at", "x.h", "x.n").where("n > 1")
 
 
-def _may_be_in(hashes: DataFrame, most_bits: int = 27) -> Column:
-    """Whether column ``h`` may be among ``hashes``: never false for one of them.
+def _may_be_in(hashes: DataFrame, value: Column | None = None, most_bits: int = 27) -> Column:
+    """Whether ``value``, or else column ``h``, may be in column ``h`` of ``hashes``: never
+    false for one of them, and never null.
     A bit set of at most 2 ** ``most_bits`` bits (16 MB) that Spark sends to all tasks."""
     bits = min(max((32 * hashes.count()).bit_length(), 16), most_bits)
-    slot = F.shiftrightunsigned("h", 64 - bits)
-    word = F.shiftrightunsigned(slot, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+
+    def place(h: Column) -> tuple[Column, Column]:
+        slot = F.shiftrightunsigned(h, 64 - bits)
+        return F.shiftrightunsigned(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+
+    word, bit = place(F.col("h"))
     found = hashes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("set")).toArrow()
     filled = np.zeros(1 << bits - 6, np.int64)
     filled[found["word"].to_numpy()] = found["set"].to_numpy()
     row = pa.table({"filled": pa.ListArray.from_arrays(pa.array([0, len(filled)], pa.int32()), pa.array(filled))})
-    return F.get(hashes.sparkSession.createDataFrame(row).scalar(), word.cast("int")).bitwiseAND(bit) != 0
+    word, bit = place(F.col("h") if value is None else value)
+    return F.coalesce(F.get(hashes.sparkSession.createDataFrame(row).scalar(), word.cast("int")).bitwiseAND(bit) != 0, F.lit(False))
+
+
+def _kinds(lines: DataFrame) -> DataFrame:
+    """The first of all ``lines`` of equal sets, and ``n``, how many there are."""
+    counts = lines.groupBy("size", "key").agg(F.count("*").alias("n"))
+    copied = written(counts.where("n > 1").select(F.col("key").alias("h")), "copied")
+    # Most lines have no equal, and need not be shuffled with their sets.
+    may_have_equals = _may_be_in(copied, F.col("key"))
+    alone = lines.where(~may_have_equals).withColumn("n", F.lit(1).cast("long"))
+    others = lines.where(may_have_equals).groupBy("size", "key").agg(F.min(F.struct(*LINE, *BITS, "set")).alias("first"), F.count("*").alias("n"))
+    kinds = written(alone.unionByName(others.select("size", "key", "n", "first.*")), "kinds")
+    remove(copied)
+    return kinds
 
 
 def _entries(kinds: DataFrame, docs: DataFrame, share: float, width: int, crowd: int) -> DataFrame:
@@ -166,8 +185,7 @@ def repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5, crowd: i
     lines = hashed.select(*LINE, F.size(every).alias("size"), F.xxhash64(every).alias("key"), *_bits(every), _first(every, share).alias("set"))
     lines = written(lines, "lines")
     # Lines of equal sets act as one, their first.
-    kinds = lines.groupBy("size", "key").agg(F.min(F.struct(*LINE, *BITS, "set")).alias("first"), F.count("*").alias("n"))
-    kinds = written(kinds.select("size", "key", "n", "first.*"), "kinds")
+    kinds = _kinds(lines)
     keys = written(lines.select(*LINE, "size", "key"), "keys")
     remove(lines)
     # Of a pair that isn't equal, the smaller set has 1 / (1 - share) shingles or more, less one.
@@ -210,9 +228,14 @@ def drop_repeated_lines(docs: DataFrame, share: float = 0.8, width: int = 5) ->
     lines = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
     text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
+    docs = docs.drop("removed_lines", "repeated_from")
+    # The texts of documents that lose no line need not be shuffled.
+    may_lose = _may_be_in(gone.select(F.xxhash64("doc_id").alias("h")), F.xxhash64(F.col("doc_id").cast("long")))
+    whole = docs.where(~may_lose)
     return (
-        docs.drop("removed_lines", "repeated_from")
+        docs.where(may_lose)
         .join(gone, "doc_id", "left")
+        .unionByName(whole, allowMissingColumns=True)
         .withColumn("_lines", F.when(F.col("_gone").isNotNull(), lines))
         .withColumn("text", F.when(F.col("_gone").isNotNull(), text).otherwise(F.col("text")))
         .withColumn("removed_lines", F.coalesce(F.size("_gone"), F.lit(0)))

@@ -77,6 +77,32 @@ def test_shingles_of_only_two_lines_are_compared_once(spark, monkeypatch):
     assert min(compared[0]) > 0 and compared[1] == (0, 0)
 
 
+def test_only_lines_with_equals_are_shuffled_with_their_shingles(spark, monkeypatch):
+    tables, write = {}, line_dedup.written
+
+    def noted(df, label):
+        table = write(df, label)
+        if label == "kinds":
+            plan = df._jdf.queryExecution().optimizedPlan().toString()
+            tables[label] = (plan.count("Union"), sorted((r.doc_id, r.line, r.n) for r in table.collect()))
+        return table
+
+    monkeypatch.setattr(line_dedup, "written", noted)
+    texts = [" ".join(f"w{i}x{n}" for n in range(12)) for i in (1, 2, 1, 3, 1)]
+    found = {(r.doc_id, r.line) for r in line_dedup.repeated_lines(frame(spark, texts)).collect()}
+    assert found == {(3, 0), (5, 0)}
+    assert tables["kinds"] == (1, [(1, 0, 3), (2, 0, 1), (4, 0, 1)])
+
+
+def test_texts_that_lose_no_line_are_not_joined(spark):
+    texts = [" ".join(f"w{i}x{n}" for n in range(12)) for i in range(40)] + [None, ""]
+    kept = line_dedup.drop_repeated_lines(frame(spark, [*texts, texts[0]]))
+    assert "Union" in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.doc_id: (r.text, r.removed_lines, r.repeated_from) for r in kept.collect()} == {
+        **{i: (text, 0, []) for i, text in enumerate(texts, 1)}, 43: ("", 1, [1])
+    }
+
+
 def test_odd_white_space_parts_words(spark):
     words = [f"word{n}" for n in range(12)]
     odd = " \t\x0b\x0c\r\x1c\x1f\x85\xa0\u2003\u3000"
